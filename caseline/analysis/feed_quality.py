@@ -24,18 +24,14 @@ def fill_profile(lines: DataFrame) -> DataFrame:
     All columns are counted side by side and unpivoted afterwards, so no line is multiplied.
     """
     readers = {cell: read for cell, (_, read) in CELLS.items()} | {"remark": as_text}
-    profiles = (
-        F.struct(
-            F.lit(cell).alias("column_name"),
-            F.count(read(F.col(cell))).alias("good"),
-            F.count(as_text(F.col(cell))).alias("present"),
-            F.max(F.length(cell)).alias("max_length"),
-        )
+    profiles = ", ".join(
+        f"""struct('{cell}' AS column_name, count({read(cell)}) AS good,
+                   count({as_text(cell)}) AS present, max(length({cell})) AS max_length)"""
         for cell, read in readers.items()
     )
     return (
         lines.groupBy("report_date")
-        .agg(F.count("*").alias("lines"), F.array(*profiles).alias("profiles"))
+        .agg(F.expr("count(*) AS lines"), F.expr(f"array({profiles}) AS profiles"))
         .selectExpr("report_date", "lines", "inline(profiles)")
         .selectExpr(
             "report_date",

@@ -24,7 +24,8 @@ from caseline.operators.reports import NAME_CELLS
 def _spellings(lines: DataFrame, cells: Sequence[str]) -> DataFrame:
     """The distinct combinations of name cells with their lines, so that rules run once on each."""
     counted = lines.groupBy(*cells).agg(F.count("*").alias("line_count"))
-    return counted.withColumns({name: as_text(F.col(cell)) for name, cell in zip(LOCATION, cells)})
+    names = (f"{as_text(cell)} AS {name}" for name, cell in zip(LOCATION, cells))
+    return counted.selectExpr("*", *names)
 
 
 def name_map(lines: DataFrame, rules: Sequence[NameRule]) -> DataFrame:

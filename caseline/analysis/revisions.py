@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseline.functions.dates import moment
+from caseline.functions.literals import literal
 from caseline.functions.names import blank_as_null
 from caseline.model import (
     COUNTS,
@@ -71,7 +71,7 @@ def as_known_at(usable: DataFrame, known_at: datetime) -> DataFrame:
     Both views come from the same two aggregations, so the lines are read and shuffled once.
     """
     editions = (
-        usable.withColumn("known", F.col("arrived_at") < moment(known_at))
+        usable.withColumn("known", F.expr(f"arrived_at < {literal(known_at)}"))
         .groupBy(*_KEY, "report_date")
         .agg(
             F.expr("max(if(known, report_date, NULL)) AS known_report"),

@@ -1 +1,5 @@
-"""Column expressions: cell typing, dates, name rules."""
+"""Scalar expressions: cell typing, dates, name rules.
+
+The large ones are built as SQL text. That lets them be used inside SQL lambdas, and takes one
+call into the JVM where a tree of column objects takes hundreds, for every micro-batch anew.
+"""

@@ -1,70 +1,68 @@
-"""Typing of CSV text cells.
+"""SQL that types CSV text cells.
 
-A cell is missing, good or bad. Every ``as_*`` function gives null for both missing and bad cells
-and never raises, so a cell is bad exactly if it is present and its value is null.
+A cell is missing, good or bad. Every ``as_*`` expression gives null for both missing and bad
+cells and never raises, so a cell is bad exactly if it is present and its value is null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from caseline.functions.literals import literals
 
 # The texts that publishers write for "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
 # Counts may carry a zero fraction ("28.0") because publishers export them from float columns.
-COUNT = r"-?[0-9]{1,12}(?:\.0+)?"
-COORDINATE = r"-?[0-9]{1,3}(?:\.[0-9]+)?"
+COUNT = r"-?\d{1,12}(?:\.0+)?"
+COORDINATE = r"-?\d{1,3}(?:\.\d+)?"
 
-ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ISO_TIME = rf"{ISO_DAY}[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_MONTH_AND_DAY = r"([0-9]{1,2})/([0-9]{1,2})/"
-_CLOCK = r" (?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
+ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_ISO_TIME = rf"{ISO_DAY}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_SLASHED_DAY = r"\d\d?/\d\d?/\d\d"
+_SLASHED_TIME = r"\d\d?/\d\d?/(?!0000)(?:\d{4}|\d\d) (?:[01]?\d|2[0-3]):[0-5]\d"
 
 
-def whole(pattern: str) -> str:
-    """Anchor a regular expression so that padding or a trailing line break fails it."""
-    return rf"\A(?:{pattern})\z"
+def fits(cell: str, pattern: str) -> str:
+    """Whether the whole cell matches a pattern; padding or a trailing line break fails it."""
+    return rf"{cell} RLIKE r'\A(?:{pattern})\z'"
 
 
-def as_text(cell: Column) -> Column:
+def as_text(cell: str) -> str:
     """The cell as written, untrimmed."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return f"if({cell} IN ({literals(MISSING_TOKENS)}), NULL, {cell})"
 
 
-def as_count(cell: Column) -> Column:
+def as_count(cell: str) -> str:
     """A whole number of up to twelve digits, possibly negative."""
-    return F.when(cell.rlike(whole(COUNT)), F.substring_index(cell, ".", 1).try_cast("bigint"))
+    return f"if({fits(cell, COUNT)}, try_cast(substring_index({cell}, '.', 1) AS BIGINT), NULL)"
 
 
-def as_coordinate(cell: Column) -> Column:
+def as_coordinate(cell: str) -> str:
     """Degrees in plain decimal notation."""
-    return F.when(cell.rlike(whole(COORDINATE)), cell.try_cast("double"))
+    return f"if({fits(cell, COORDINATE)}, try_cast({cell} AS DOUBLE), NULL)"
 
 
-def as_day_of_time(cell: Column) -> Column:
+def as_day_of_time(cell: str) -> str:
     """The day of a time written in ISO form, or month first with a two- or four-digit year.
 
     The formats are told apart by pattern rather than tried in turn, because every failed attempt
     of Spark's date parser costs an exception.
     """
-    long_year = whole(rf"{_MONTH_AND_DAY}(?!0000)([0-9]{{4}}){_CLOCK}")
-    short_year = whole(rf"{_MONTH_AND_DAY}([0-9]{{2}}){_CLOCK}")
-    return (
-        F.when(cell.rlike(whole(_ISO_TIME)), F.substring(cell, 1, 10))
-        .when(cell.rlike(long_year), F.regexp_replace(cell, long_year, "$3-$1-$2"))
-        .when(cell.rlike(short_year), F.regexp_replace(cell, short_year, "20$3-$1-$2"))
-        .try_cast("date")
-    )
+    slashed = _year_first(f"substring_index({cell}, ' ', 1)")
+    return f"""try_cast(CASE WHEN {fits(cell, _ISO_TIME)} THEN left({cell}, 10)
+                             WHEN {fits(cell, _SLASHED_TIME)} THEN {slashed} END AS DATE)"""
 
 
-def as_day_header(cell: Column) -> Column:
+def as_day_header(cell: str) -> str:
     """The day that a wide file's column header gives as ``M/d/yy``."""
-    pattern = whole(rf"{_MONTH_AND_DAY}([0-9]{{2}})")
-    iso = F.regexp_replace(cell, pattern, "20$3-$1-$2")
-    return F.when(cell.rlike(pattern), iso.try_cast("date"))
+    return f"if({fits(cell, _SLASHED_DAY)}, try_cast({_year_first(cell)} AS DATE), NULL)"
 
 
-def is_bad(cell: Column, value: Column) -> Column:
+def is_bad(cell: str, value: str) -> str:
     """Whether a cell is present although typing it gave no ``value``."""
-    return F.isnull(value) & F.isnotnull(as_text(cell))
+    return f"({value} IS NULL AND {as_text(cell)} IS NOT NULL)"
+
+
+def _year_first(day: str) -> str:
+    """Turn ``M/d/yyyy`` into ``yyyy-M-d``; a two-digit year is in this century."""
+    year = f"lpad(substring_index({day}, '/', -1), 4, '20')"
+    return f"concat({year}, '-', replace(substring_index({day}, '/', 2), '/', '-'))"

@@ -3,17 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def moment(time: datetime) -> Column:
-    """A timestamp without zone that does not depend on the session's time zone."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
 def report_file_name(day: Column | str) -> Column:
     """The name of a day's report file, ``MM-DD-YYYY.csv``."""
     return F.date_format(day, "MM-dd-yyyy'.csv'")

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caseline.functions.literals import literal
+
 # Stored names are cut to this many characters so that they fit a 100-character database column.
 NAME_LENGTH = 99
 
@@ -21,14 +23,15 @@ class NameRule(NamedTuple):
     match_text: str
     new_name: str
 
-    def matches(self, name: Column, lower_name: Column) -> Column:
-        """Whether the rule applies to a name. A null name matches nothing."""
+    def matches(self, name: str, lower_name: str) -> str:
+        """SQL for whether the rule applies to a name. A null name matches nothing."""
+        text = literal(self.match_text)
         if self.match_mode == "equals":
-            return name == self.match_text
+            return f"{name} = {text}"
         if self.match_mode == "contains":
-            return F.contains(name, F.lit(self.match_text))
+            return f"contains({name}, {text})"
         if self.match_mode == "contains_any_case":
-            return F.contains(lower_name, F.lit(self.match_text.lower()))
+            return f"contains({lower_name}, lower({text}))"
         raise ValueError(f"Name rule {self.rule_no} has the unknown mode {self.match_mode!r}.")
 
 
@@ -84,14 +87,15 @@ STANDARD_RULES = tuple(NameRule(no, *rule) for no, rule in enumerate(_STANDARD_R
 
 
 def winning_rule(
-    rules: Iterable[NameRule], rule_set: RuleSet, name: Column, lower_name: Column, field: str
-) -> Column:
-    """A field of the rule that wins for ``name``, or null if none of the set's rules matches."""
+    rules: Iterable[NameRule], rule_set: RuleSet, name: str, lower_name: str, field: str
+) -> str:
+    """SQL for a field of the rule that wins for ``name``; null if none of the set's rules match."""
     members = (rule for rule in rules if rule.rule_set == rule_set.name)
-    case = F.when(F.lit(False), None)
-    for rule in sorted(members, reverse=rule_set.last_match_wins):
-        case = case.when(rule.matches(name, lower_name), getattr(rule, field))
-    return case
+    branches = [
+        f"WHEN {rule.matches(name, lower_name)} THEN {literal(getattr(rule, field))}"
+        for rule in sorted(members, reverse=rule_set.last_match_wins)
+    ]
+    return f"CASE {' '.join(branches)} END" if branches else "NULL"
 
 
 def cut_name(name: Column | str) -> Column:

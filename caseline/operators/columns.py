@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
-    """Add or replace columns whose expressions are too costly to evaluate twice.
+def compute_once(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace columns whose SQL expressions are too costly to evaluate twice.
 
     Spark copies a plain projection into every later filter and lambda that uses it. It cannot
     look through a generator, so the values are passed through one that yields a single row.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
+    kept = [f"`{name}`" for name in rows.columns if name not in columns]
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return rows.selectExpr(*kept, f"inline(array(struct({fields})))")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,8 +28,3 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack frames under a leading ``label`` column that holds each frame's name."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if at least one condition is."""
-    return reduce(lambda left, right: left | right, conditions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,12 @@ def drop_placeholders(rows: DataFrame) -> DataFrame:
     """Turn placeholder names into null. The rows and their counts stay."""
     cleaned = {}
     for column in _present(rows, LOCATION):
-        name = F.col(column)
-        is_name = F.lower(name) != PLACEHOLDER_NAME
+        # Testing the length first spares almost every name the lower-casing.
+        test = f"""octet_length({column}) = {len(PLACEHOLDER_NAME)}
+            AND lower({column}) = '{PLACEHOLDER_NAME}'"""
         if column == "province":
-            is_name &= name != PSEUDO_PROVINCE
-        cleaned[column] = F.when(is_name, name)
+            test += f" OR province = '{PSEUDO_PROVINCE}'"
+        cleaned[column] = F.expr(f"if({test}, NULL, {column})")
     return rows.withColumns(cleaned)
 
 
@@ -43,13 +45,12 @@ def apply_rules(
     rows: DataFrame, rules: Sequence[NameRule], rule_set: RuleSet, rule_column: str | None = None
 ) -> DataFrame:
     """Rewrite the set's target column; ``rule_column`` records the number of the winning rule."""
-    name, lower_name = F.col(rule_set.tested), F.col("_lower_name")
-    new_name = winning_rule(rules, rule_set, name, lower_name, "new_name")
-    changes = {rule_set.target: F.coalesce(new_name, rule_set.target)}
+    winner = partial(winning_rule, rules, rule_set, rule_set.tested, "_lower_name")
+    changes = {rule_set.target: F.expr(f"coalesce({winner('new_name')}, {rule_set.target})")}
     if rule_column:
-        rule_no = winning_rule(rules, rule_set, name, lower_name, "rule_no")
-        changes[rule_column] = rule_no.cast("bigint")
-    return rows.withColumn("_lower_name", F.lower(name)).withColumns(changes).drop("_lower_name")
+        changes[rule_column] = F.expr(f"bigint({winner('rule_no')})")
+    lowered = rows.withColumn("_lower_name", F.lower(rule_set.tested))
+    return lowered.withColumns(changes).drop("_lower_name")
 
 
 def harmonize_names(rows: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
@@ -74,8 +75,8 @@ def consolidate(rows: DataFrame, key: Sequence[str], count_as: str | None = None
     """One row per key: counts are summed, a missing one as 0; codes and coordinates take the
     greatest value, each on its own. ``count_as`` names a column for the number of source rows.
     """
-    aggregates = [F.max(column).alias(column) for column in _present(rows, GEOGRAPHY)]
-    aggregates += [F.zeroifnull(F.sum(column)).alias(column) for column in _present(rows, COUNTS)]
+    aggregates = [f"max({column}) AS {column}" for column in _present(rows, GEOGRAPHY)]
+    aggregates += [f"coalesce(sum({column}), 0) AS {column}" for column in _present(rows, COUNTS)]
     if count_as:
-        aggregates.append(F.count("*").alias(count_as))
-    return rows.groupBy(*key).agg(*aggregates)
+        aggregates.append(f"count(*) AS {count_as}")
+    return rows.groupBy(*key).agg(*map(F.expr, aggregates))

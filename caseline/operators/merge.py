@@ -19,20 +19,22 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     values = [column for column in rows.columns if column not in key]
     if len(order) == 1:
         # Plain values keep the aggregation hash-based; structs make Spark sort.
-        return rows.groupBy(*key).agg(*(F.max_by(name, order[0]).alias(name) for name in values))
-    newest = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
+        newest = (F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in values)
+        return rows.groupBy(*key).agg(*newest)
+    row = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS newest")
+    return rows.groupBy(*key).agg(row).selectExpr(*key, "newest.*")
 
 
-def same_key(spec: TableSpec) -> Column:
-    """The condition on which frames aliased ``old`` and ``new`` match."""
-    parts = (
-        f"coalesce(old.{column}, '') = coalesce(new.{column}, '')"
-        if column in spec.optional_key
-        else f"old.{column} = new.{column}"
+def _merge_key(spec: TableSpec, side: str) -> list[str]:
+    """SQL for the parts of a side's key, with '' for an absent optional name."""
+    return [
+        f"coalesce({side}.{column}, '')" if column in spec.optional_key else f"{side}.{column}"
         for column in spec.key
-    )
-    return F.expr(" AND ".join(parts))
+    ]
+
+
+def _equal(left: Sequence[str], right: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{one} = {other}" for one, other in zip(left, right)))
 
 
 def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
@@ -44,22 +46,20 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     Stored keys may repeat without bound. Unlike a full outer join, the left join used here can
     be split when one key is hot, or broadcast when Spark finds the batch small enough.
     """
-    new = batch.select(*spec.columns, F.lit(True).alias("matched")).alias("new")
-    updated = (
-        stored.alias("old")
-        .join(new, same_key(spec), "left")
-        .selectExpr(
-            *(
-                f"old.{column}"
-                if column in spec.key + spec.insert_only
-                else f"if(new.matched, new.{column}, old.{column}) AS {column}"
-                for column in spec.columns
-            )
+    old, old_key = stored.alias("old"), _merge_key(spec, "old")
+    new, new_key = batch.withColumn("matched", F.lit(True)).alias("new"), _merge_key(spec, "new")
+    updated = old.join(new, _equal(old_key, new_key), "left").selectExpr(
+        *(
+            f"old.{column}"
+            if column in spec.key + spec.insert_only
+            else f"if(new.matched, new.{column}, old.{column}) AS {column}"
+            for column in spec.columns
         )
     )
-    stored_keys = stored.select(*spec.key).distinct().alias("old")
-    inserted = new.join(stored_keys, same_key(spec), "left_anti").drop("matched")
-    return updated.unionByName(inserted)
+    taken_key = [f"taken_{column}" for column in spec.key]
+    taken = old.selectExpr(*old_key).toDF(*taken_key).distinct()
+    inserted = new.join(taken, _equal(new_key, taken_key), "left_anti")
+    return updated.union(inserted.selectExpr(*spec.columns))
 
 
 # Ways to combine a stored value with an incoming one, as SQL templates.

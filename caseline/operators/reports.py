@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseline.functions import cells
 from caseline.functions.names import NameRule
-from caseline.model import LOCATION, STORED_REPORTS
+from caseline.model import STORED_REPORTS
 from caseline.operators.columns import compute_once
 from caseline.operators.gates import require_distinct_rows
 from caseline.operators.harmonize import consolidate, harmonize_names
@@ -35,18 +34,17 @@ _NUMBER_CELLS = ("fips", "lat", "lon", "confirmed", "deaths", "recovered")
 def _typed(lines: DataFrame) -> DataFrame:
     """The typed columns, a ``bad_<cell>`` flag per typed cell, and the cells as ``original``."""
     others = [column for column in lines.columns if column not in CELLS]
-    values = lines.select(
+    values = lines.selectExpr(
         *others,
-        F.struct(*CELLS).alias("original"),
-        *(read(F.col(cell)).alias(column) for cell, (column, read) in CELLS.items()),
+        f"struct({', '.join(CELLS)}) AS original",
+        *(f"{read(cell)} AS {column}" for cell, (column, read) in CELLS.items()),
     )
-    return values.withColumns(
-        {
-            f"bad_{cell}": cells.is_bad(F.col(f"original.{cell}"), F.col(column))
-            for cell, (column, _) in CELLS.items()
-            if column not in LOCATION
-        }
+    flags = (
+        f"{cells.is_bad(f'original.{cell}', column)} AS bad_{cell}"
+        for cell, (column, _) in CELLS.items()
+        if cell not in NAME_CELLS
     )
+    return values.selectExpr("*", *flags)
 
 
 def conform_lines(lines: DataFrame) -> DataFrame:
@@ -59,11 +57,11 @@ def conform_lines(lines: DataFrame) -> DataFrame:
 
 def screen_lines(lines: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
     """Type and harmonise every line, and give the ``reason`` why a load cannot use it, if any."""
-    reason = F.expr(f"""
+    reason = f"""
         CASE WHEN bad_last_update THEN 'bad_date'
              WHEN obs_date IS NULL THEN 'no_date'
              WHEN {" OR ".join(f"bad_{cell}" for cell in _NUMBER_CELLS)} THEN 'bad_number'
-             WHEN country IS NULL THEN 'no_country' END""")
+             WHEN country IS NULL THEN 'no_country' END"""
     screened = compute_once(harmonize_names(_typed(lines), rules), reason=reason)
     return screened.drop(*(f"bad_{cell}" for cell in CELLS))
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseline.functions.dates import moment
+from caseline.functions.literals import literal
 from caseline.model import STORED_REPORTS
 from caseline.operators import reports
 from caseline.operators.snapshots import FIRST_REPORT_DAY, first_missing_day
@@ -17,6 +17,7 @@ from caseline.plans.loads import load_batch
 from caseline.session import cached
 from caseline.sinks.warehouse import Warehouse
 from caseline.sources.landing import Landing
+from caseline.sources.tables import spread
 
 logger = logging.getLogger(__name__)
 
@@ -54,14 +55,14 @@ def resume_backfill(
     sizes = lines.groupBy("report_date").agg(
         F.count("*").alias("line_count"), F.max("arrived_at").alias("complete_at")
     )
-    known = sizes.where(F.col("complete_at") < moment(known_at)) if known_at else sizes
+    known = sizes.where(f"complete_at < {literal(known_at)}") if known_at else sizes
     missing = first_missing_day(known, next_day)
     logger.info("The backfill resumes at %s and stops at %s.", next_day, missing)
     if missing == next_day:
         return loaded
 
     run_no, due = last_run + 1, F.col("report_date") < missing
-    screened = reports.screen_lines(lines.where(due), source.rules)
+    screened = reports.screen_lines(spread(lines.where(due)), source.rules)
     with cached(reports.report_editions(screened)) as editions:
         batch = editions.groupBy(*STORED_REPORTS.key).agg(
             *(F.max_by(column, "report_date").alias(column) for column in STORED_REPORTS.values),

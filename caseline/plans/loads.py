@@ -36,6 +36,7 @@ from caseline.session import cached, run_together
 from caseline.sinks.warehouse import Warehouse
 from caseline.sources.geojson import AreaFeed, judge_area_files
 from caseline.sources.landing import Landing
+from caseline.sources.tables import spread
 from caseline.sources.verdicts import accepted_rows, refused_files
 from caseline.sources.workbooks import judge_count_workbooks, judge_nowcast_workbooks
 
@@ -97,7 +98,8 @@ def backfill_daily_reports(
     history = source.report_lines(start_day)
     missing = snapshots.first_missing_day(history, start_day)
     logger.info("The backfill from %s stops at %s, which has no report.", start_day, missing)
-    screened = _screen(history.where(F.col("report_date") < missing), source, target, strict)
+    lines = spread(history.where(F.col("report_date") < missing))
+    screened = _screen(lines, source, target, strict)
     quarantine = {"quarantine": reports.quarantined_lines(screened)}
     batch = reports.current_figures(reports.report_editions(screened))
     table = load_batch(target, STORED_REPORTS, batch, f"backfill-{start_day}", quarantine)

@@ -52,7 +52,7 @@ def repair_reports(stored: DataFrame, rules: Sequence[NameRule], target: Warehou
     blanks = {column: blank_as_null(column) for column in LOCATION}
     original = stored.withColumn("original", F.struct(*stored.columns))
     cleaned = harmonize_names(original.withColumns(blanks), rules)
-    cleaned = compute_once(cleaned, has_country=F.isnotnull("country"))
+    cleaned = compute_once(cleaned, has_country="country IS NOT NULL")
     repaired = consolidate(cleaned.where("has_country"), STORED_REPORTS.key, count_as="merged_rows")
     set_aside = cleaned.where("NOT has_country").selectExpr("original.*", "'no_country' AS reason")
     written, _ = run_together(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseline.functions.cells import as_text
 from caseline.model import (
@@ -35,8 +34,8 @@ def scan_dated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily reports as dated CSV files of both layouts, and read them back by header."""
     folder = working_folder(spark, "report-files")
     write_report_files(read_table(spark, data_dir, DAILY_REPORTS), folder)
-    texts = (as_text(F.col(cell)).alias(name) for cell, name in _CELL_NAMES.items())
-    return read_report_files(spark, folder).select("report_date", *texts)
+    texts = (f"{as_text(cell)} AS {name}" for cell, name in _CELL_NAMES.items())
+    return read_report_files(spark, folder).selectExpr("report_date", *texts)
 
 
 REPORT_FILE_LINES_SQL = f"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from caseline import files
 from caseline.functions.dates import iso_day_in
+from caseline.functions.literals import literal
 from caseline.functions.names import STANDARD_RULES, NameRule
 from caseline.model import (
     COUNT_WORKBOOKS,
@@ -71,8 +72,8 @@ class Landing:
         if not self._has_table(DAILY_REPORTS):
             folder = self._files(DAILY_REPORTS)
             return dated_csv.read_report_files(self.spark, folder, first_day, last_day)
-        lines = read_feed(self.spark, self.folder, DAILY_REPORTS)
-        return lines.where(f"report_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+        lines = read_table(self.spark, self.folder, DAILY_REPORTS)
+        return lines.where(f"report_date BETWEEN {literal(first_day)} AND {literal(last_day)}")
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of whatever lands.

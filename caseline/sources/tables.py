@@ -30,15 +30,18 @@ def read_tables(
     return {spec: read_table(spark, data_dir, spec) for spec in specs}
 
 
-def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Scan a landed feed that is about to be parsed.
+def spread(scan: DataFrame) -> DataFrame:
+    """Prepare a scan for parsing, which costs far more than the compressed size suggests.
 
-    Parsing costs far more than the compressed size suggests, so a scan that would leave most
-    cores idle is spread over all of them. A large feed is not shuffled.
+    A scan that would leave most cores idle is spread over all of them. A large one is not shuffled.
     """
-    rows = read_table(spark, data_dir, spec)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Scan a landed feed that is about to be parsed."""
+    return spread(read_table(spark, data_dir, spec))
 
 
 def read_name_rules(spark: SparkSession, data_dir: str) -> list[NameRule]:

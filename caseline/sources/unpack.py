@@ -33,6 +33,8 @@ _CELL = pa.struct([("text", pa.string()), ("number", pa.float64())])
 _ROW = pa.struct([("row_no", pa.int32()), ("cells", pa.map_(pa.int32(), _CELL))])
 SHEETS = pa.list_(pa.struct([("name", pa.string()), ("rows", pa.list_(_ROW))]))
 
+_MAX_ADDRESS = 2**31 - 1
+
 # Bodies grow many times over when opened, so results are handed on after this much input.
 _FLUSH_AFTER_BYTES = 1 << 20
 
@@ -126,6 +128,8 @@ def _rows(xml: io.IOBase, strings: list[str]) -> Iterator[SheetRow]:
             for cell in element.findall(namespace + "c"):
                 address = cell.get("r")
                 col_no = _column_number(address) if address else col_no + 1
+                if not (0 < row_no <= _MAX_ADDRESS and 0 < col_no <= _MAX_ADDRESS):
+                    raise ValueError(f"Row {row_no}, column {col_no} is no cell address.")
                 if value := _value(cell, namespace, strings):
                     cells.append((col_no, value))
             element.clear()

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseline.operators.columns import compute_once
 
@@ -32,13 +31,13 @@ def judge(parsed: DataFrame, key: Sequence[str], nulls_allowed: bool = False) ->
              WHEN size(array_distinct(transform(rows, line -> {key_text}))) < size(rows)
                  THEN '{REPEATED_KEY}'
              ELSE '{OK}' END"""
-    return compute_once(parsed, verdict=F.expr(verdict))
+    return compute_once(parsed, verdict=verdict)
 
 
 def data_rows(files: DataFrame) -> DataFrame:
     """One row per data row, beside the columns of its file."""
     own = [column for column in files.columns if column not in ("rows", "problem", "verdict")]
-    return files.select(*own, F.inline("rows"))
+    return files.selectExpr(*own, "inline(rows)")
 
 
 def readable_rows(parsed: DataFrame) -> DataFrame:
