@@ -33,8 +33,15 @@ def _merge_key(spec: TableSpec, side: str) -> list[str]:
     ]
 
 
-def _equal(left: Sequence[str], right: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{one} = {other}" for one, other in zip(left, right)))
+def _equal(left: Sequence[str], right: Sequence[str], operator: str = "=") -> Column:
+    """A join condition on two lists of key parts.
+
+    Their hashes come first. A sort-merge join then orders rows by one number, where it would
+    otherwise compare names in full for all rows of the same country.
+    """
+    hashes = f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})"
+    parts = (f"{one} {operator} {other}" for one, other in zip(left, right))
+    return F.expr(" AND ".join((hashes, *parts)))
 
 
 def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
@@ -57,8 +64,9 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
         )
     )
     taken_key = [f"taken_{column}" for column in spec.key]
-    taken = old.selectExpr(*old_key).toDF(*taken_key).distinct()
-    inserted = new.join(taken, _equal(new_key, taken_key), "left_anti")
+    is_taken = _equal(new_key, taken_key)
+    taken = old.selectExpr(*old_key).toDF(*taken_key).distinct().join(new, is_taken, "left_semi")
+    inserted = new.join(taken, is_taken, "left_anti")
     return updated.union(inserted.selectExpr(*spec.columns))
 
 
@@ -103,7 +111,7 @@ def fold(
     batch when it is replayed. This keeps sums exact across restarts.
     """
     new = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).alias("new")
-    matches = F.expr(" AND ".join(f"old.{column} <=> new.{column}" for column in spec.key))
+    old_key, new_key = ([f"{side}.{column}" for column in spec.key] for side in ("old", "new"))
 
     def value(column: str) -> str:
         if column in spec.key:
@@ -115,5 +123,5 @@ def fold(
                  WHEN new.batch_id > old.batch_id THEN {rule.combined(column)}
                  ELSE old.{column} END"""
 
-    joined = stored.alias("old").join(new, matches, "full")
+    joined = stored.alias("old").join(new, _equal(old_key, new_key, "<=>"), "full")
     return joined.selectExpr(*(f"{value(column)} AS {column}" for column in spec.columns))

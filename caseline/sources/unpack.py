@@ -13,7 +13,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from typing import Any
+from typing import IO, Any
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -33,10 +33,9 @@ _CELL = pa.struct([("text", pa.string()), ("number", pa.float64())])
 _ROW = pa.struct([("row_no", pa.int32()), ("cells", pa.map_(pa.int32(), _CELL))])
 SHEETS = pa.list_(pa.struct([("name", pa.string()), ("rows", pa.list_(_ROW))]))
 
-_MAX_ADDRESS = 2**31 - 1
-
 # Bodies grow many times over when opened, so results are handed on after this much input.
-_FLUSH_AFTER_BYTES = 1 << 20
+_FLUSH_AFTER_BYTES = 1 << 18
+_XML_CHUNK_BYTES = 1 << 14
 
 # What cut-off downloads, error pages and malformed archives raise.
 _DAMAGE = (
@@ -114,48 +113,64 @@ def _read_sheets(body: bytes) -> list[tuple[str, list[SheetRow]]]:
 
 def _text(item: Element) -> str:
     """A string item's text, joined over its formatted runs and without phonetic hints."""
-    parts = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return "".join(part.text or "" for part in parts)
-
-
-def _rows(xml: io.IOBase, strings: list[str]) -> Iterator[SheetRow]:
-    row_no = 0
-    for _, element in ElementTree.iterparse(xml):
-        if element.tag.endswith("}row"):
-            namespace = element.tag.removesuffix("row")
-            row_no = int(element.get("r", row_no + 1))
-            cells, col_no = [], 0
-            for cell in element.findall(namespace + "c"):
-                address = cell.get("r")
-                col_no = _column_number(address) if address else col_no + 1
-                if not (0 < row_no <= _MAX_ADDRESS and 0 < col_no <= _MAX_ADDRESS):
-                    raise ValueError(f"Row {row_no}, column {col_no} is no cell address.")
-                if value := _value(cell, namespace, strings):
-                    cells.append((col_no, value))
-            element.clear()
-            if cells:
-                yield row_no, cells
-
-
-def _column_number(address: str) -> int:
+    tag = item.tag.rpartition("}")[0] + "}t"
+    runs = (run for run in item if not run.tag.endswith("}rPh"))
+    return "".join(part.text or "" for run in runs for part in run.iter(tag))
+
+
+def _row_elements(xml: IO[bytes]) -> Iterator[Element]:
+    """A sheet's row elements, parsed in chunks so that a long sheet is never one whole tree."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while chunk := xml.read(_XML_CHUNK_BYTES):
+        parser.feed(chunk)
+        for rows in document.findall("*/{*}sheetData"):
+            # The last row may still be open.
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from document.findall("*/{*}sheetData/*")
+
+
+def _rows(xml: IO[bytes], strings: list[str]) -> Iterator[SheetRow]:
+    row_no, column_numbers = 0, {}
+    for row in _row_elements(xml):
+        row_no = _checked(int(row.get("r", row_no + 1)))
+        value_tag = row.tag.removesuffix("row") + "v"
+        cells, col_no = [], 0
+        for cell in row:
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters and letters not in column_numbers:
+                column_numbers[letters] = _column_number(letters)
+            col_no = column_numbers[letters] if letters else col_no + 1
+            kind, stored = cell.get("t", "n"), cell.findtext(value_tag)
+            if kind == "n" and stored:
+                cells.append((col_no, (None, float(stored))))
+            elif text := _cell_text(cell, kind, stored, strings):
+                cells.append((col_no, (text, None)))
+        if cells:
+            yield row_no, cells
+
+
+def _cell_text(cell: Element, kind: str, stored: str | None, strings: list[str]) -> str | None:
+    if kind == "inlineStr":
+        return "".join(_text(item) for item in cell if item.tag.endswith("}is"))
+    if kind == "s" and stored:
+        return strings[int(stored)]
+    if kind == "b" and stored:
+        return "TRUE" if stored == "1" else "FALSE"
+    return stored
+
+
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+    return _checked(number)
 
 
-def _value(cell: Element, namespace: str, strings: list[str]) -> Cell | None:
-    kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
-    if kind == "inlineStr":
-        text = "".join(_text(item) for item in cell.findall(namespace + "is"))
-    elif not stored:
-        return None
-    elif kind == "n":
-        return None, float(stored)
-    elif kind == "s":
-        text = strings[int(stored)]
-    elif kind == "b":
-        text = "TRUE" if stored == "1" else "FALSE"
-    else:
-        text = stored
-    return (text, None) if text else None
+def _checked(position: int) -> int:
+    if not 0 < position < 2**31:
+        raise ValueError(f"{position} is no row or column number.")
+    return position

@@ -53,7 +53,7 @@ def test_cells_are_good_missing_or_bad(spark, read, examples):
 
 
 def test_any_text_survives_as_a_literal(spark):
-    texts = ["it's", 'a "b"', "back\\slash\\", r"A", "${spark.app.name}", "two\nlines", "😀%_"]
+    texts = ["it's", 'a "b"', "back\\slash\\", "\\u0041", "${spark.app.name}", "two\nlines", "😀%_"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
 
 

@@ -51,6 +51,6 @@ def test_a_damaged_workbook_gives_no_cells_and_spares_its_neighbours(spark):
 
 
 def test_files_keep_their_own_cells_when_results_are_handed_on_in_parts(spark):
-    padding = bytes(400_000)
+    padding = bytes(100_000)
     bodies = [padding + workbook({"Sheet": [[number]]}) for number in range(7)]
     assert cells_of(spark, *bodies) == [(number, 1, 1, None, number) for number in range(7)]
