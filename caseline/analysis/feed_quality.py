@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from caseline.session import materialize
 from caseline.sources import geojson, wide_csv, workbooks
 from caseline.sources.landing import Landing
 from caseline.sources.unpack import open_workbooks
+from caseline.sources.verdicts import OK
 
 # Sketches of 2^14 registers estimate within 0.8 % on average and take 8 kB each.
 _SKETCH_BITS = 14
@@ -130,21 +133,42 @@ def header_drift(count_workbooks: DataFrame, feature_files: DataFrame) -> DataFr
 
 
 def audit_files(source: Landing) -> DataFrame:
-    """The verdict of the loads' checks on every landed file, and its number of data rows."""
-
-    def summary(judged: DataFrame) -> DataFrame:
-        size = "if(problem IS NULL, bigint(size(rows)), NULL) AS data_rows"
-        return judged.selectExpr("file_id", "verdict", size)
-
-    judges = {
-        WIDE_FILES: wide_csv.judge_wide_files,
-        COUNT_WORKBOOKS: workbooks.judge_count_workbooks,
-        NOWCAST_WORKBOOKS: workbooks.judge_nowcast_workbooks,
-    }
-    audits = {spec.name: summary(judge(source.feed(spec))) for spec, judge in judges.items()}
-    feature_files = source.feed(FEATURE_FILES)
-    audits[FEATURE_FILES.name] = stack(
-        summary(geojson.judge_area_files(feature_files, feed, source.rules))
-        for feed in geojson.AREA_FEEDS
+    """The verdict of the loads' checks on every landed file, and its number of data rows.
+
+    ``feed`` is the name of the file's table, or for feature files ``state`` or ``county``.
+    """
+    judges = [
+        (WIDE_FILES, WIDE_FILES.name, wide_csv.judge_wide_files),
+        (COUNT_WORKBOOKS, COUNT_WORKBOOKS.name, workbooks.judge_count_workbooks),
+        (NOWCAST_WORKBOOKS, NOWCAST_WORKBOOKS.name, workbooks.judge_nowcast_workbooks),
+    ]
+    for feed in geojson.AREA_FEEDS:
+        judge = partial(geojson.judge_area_files, feed=feed, rules=source.rules)
+        judges.append((FEATURE_FILES, feed.name, judge))
+    return stack(
+        judge(source.feed(spec)).selectExpr(
+            f"'{spec.name}' AS source_table",
+            f"'{name}' AS feed",
+            "file_id",
+            "fetched_at",
+            "verdict",
+            "if(problem IS NULL, bigint(size(rows)), NULL) AS data_rows",
+        )
+        for spec, name, judge in judges
+    )
+
+
+def freshness(audit: DataFrame) -> DataFrame:
+    """Per feed and day with fetches: how many were refused, and how old the last good one is.
+
+    ``days_stale`` is 0 on a day with an accepted file, and null before the feed's first.
+    """
+    days = audit.groupBy("feed", F.to_date("fetched_at").alias("fetch_day")).agg(
+        F.expr("count(*) AS fetches"),
+        F.expr(f"count_if(verdict <> '{OK}') AS refused"),
+        F.expr(f"max(fetched_at) FILTER (WHERE verdict = '{OK}') AS last_accepted_at"),
+    )
+    so_far = F.max("last_accepted_at").over(Window.partitionBy("feed").orderBy("fetch_day"))
+    return days.withColumn("last_accepted_at", so_far).selectExpr(
+        "*", "datediff(fetch_day, date(last_accepted_at)) AS days_stale"
     )
-    return stack_labelled("source_table", audits)

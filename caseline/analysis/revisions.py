@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -88,19 +89,39 @@ def as_known_at(usable: DataFrame, known_at: datetime) -> DataFrame:
 
 
 def count_corrections(daily: DataFrame) -> DataFrame:
-    """The country days whose daily case figure changed between workbook editions."""
-    in_order = Window.partitionBy(*STORED_TOTALS.key).orderBy(*EDITION_ORDER)
-    editions = daily.withColumns(
-        {"edition": F.row_number().over(in_order), "before": F.lag("new_cases").over(in_order)}
-    ).withColumn("corrects", F.expr("edition > 1 AND new_cases IS DISTINCT FROM before"))
-    days = editions.groupBy(*STORED_TOTALS.key).agg(
-        F.expr("count(*) AS editions"),
-        F.expr("count_if(corrects) AS corrections"),
-        F.expr("min_by(new_cases, edition) AS first_cases"),
-        F.expr("max_by(new_cases, edition) AS last_cases"),
-        F.expr("max(published_on) FILTER (WHERE corrects) AS corrected_on"),
+    """The country days whose daily case figure changed between workbook editions.
+
+    A day can have any number of editions, so they are never ordered in one task. Those fetched
+    in the same hour are chained first, and then the hours, which the calendar bounds.
+    """
+    editions = daily.selectExpr(
+        *STORED_TOTALS.key,
+        *EDITION_ORDER,
+        "unix_date(date(fetched_at)) * 24 + hour(fetched_at) AS fetch_hour",
+        "1 AS editions",
+        "0 AS corrections",
+        "new_cases AS first_cases",
+        "new_cases AS last_cases",
+        "date(NULL) AS corrected_on",
+    )
+    hour = ("published_on", "fetch_hour")
+    hours = _chain(editions, (*STORED_TOTALS.key, *hour), FETCH_ORDER)
+    return _chain(hours, STORED_TOTALS.key, hour).where("corrections > 0")
+
+
+def _chain(spans: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Join each group's spans of editions into one. A change at a seam is one more correction."""
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    seams = spans.withColumns(
+        {"span": F.row_number().over(in_order), "before": F.lag("last_cases").over(in_order)}
+    ).withColumn("corrects", F.expr("span > 1 AND first_cases IS DISTINCT FROM before"))
+    return seams.groupBy(*group).agg(
+        F.expr("sum(editions) AS editions"),
+        F.expr("sum(corrections) + count_if(corrects) AS corrections"),
+        F.expr("min_by(first_cases, span) AS first_cases"),
+        F.expr("max_by(last_cases, span) AS last_cases"),
+        F.expr("max(if(corrects, published_on, corrected_on)) AS corrected_on"),
     )
-    return days.where("corrections > 0")
 
 
 def nowcast_spread(estimates: DataFrame) -> DataFrame:

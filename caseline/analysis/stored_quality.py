@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseline.functions.dates import by_day
+from caseline.functions.literals import literal
 from caseline.functions.names import NameRule
-from caseline.model import COUNTS, LOCATION, STORED_STATES, TableSpec
+from caseline.model import COUNTS, LOCATION, SET_ORDER, STORED_STATES, TableSpec
 from caseline.operators.columns import stack, stack_labelled
 from caseline.operators.gates import with_merge_keys
-from caseline.operators.harmonize import respell_workbook_countries
+from caseline.operators.harmonize import consolidate, respell_workbook_countries
+from caseline.operators.merge import newest_per_key
 from caseline.operators.series import location_days
+from caseline.operators.wide_sets import COORDINATES_FROM
 
-# An estimated quantile is off by at most this fraction's inverse of the day's rows.
+# An estimated quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1000
+_EARTH_RADIUS_KM = 6371
 
 
 def repeated_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -57,6 +62,62 @@ def falls_below_peak(stored_reports: DataFrame) -> DataFrame:
     )
 
 
+def stalled(stored_reports: DataFrame, run_day: date, min_days: int) -> DataFrame:
+    """The locations whose infections have not moved for at least ``min_days`` up to a run day.
+
+    A location is ``silent`` if it has had no row for that long, and ``frozen`` if its rows go on
+    repeating the same figure. Either makes its country's total and forecast too low.
+    """
+    daily = location_days(stored_reports.where(F.col("obs_date") <= run_day))
+    spans = (
+        daily.withColumn("before", F.lag("infections").over(by_day(LOCATION)))
+        .groupBy(*LOCATION)
+        .agg(
+            F.expr("max(obs_date) AS last_date"),
+            F.expr("max(obs_date) FILTER (WHERE infections IS DISTINCT FROM before) AS last_change"),
+            F.expr("max_by(infections, obs_date) AS infections"),
+        )
+    )
+    limit = literal(run_day - timedelta(min_days))
+    return spans.where(f"last_change <= {limit}").selectExpr(
+        "*", f"if(last_date <= {limit}, 'silent', 'frozen') AS status"
+    )
+
+
+def outdated_coordinates(stored_series: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored coordinates that differ from the newest ones in the harmonised wide ``lines``.
+
+    Loads never update coordinates, so corrections by the publisher only show up here. There is
+    one row per location and stored position, with its distance from the published one.
+    """
+    location = ["country", "province"]
+    believed = lines.where(f"measure_name = '{COORDINATES_FROM}' AND size(days) > 0")
+    per_set = consolidate(believed.fillna("", ["province"]), [*location, *SET_ORDER])
+    published = newest_per_key(per_set.dropna(subset=["lat", "lon"]), location, SET_ORDER)
+    positions = (
+        stored_series.fillna("", ["province"])
+        .groupBy(*location, F.col("lat").alias("stored_lat"), F.col("lon").alias("stored_lon"))
+        .agg(F.count("*").alias("stored_rows"))
+    )
+    haversine = """pow(sin(radians(lat - stored_lat) / 2), 2)
+        + cos(radians(lat)) * cos(radians(stored_lat)) * pow(sin(radians(lon - stored_lon) / 2), 2)"""
+    return (
+        positions.join(published, location)
+        .where("NOT (stored_lat <=> lat AND stored_lon <=> lon)")
+        .selectExpr("*", f"abs({haversine}) AS h")
+        .selectExpr(
+            "country",
+            "nullif(province, '') AS province",
+            "stored_lat",
+            "stored_lon",
+            "stored_rows",
+            "lat AS published_lat",
+            "lon AS published_lon",
+            f"bigint(rint({2 * _EARTH_RADIUS_KM} * atan2(sqrt(h), sqrt(abs(1 - h))))) AS distance_km",
+        )
+    )
+
+
 def infection_quantiles(stored_reports: DataFrame) -> DataFrame:
     """Each day's estimated median, 90th and 99th percentile of infections over all rows."""
     quantiles = F.percentile_approx("infections", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)

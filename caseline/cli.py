@@ -12,11 +12,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseline.model import STORED_SERIES, STORED_TABLES
 from caseline.operators.snapshots import FIRST_REPORT_DAY
+from caseline.plans import dashboards
 from caseline.plans.backfill import resume_backfill
 from caseline.plans.cycle import JOBS, Cycle
-from caseline.plans.database_sync import sync_area_totals
+from caseline.plans.database_sync import mirror_table, sync_area_totals
+from caseline.plans.extracts import publish_wide_series
 from caseline.plans.loads import backfill_daily_reports
+from caseline.plans.republish import republish_changed_days
 from caseline.queries import (
     feeds,
     forecasts,
@@ -58,6 +62,7 @@ STREAMS = {
     )
 }
 _AREA_FEEDS = {feed.name: feed for feed in AREA_FEEDS}
+_TABLES = {spec.name: spec for spec in STORED_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -104,9 +109,29 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge the state or county totals into a SQL database."""
+    """Merge the state or county feed, or any stored table, into a SQL database."""
     database = Database(spark, **json.loads(options.connection.read_text()))
-    return sync_area_totals(*_places(spark, options), database, _AREA_FEEDS[options.feed])
+    source, target = _places(spark, options)
+    if options.name in _TABLES:
+        return mirror_table(target, database, _TABLES[options.name])
+    return sync_area_totals(source, target, database, _AREA_FEEDS[options.name])
+
+
+def _republish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the county feed and republish the days that it changed."""
+    return republish_changed_days(*_places(spark, options))
+
+
+def _export_wide(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the stored time series with one column per day."""
+    _, target = _places(spark, options)
+    return publish_wide_series(target.table(STORED_SERIES).read(), target.path("extracts"))
+
+
+def _dashboards(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the dashboard data sets."""
+    _, target = _places(spark, options)
+    return dashboards.build_dashboards(target.read_tables(dashboards.LEVELS), target)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -145,11 +170,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     database = command("database", _database)
-    database.add_argument("feed", choices=_AREA_FEEDS)
+    database.add_argument("name", choices=[*_AREA_FEEDS, *_TABLES])
     database.add_argument(
         "--connection", type=Path, required=True, help="a JSON file with 'url' and 'properties'"
     )
 
+    command("republish", _republish)
+    command("export-wide", _export_wide)
+    command("dashboards", _dashboards)
+
     query = command("query", _query, writes=False)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("--data", required=True, help="the folder that holds the tables")

@@ -45,6 +45,19 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Make sure that a folder about to be overwritten is new, or was claimed when it was new.
+
+    This keeps a mistyped output path from replacing somebody else's files.
+    """
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    marker = f"{parent or '.'}/_{name}.claimed"
+    if not exists(spark, marker):
+        if exists(spark, folder):
+            raise FileExistsError(f"{folder} was not written by this job, so it is left alone.")
+        write_text(spark, marker, "")
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, old = _resolve(spark, source)

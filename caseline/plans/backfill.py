@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseline.functions.literals import literal
 from caseline.model import STORED_REPORTS
 from caseline.operators import reports
-from caseline.operators.snapshots import FIRST_REPORT_DAY, first_missing_day
+from caseline.operators.snapshots import FIRST_REPORT_DAY, first_missing_day, newest_report_day
 from caseline.plans.loads import load_batch
 from caseline.session import cached
 from caseline.sinks.warehouse import Warehouse
@@ -47,8 +47,8 @@ def resume_backfill(
     With ``known_at``, only reports whose lines had all arrived before then count as present.
     """
     ledger = target.log(LEDGER)
-    loaded = ledger.read(LEDGER_SCHEMA)
-    last_day, last_run = loaded.selectExpr("max(report_date)", "coalesce(max(run_no), 0)").first()
+    run_no = len(ledger.runs()) + 1
+    last_day = newest_report_day(ledger.read(LEDGER_SCHEMA))
     next_day = last_day + timedelta(days=1) if last_day else start_day
 
     lines = source.report_lines(next_day)
@@ -58,10 +58,8 @@ def resume_backfill(
     known = sizes.where(f"complete_at < {literal(known_at)}") if known_at else sizes
     missing = first_missing_day(known, next_day)
     logger.info("The backfill resumes at %s and stops at %s.", next_day, missing)
-    if missing == next_day:
-        return loaded
 
-    run_no, due = last_run + 1, F.col("report_date") < missing
+    due = F.col("report_date") < missing
     screened = reports.screen_lines(spread(lines.where(due)), source.rules)
     with cached(reports.report_editions(screened)) as editions:
         batch = editions.groupBy(*STORED_REPORTS.key).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caseline.analysis import feed_quality, stored_quality
@@ -14,11 +16,14 @@ from caseline.model import (
     STORED_SERIES,
     STORED_STATES,
     STORED_TOTALS,
+    WIDE_FILES,
 )
 from caseline.operators.gates import repeated
 from caseline.operators.reports import CELLS
+from caseline.operators.wide_sets import harmonized_lines, judge_sets
 from caseline.plans.report_tables import split_lines
 from caseline.queries import common_sql as sql
+from caseline.queries.loads import REPORT_DAY
 from caseline.sinks.warehouse import Warehouse
 from caseline.sources.landing import Landing
 from caseline.sources.tables import read_feed, read_name_rules, read_table, read_tables
@@ -26,7 +31,13 @@ from caseline.sources.tables import read_feed, read_name_rules, read_table, read
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file passes its load's checks, or why not."""
-    return feed_quality.audit_files(Landing(spark, data_dir))
+    audit = feed_quality.audit_files(Landing(spark, data_dir))
+    return audit.select("source_table", "file_id", "verdict", "data_rows")
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file feed and day, the fetches that were refused and the age of the last good one."""
+    return feed_quality.freshness(feed_quality.audit_files(Landing(spark, data_dir)))
 
 
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +133,35 @@ FALLING_TOTALS_SQL = f"""
 """
 
 
+def stalled_locations(
+    spark: SparkSession, data_dir: str, run_day: date = REPORT_DAY, min_days: int = 7
+) -> DataFrame:
+    """The locations that stopped reporting, or that have repeated one figure for a week."""
+    return stored_quality.stalled(read_table(spark, data_dir, STORED_REPORTS), run_day, min_days)
+
+
+STALLED_LOCATIONS_SQL = f"""
+    WITH {sql.LOCATION_DAYS},
+    changes AS (
+        SELECT *, max(obs_date) OVER place AS last_date FROM location_days
+        WHERE obs_date <= DATE '{REPORT_DAY}'
+        WINDOW place AS (PARTITION BY country, province, district)
+        QUALIFY infections IS DISTINCT FROM lag(infections) OVER (place ORDER BY obs_date))
+    SELECT country, province, district, last_date, obs_date AS last_change, infections,
+        if(DATE '{REPORT_DAY}' - last_date >= 7, 'silent', 'frozen') AS status
+    FROM changes
+    QUALIFY obs_date = max(obs_date) OVER (PARTITION BY country, province, district)
+        AND DATE '{REPORT_DAY}' - obs_date >= 7
+"""
+
+
+def outdated_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time series' insert-only coordinates that the publisher has since supplied or moved."""
+    judged = judge_sets(read_feed(spark, data_dir, WIDE_FILES))
+    lines = harmonized_lines(judged, read_name_rules(spark, data_dir))
+    return stored_quality.outdated_coordinates(read_table(spark, data_dir, STORED_SERIES), lines)
+
+
 def state_county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's published totals against the sum of its counties, day by day."""
     return stored_quality.reconcile_states(

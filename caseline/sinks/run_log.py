@@ -23,16 +23,21 @@ class RunLog:
         """Whether a run was written completely."""
         return files.exists(self.spark, f"{self.folder}/run={run}/{_MARKER}")
 
+    def runs(self) -> list[str]:
+        """The labels of the finished runs."""
+        markers = files.glob(self.spark, f"{self.folder}/run=*/{_MARKER}")
+        return [marker.split("/")[-2].removeprefix("run=") for marker in markers]
+
     def write(self, run: str, rows: DataFrame) -> None:
         """Set a run's rows, so that repeating the run doubles nothing. Other runs stay."""
         writer = rows.hint("rebalance").write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/run={run}")
 
-    def read(self, schema: str | None = None, run: str = "*") -> DataFrame:
+    def read(self, schema: str | None = None, run: str | None = None) -> DataFrame:
         """The rows of all finished runs, or of one. A log that may be empty needs a ``schema``."""
-        markers = files.glob(self.spark, f"{self.folder}/run={run}/{_MARKER}")
-        if schema and not markers:
+        finished = self.runs() if run is None else list(filter(self.has, [run]))
+        if schema and not finished:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(marker.removesuffix(_MARKER) for marker in markers))
+        return reader.parquet(*(f"{self.folder}/run={label}" for label in finished))

@@ -1,9 +1,10 @@
 """A partitioned Parquet table that batches are merged into.
 
-    data/       the table, plain Parquet that any engine can read
+The table is plain Parquet that any engine can read. Its work folder holds:
+
     staging/    the latest batch
     pending/    the new content of the partitions that the latest batch touched
-    _state      whether ``pending`` is still being copied into ``data``
+    _state      whether ``pending`` is still being copied into the table
 
 Overwriting partitions is not atomic. The new content is therefore written in full first, and a
 writer that finds the copy unfinished repeats it before it does anything else. A table has one
@@ -36,6 +37,7 @@ def overwrite_partitions(rows: DataFrame, folder: str, column: str) -> None:
 
     Rebalancing gives a small partition one file and splits a hot one over many tasks.
     """
+    files.claim(rows.sparkSession, folder)
     writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).mode("overwrite").parquet(folder)
 
@@ -47,6 +49,7 @@ class StoredTable:
     spark: SparkSession
     spec: TableSpec
     folder: str
+    work_folder: str
     initial: DataFrame | None = None
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -57,7 +60,7 @@ class StoredTable:
         if state is None:
             return no_rows(self.spark, self.spec.schema) if self.initial is None else self.initial
         column = self.spec.partitioning.column
-        rows = self._read_part("data", f"{self.spec.schema}, {column} string")
+        rows = self.spark.read.schema(f"{self.spec.schema}, {column} string").parquet(self.folder)
         if partitions is not None:
             rows = rows.where(F.col(column).isin(*partitions))
         return rows.drop(column)
@@ -68,7 +71,7 @@ class StoredTable:
         Spark knows the size of the staged files, and broadcasts them only if they are small.
         """
         self._write_part("staging", batch)
-        return self._read_part("staging", self.spec.schema)
+        return self._read_part("staging")
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a staged or cached batch with unique keys into the table."""
@@ -97,23 +100,24 @@ class StoredTable:
     def recover(self) -> None:
         """Finish copying the pending partitions into the table, if that is outstanding."""
         if self._state() == _COPYING:
-            self.replace_partitions(self._read_part("pending", self.spec.schema))
+            self.replace_partitions(self._read_part("pending"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite partitions directly, with rows that a rerun can compute without this table."""
         column, expression = self.spec.partitioning
         placed = rows.selectExpr(*self.spec.columns, f"{expression} AS {column}")
-        overwrite_partitions(placed, f"{self.folder}/data", column)
+        overwrite_partitions(placed, self.folder, column)
         self._set_state(_SETTLED)
 
-    def _read_part(self, part: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
+    def _read_part(self, part: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(f"{self.work_folder}/{part}")
 
     def _write_part(self, part: str, rows: DataFrame) -> None:
-        rows.select(*self.spec.columns).write.parquet(f"{self.folder}/{part}", mode="overwrite")
+        writer = rows.selectExpr(*self.spec.columns).write.mode("overwrite")
+        writer.parquet(f"{self.work_folder}/{part}")
 
     def _state(self) -> str | None:
-        return files.read_text(self.spark, f"{self.folder}/_state")
+        return files.read_text(self.spark, f"{self.work_folder}/_state")
 
     def _set_state(self, state: str) -> None:
-        files.write_text(self.spark, f"{self.folder}/_state", state)
+        files.write_text(self.spark, f"{self.work_folder}/_state", state)

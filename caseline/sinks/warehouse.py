@@ -1,6 +1,7 @@
 """The target of every job: one folder with all that the jobs write.
 
-    tables/<table>/data     merged tables
+    tables/<table>.parquet  merged tables
+    work/<table>            each table's staging area
     logs/<log>/run=...      refused files, quarantined lines, ledgers, forecast histories
     derived/<name>          tables that are rebuilt from others
     extracts/<name>         published CSV
@@ -16,11 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from caseline import files
-from caseline.model import TableSpec
+from caseline.model import STORED_TABLES, TableSpec
 from caseline.session import working_folder
 from caseline.sinks.run_log import RunLog
 from caseline.sinks.table import StoredTable
-from caseline.sources.tables import read_table, table_path
+from caseline.sources.tables import has_table, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,10 @@ class Warehouse:
     folder: str
     snapshot_dir: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.snapshot_dir and not files.exists(self.spark, self.snapshot_dir):
+            raise FileNotFoundError(f"There is no snapshot folder {self.snapshot_dir}.")
+
     @classmethod
     def fresh(cls, spark: SparkSession, snapshot_dir: str | None = None) -> Warehouse:
         """A new warehouse in the session's shared working folder."""
@@ -43,14 +48,20 @@ class Warehouse:
     def table(self, spec: TableSpec) -> StoredTable:
         """A merged table."""
         initial = None
-        if self.snapshot_dir and files.exists(self.spark, table_path(self.snapshot_dir, spec)):
+        if self.snapshot_dir and has_table(self.spark, self.snapshot_dir, spec):
             initial = read_table(self.spark, self.snapshot_dir, spec)
-        return StoredTable(self.spark, spec, self.path("tables", spec.name), initial)
+        folder = table_path(self.path("tables"), spec)
+        return StoredTable(self.spark, spec, folder, self.path("work", spec.name), initial)
 
     def read_tables(self, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
         """The current rows of several tables."""
         return {spec: self.table(spec).read() for spec in specs}
 
+    def create_views(self) -> None:
+        """Expose the six stored tables to Spark SQL as temporary views under their own names."""
+        for spec, rows in self.read_tables(STORED_TABLES).items():
+            rows.createOrReplaceTempView(spec.name)
+
     def log(self, name: str) -> RunLog:
         """A log with one folder per run."""
         return RunLog(self.spark, self.path("logs", name))
@@ -58,6 +69,7 @@ class Warehouse:
     def rebuild(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a derived table anew and return it as read back."""
         folder = self.path("derived", name)
+        files.claim(self.spark, folder)
         rows.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(folder)
 

@@ -20,15 +20,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseline import files
 from caseline.functions.dates import iso_day_in
 from caseline.functions.literals import literal
-from caseline.functions.names import STANDARD_RULES, NameRule
+from caseline.functions.names import NameRule
 from caseline.model import (
     COUNT_WORKBOOKS,
     DAILY_REPORTS,
     FEATURE_FILES,
-    NAME_RULES,
     NOWCAST_WORKBOOKS,
     REGION_CODES,
     WIDE_FILES,
@@ -36,7 +34,7 @@ from caseline.model import (
 )
 from caseline.session import no_rows
 from caseline.sources import dated_csv
-from caseline.sources.tables import read_feed, read_name_rules, read_table, table_path
+from caseline.sources.tables import has_table, read_feed, read_name_rules, read_table, table_path
 
 _FILE_PATTERNS = {
     DAILY_REPORTS: dated_csv.FILE_PATTERN,
@@ -96,9 +94,7 @@ class Landing:
     @cached_property
     def rules(self) -> list[NameRule]:
         """The folder's table of name rules, or the standard rules if it has none."""
-        if self._has_table(NAME_RULES):
-            return read_name_rules(self.spark, self.folder)
-        return list(STANDARD_RULES)
+        return read_name_rules(self.spark, self.folder)
 
     def region_codes(self) -> DataFrame:
         """The folder's table of county region codes; without one, no county has a code."""
@@ -107,7 +103,7 @@ class Landing:
         return no_rows(self.spark, REGION_CODES.schema)
 
     def _has_table(self, spec: TableSpec) -> bool:
-        return files.exists(self.spark, table_path(self.folder, spec))
+        return has_table(self.spark, self.folder, spec)
 
     def _files(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}"

@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseline.functions.names import NameRule
+from caseline import files
+from caseline.functions.names import STANDARD_RULES, NameRule
 from caseline.model import NAME_RULES, TableSpec
 
 # The rules become one CASE expression per set, so there can only be a modest number of them.
@@ -18,9 +19,15 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Whether a data folder holds a table."""
+    return files.exists(spark, table_path(data_dir, spec))
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Scan a table."""
-    return spark.read.schema(spec.schema).parquet(table_path(data_dir, spec))
+    """Scan a table, without any further columns that its folder names add."""
+    rows = spark.read.schema(spec.schema).parquet(table_path(data_dir, spec))
+    return rows.selectExpr(*spec.columns)
 
 
 def read_tables(
@@ -45,7 +52,9 @@ def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
 
 
 def read_name_rules(spark: SparkSession, data_dir: str) -> list[NameRule]:
-    """Load the table of name rules."""
+    """The folder's table of name rules, or the standard rules if it has none."""
+    if not has_table(spark, data_dir, NAME_RULES):
+        return list(STANDARD_RULES)
     rules = read_table(spark, data_dir, NAME_RULES).take(MAX_NAME_RULES + 1)
     if len(rules) > MAX_NAME_RULES:
         raise ValueError(f"{NAME_RULES.name} may hold at most {MAX_NAME_RULES} rules.")

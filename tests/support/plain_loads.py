@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections import Counter, defaultdict
 
 from tests.support.plain_files import accepted, features, judged, payload, rewritten, sheets, table
 
+FILE_TABLES = ("wide_files", "count_workbooks", "nowcast_workbooks", "feature_files")
 MEASURES = ("infections", "deaths", "recovered")
 
 
@@ -18,11 +21,24 @@ def _flat(rows: dict) -> list[tuple]:
 
 
 def landed_file_audit(data_dir):
-    for name in ("wide_files", "count_workbooks", "nowcast_workbooks", "feature_files"):
+    for name in FILE_TABLES:
         for file in judged(data_dir, name):
             yield name, file.file_id, file.verdict, None if file.rows is None else len(file.rows)
 
 
+def feed_freshness(data_dir):
+    feeds = defaultdict(list)
+    for name in FILE_TABLES:
+        for file in judged(data_dir, name):
+            feeds[getattr(file, "feed", name)].append(file)
+    for feed, files in feeds.items():
+        last = None
+        for day, fetched in itertools.groupby(files, key=lambda file: file.fetched_at.date()):
+            times = [file.fetched_at if file.verdict == "ok" else None for file in fetched]
+            last = max(filter(None, times), default=last)
+            yield feed, day, len(times), times.count(None), last, last and (day - last.date()).days
+
+
 def unpivot_wide_files(data_dir):
     for file in judged(data_dir, "wide_files"):
         for line_no, (*location, counts) in enumerate(file.rows or [], start=1):
@@ -77,6 +93,27 @@ def wide_series_load(data_dir):
     return [row for rows in by_key.values() for row in rows]
 
 
+def _kilometres(*positions):
+    def on_sphere(lat, lon):
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    chord = math.dist(*(on_sphere(*map(math.radians, position)) for position in positions))
+    return round(2 * 6371 * math.asin(chord / 2))
+
+
+def outdated_coordinates(data_dir):
+    published = {
+        key[:2]: tuple(row[:2])
+        for _, rows in _harmonized_sets(data_dir)
+        for key, row in rows.items()
+        if None not in row[:2]
+    }
+    rows = _stored(data_dir, "stored_series")
+    for (place, old), count in Counter(((r[0], r[1] or None), r[3:5]) for r in rows).items():
+        if (new := published.get(place, old)) != old:
+            yield *place, *old, count, *new, None if None in old else _kilometres(old, new)
+
+
 def streamed_wide_counts(data_dir):
     """The streamed long table without coordinates, which depend on the order of arrival."""
     sets = _harmonized_sets(data_dir)

@@ -47,6 +47,7 @@ SQL = {
     quality.column_fill_profile: quality.COLUMN_FILL_PROFILE_SQL,
     quality.repeated_stored_keys: quality.REPEATED_STORED_KEYS_SQL,
     quality.falling_totals: quality.FALLING_TOTALS_SQL,
+    quality.stalled_locations: quality.STALLED_LOCATIONS_SQL,
     quality.state_county_reconciliation: quality.STATE_COUNTY_RECONCILIATION_SQL,
     quality.cross_source_reconciliation: quality.CROSS_SOURCE_RECONCILIATION_SQL,
     revisions.report_change_log: revisions.REPORT_CHANGE_LOG_SQL,
@@ -87,6 +88,8 @@ PLAIN_LOADS = {
     feeds.running_totals: plain_loads.running_totals,
     feeds.flatten_feature_properties: plain_loads.flatten_feature_properties,
     quality.landed_file_audit: plain_loads.landed_file_audit,
+    quality.feed_freshness: plain_loads.feed_freshness,
+    quality.outdated_coordinates: plain_loads.outdated_coordinates,
     quality.feed_header_drift: plain_loads.feed_header_drift,
     revisions.daily_count_corrections: plain_loads.daily_count_corrections,
     revisions.nowcast_revision_spread: plain_loads.nowcast_revision_spread,

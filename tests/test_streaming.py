@@ -113,7 +113,7 @@ def test_a_wide_set_waits_for_its_last_file_across_restarts(deliver, warehouse):
     completed = deliver(job, files(2, NOON, 2, 21, "infections"), crash=True)
     assert completed == [("Italy", None, D1, 1.0, 0.0, 21, 20, 20, 2)]
     refused = warehouse.log(f"{job.name}_refused").read().select("set_id", "reason")
-    assert rows_of(refused) == [(3, "unreadable")]
+    assert_same_rows(rows_of(refused), [(3, "unreadable"), *[(2, "incomplete_set")] * 2])
 
 
 def test_area_tables_recover_from_a_stop_between_their_two_writes(deliver, warehouse, monkeypatch):
