@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from caseline.functions.dates import by_day, value_days_later
 from caseline.model import COUNTY, LOCATION
-from caseline.operators.forecast import HORIZON, WINDOW, fit_series, fit_windows, project, training_windows
+from caseline.operators.forecast import (
+    HORIZON,
+    WINDOW,
+    fit_series,
+    fit_windows,
+    project,
+    training_windows,
+)
 from caseline.operators.pooled import PooledModel, with_paces
 from caseline.operators.series import latest_days, location_days
 
@@ -65,11 +72,15 @@ def backtest(totals: DataFrame) -> DataFrame:
     )
 
 
+def _horizon_after(day: date) -> tuple[date, date]:
+    return day + timedelta(days=1), day + timedelta(days=HORIZON)
+
+
 def _split_at(counties: DataFrame, last_training_day: date) -> tuple[DataFrame, DataFrame]:
     """The known infections through a day, and those of the horizon after it."""
     known = counties.where("infections IS NOT NULL").select(*COUNTY, "obs_date", "infections")
     day = F.col("obs_date")
-    held_out = known.where((day > last_training_day) & (day <= last_training_day + timedelta(HORIZON)))
+    held_out = known.where(day.between(*_horizon_after(last_training_day)))
     return (
         known.where(day <= last_training_day),
         held_out.withColumnRenamed("infections", "actual_infections"),
@@ -93,7 +104,7 @@ def pooled_forecast(counties: DataFrame, last_training_day: date) -> DataFrame:
     training, held_out = _split_at(counties, last_training_day)
     paced = with_paces(training, COUNTY)
     model = PooledModel.train(paced, COUNTY)
-    first, last = (last_training_day + timedelta(days) for days in (1, HORIZON))
+    first, last = _horizon_after(last_training_day)
     forecasts = (
         latest_days(paced, COUNTY, 1)
         .withColumn("target_date", F.explode(F.sequence(F.lit(first), F.lit(last))))

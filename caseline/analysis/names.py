@@ -41,7 +41,8 @@ def rule_hits(lines: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
     for rule_set in rule_sets:
         before = rows.withColumns({"tested": F.col(rule_set.tested), "before": F.col("country")})
         hit = F.expr("struct(rule_no, tested, before IS DISTINCT FROM country AS changed)")
-        rows = apply_rules(before, rules, rule_set, "rule_no").withColumn(f"{rule_set.name}_hit", hit)
+        rows = apply_rules(before, rules, rule_set, "rule_no")
+        rows = rows.withColumn(f"{rule_set.name}_hit", hit)
     hits = rows.select("line_count", F.inline(F.array(*(f"{s.name}_hit" for s in rule_sets))))
     won = (
         hits.where("rule_no IS NOT NULL")

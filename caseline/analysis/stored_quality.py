@@ -71,10 +71,11 @@ def stalled(stored_reports: DataFrame, run_day: date, min_days: int) -> DataFram
     daily = location_days(stored_reports.where(F.col("obs_date") <= run_day))
     spans = (
         daily.withColumn("before", F.lag("infections").over(by_day(LOCATION)))
+        .withColumn("moved", F.expr("infections IS DISTINCT FROM before"))
         .groupBy(*LOCATION)
         .agg(
             F.expr("max(obs_date) AS last_date"),
-            F.expr("max(obs_date) FILTER (WHERE infections IS DISTINCT FROM before) AS last_change"),
+            F.expr("max(obs_date) FILTER (WHERE moved) AS last_change"),
             F.expr("max_by(infections, obs_date) AS infections"),
         )
     )
@@ -99,8 +100,11 @@ def outdated_coordinates(stored_series: DataFrame, lines: DataFrame) -> DataFram
         .groupBy(*location, F.col("lat").alias("stored_lat"), F.col("lon").alias("stored_lon"))
         .agg(F.count("*").alias("stored_rows"))
     )
-    haversine = """pow(sin(radians(lat - stored_lat) / 2), 2)
-        + cos(radians(lat)) * cos(radians(stored_lat)) * pow(sin(radians(lon - stored_lon) / 2), 2)"""
+    haversine = """
+        pow(sin(radians(lat - stored_lat) / 2), 2)
+        + pow(sin(radians(lon - stored_lon) / 2), 2) * cos(radians(lat)) * cos(radians(stored_lat))
+    """
+    distance = f"2 * {_EARTH_RADIUS_KM} * atan2(sqrt(h), sqrt(abs(1 - h)))"
     return (
         positions.join(published, location)
         .where("NOT (stored_lat <=> lat AND stored_lon <=> lon)")
@@ -113,7 +117,7 @@ def outdated_coordinates(stored_series: DataFrame, lines: DataFrame) -> DataFram
             "stored_rows",
             "lat AS published_lat",
             "lon AS published_lon",
-            f"bigint(rint({2 * _EARTH_RADIUS_KM} * atan2(sqrt(h), sqrt(abs(1 - h))))) AS distance_km",
+            f"bigint(rint({distance})) AS distance_km",
         )
     )
 
@@ -158,7 +162,10 @@ def reconcile_states(states: DataFrame, counties: DataFrame) -> DataFrame:
 
 
 def reconcile_sources(
-    stored_reports: DataFrame, stored_series: DataFrame, totals: DataFrame, rules: Sequence[NameRule]
+    stored_reports: DataFrame,
+    stored_series: DataFrame,
+    totals: DataFrame,
+    rules: Sequence[NameRule],
 ) -> DataFrame:
     """The three worldwide sources' infections per country and day, and how far they differ.
 

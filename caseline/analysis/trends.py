@@ -125,6 +125,7 @@ def weekly_incidence(counties: DataFrame) -> DataFrame:
 def region_totals(counties: DataFrame, region_codes: DataFrame) -> DataFrame:
     """Daily totals per parent region, which is a county's code without its last character."""
     rated = "FILTER (WHERE infections IS NOT NULL AND population > 0)"
+    rate = f"1e5 * sum(infections) {rated} / sum(population) {rated}"
     return (
         with_region_codes(counties, region_codes)
         .groupBy(F.expr("left(nuts3, length(nuts3) - 1) AS parent_region"), "obs_date")
@@ -132,6 +133,6 @@ def region_totals(counties: DataFrame, region_codes: DataFrame) -> DataFrame:
             F.expr("count(*) AS counties"),
             F.expr("sum(infections) AS infections"),
             F.expr("sum(deaths) AS deaths"),
-            F.expr(f"1e5 * sum(infections) {rated} / sum(population) {rated} AS infections_per_100k"),
+            F.expr(f"{rate} AS infections_per_100k"),
         )
     )

@@ -17,6 +17,7 @@ from caseline.functions.names import (
     winning_rule,
 )
 from caseline.model import COUNTS, GEOGRAPHY, LOCATION
+from caseline.operators.columns import compute_once
 
 # Texts that stand where a name should be: "none" in any case, and the pseudo province under
 # which some countries report their recoveries.
@@ -67,8 +68,8 @@ def harmonize_names(rows: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
 
 def respell_workbook_countries(rows: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
     """Spell the workbooks' countries, which have underscores for spaces, as the reports do."""
-    spaced = rows.withColumn("country", F.translate("country", "_", " "))
-    return apply_rules(spaced, rules, COUNTRY_RULES)
+    spaced = rows.withColumn("country", F.expr("replace(country, '_', ' ')"))
+    return compute_once(apply_rules(spaced, rules, COUNTRY_RULES), country="country")
 
 
 def consolidate(rows: DataFrame, key: Sequence[str], count_as: str | None = None) -> DataFrame:

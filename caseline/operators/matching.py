@@ -33,9 +33,7 @@ def closest_within_one_edit(names: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("text", "slot")
         .agg(F.min("name").alias("suggestion"))
     )
-    probes = _variants(names).selectExpr(
-        "*", "explode(array(0, if(gap = 0, -1, gap))) AS slot"
-    )
+    probes = _variants(names).selectExpr("*", "explode(array(0, if(gap = 0, -1, gap))) AS slot")
     best = F.expr("min(struct(if(gap = 0 AND slot = 0, 0, 1) AS distance, suggestion)) AS best")
     matches = probes.join(index, ["text", "slot"]).groupBy("name").agg(best)
     return matches.select("name", "best.suggestion", "best.distance")

@@ -99,7 +99,8 @@ class FoldRule:
         )
         wins = f"{new} < {old}" if self.oldest_wins else f"{new} > {old}"
         tie = self.within_version.get(column, REPLACE).format(**sides)
-        return f"CASE WHEN {wins} THEN new.{column} WHEN {new} = {old} THEN {tie} ELSE old.{column} END"
+        return f"""CASE WHEN {wins} THEN new.{column}
+                        WHEN {new} = {old} THEN {tie} ELSE old.{column} END"""
 
 
 def fold(

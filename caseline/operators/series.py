@@ -78,5 +78,8 @@ def fill_gaps(daily: DataFrame, series: Sequence[str]) -> DataFrame:
     values = [column for column in daily.columns if column not in (*series, "obs_date")]
     until = F.coalesce(F.date_sub(F.lead("obs_date").over(by_day(series)), 1), "obs_date")
     return daily.withColumn("until", until).selectExpr(
-        *series, "explode(sequence(obs_date, until)) AS obs_date", "obs_date AS observed_on", *values
+        *series,
+        "explode(sequence(obs_date, until)) AS obs_date",
+        "obs_date AS observed_on",
+        *values,
     )

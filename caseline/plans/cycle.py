@@ -24,7 +24,6 @@ from caseline.model import (
 from caseline.operators.columns import stack, stack_labelled
 from caseline.plans import extracts, forecasts, loads
 from caseline.session import run_together
-from caseline.sinks.csv_files import read_extract
 from caseline.sinks.warehouse import Warehouse
 from caseline.sources.geojson import COUNTY_FEED, STATE_FEED
 from caseline.sources.landing import Landing
@@ -75,18 +74,19 @@ class Cycle:
 
     def manifest(self, jobs: Iterable[str]) -> DataFrame:
         """Rows, day span and summed infections of each product, taken from the written files."""
-        products = {name: rows for job in jobs for name, rows in self._products(job).items()}
-        contents = stack_labelled(
-            "product",
-            {name: rows.selectExpr("obs_date", "infections", "1 AS n") for name, rows in products.items()},
-        )
-        # One blank row per product keeps the empty ones in the manifest.
-        listed = self.target.spark.range(1).select(F.explode(F.lit(list(products))).alias("product"))
+        products = {
+            name: rows.select("obs_date", "infections")
+            for job in jobs
+            for name, rows in self._products(job).items()
+        }
+        contents = stack_labelled("product", products)
+        # One row without a day per product keeps the empty ones in the manifest.
+        names = F.explode(F.lit(list(products))).alias("product")
         return (
-            stack([contents, listed])
+            stack([contents, self.target.spark.range(1).select(names)])
             .groupBy("product")
             .agg(
-                F.count("n").alias("row_count"),
+                F.count("obs_date").alias("row_count"),
                 F.min("obs_date").alias("first_date"),
                 F.max("obs_date").alias("last_date"),
                 F.sum("infections").alias("infections"),
@@ -138,12 +138,8 @@ class Cycle:
     def _products(self, job: str) -> dict[str, DataFrame]:
         target = self.target
         if job == PUBLISH:
-            return {
-                extract.name: read_extract(
-                    target.spark, target.path("extracts", extract.name), extract.schema
-                )
-                for extract in extracts.EXTRACTS
-            }
+            folder = target.path("extracts")
+            return {each.name: each.read(target.spark, folder) for each in extracts.EXTRACTS}
         if job == FORECAST:
             run = forecasts.run_label(self.run_time)
             written = forecasts.read_histories(target, SERIES_COLUMNS, run)

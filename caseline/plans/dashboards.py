@@ -29,7 +29,7 @@ _WORLDWIDE = {"world": "'World'", "country": "country"}
 LEVELS = {
     STORED_REPORTS: _WORLDWIDE,
     STORED_SERIES: _WORLDWIDE,
-    STORED_TOTALS: _WORLDWIDE | {"country": "translate(country, '_', ' ')"},
+    STORED_TOTALS: _WORLDWIDE | {"country": "replace(country, '_', ' ')"},
     STORED_STATES: {"nation": "'All states'", "state": "federal_state"},
     STORED_COUNTIES: {"county": "concat(county, ' (', federal_state, ')')"},
 }
@@ -53,7 +53,8 @@ def build_dashboards(tables: Mapping[TableSpec, DataFrame], target: Warehouse) -
         lambda: target.rebuild("dashboard_map", map_points(tables[STORED_REPORTS])),
     )
     headline = target.rebuild("dashboard_headline", latest_days(trend, _PLACE, 1).drop("recency"))
-    ranking = Window.partitionBy("source_table", "level").orderBy(F.desc("new_infections_7d"), "place")
+    board = Window.partitionBy("source_table", "level")
+    ranking = board.orderBy(F.desc("new_infections_7d"), "place")
     ranked = headline.withColumn("rank_no", F.row_number().over(ranking))
     leaders = target.rebuild("dashboard_leaders", ranked.where(f"rank_no <= {LEADERS}"))
     datasets = {"trend": trend, "headline": headline, "leaders": leaders, "map": located}

@@ -54,9 +54,13 @@ class Backfill(NamedTuple):
 
 
 def load_batch(
-    target: Warehouse, spec: TableSpec, batch: DataFrame, run: str, set_aside: Mapping[str, DataFrame]
+    target: Warehouse,
+    spec: TableSpec,
+    batch: DataFrame,
+    run: str,
+    set_aside: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """Check, stage and merge a batch. Each ``set_aside`` frame goes to the log ``<table>_<kind>``."""
+    """Check, stage and merge a batch. Rows ``set_aside`` go to the logs ``<table>_<kind>``."""
     table = target.table(spec)
     records = [
         partial(target.log(f"{spec.name}_{kind}").write, run, rows)
@@ -137,7 +141,7 @@ def load_wide_series(source: Landing, target: Warehouse, *, strict: bool = False
 
 
 def load_cumulative_counts(source: Landing, target: Warehouse, run_day: date) -> DataFrame:
-    """Accumulate the daily counts of the workbooks published on the run day, and load the totals."""
+    """Load the running totals of the daily-count workbooks published on the run day."""
     workbooks = source.feed(COUNT_WORKBOOKS).where(F.col("published_on") == run_day)
     with cached(judge_count_workbooks(workbooks)) as judged:
         totals = running_totals(accepted_rows(judged), carry_over_empty=False)

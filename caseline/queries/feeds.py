@@ -101,9 +101,9 @@ REPORT_CALENDAR_SQL = """
 def unpivot_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable wide file as a long row."""
     lines = readable_rows(wide_csv.parse_wide_files(read_feed(spark, data_dir, WIDE_FILES)))
-    return wide_csv.unpivot_days(lines).select(
-        "file_id", "line_no", "obs_date", "measure_name", "country", "province", "lat", "lon", "total"
-    )
+    location = ("country", "province", "lat", "lon")
+    long = wide_csv.unpivot_days(lines)
+    return long.select("file_id", "line_no", "obs_date", "measure_name", *location, "total")
 
 
 def align_wide_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,8 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_count_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily-count workbooks of both header versions as one typed table."""
     parsed = workbooks.parse_count_workbooks(read_feed(spark, data_dir, COUNT_WORKBOOKS))
-    return readable_rows(parsed).select("file_id", "row_no", "published_on", *workbooks.COUNT_COLUMNS)
+    rows = readable_rows(parsed)
+    return rows.select("file_id", "row_no", "published_on", *workbooks.COUNT_COLUMNS)
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from caseline.model import COUNTS, REGION_CODES, STORED_SERIES
 from caseline.plans import dashboards, extracts, republish
 from caseline.queries import common_sql as sql
 from caseline.session import working_folder
-from caseline.sinks.csv_files import number_lines
 from caseline.sinks.warehouse import Warehouse
 from caseline.sources.landing import Landing
 from caseline.sources.tables import read_table, read_tables
@@ -19,9 +18,7 @@ def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = working_folder(spark, "extracts")
     tables = read_tables(spark, data_dir, extracts.EXTRACTED_TABLES)
     extracts.publish_extracts(tables, read_table(spark, data_dir, REGION_CODES), folder)
-    return number_lines(extracts.published_lines(spark, folder), "extract_name").select(
-        "extract_name", "line_no", "obs_date", "place", "infections", "deaths"
-    )
+    return extracts.published_lines(spark, folder)
 
 
 PUBLISHED_LINES_SQL = f"WITH {sql.CODED_COUNTIES}" + " UNION ALL ".join(

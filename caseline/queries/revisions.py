@@ -51,8 +51,9 @@ REPORT_REVISION_HISTORY_SQL = f"""
     WITH {sql.SCREENED_LINES},
     starts AS (
         SELECT * FROM ({sql.editions()})
-        QUALIFY [infections, deaths, recovered] IS DISTINCT FROM lag([infections, deaths, recovered])
-            OVER (PARTITION BY country, province, district, obs_date ORDER BY report_date))
+        QUALIFY lag([infections, deaths, recovered])
+                OVER (PARTITION BY country, province, district, obs_date ORDER BY report_date)
+            IS DISTINCT FROM [infections, deaths, recovered])
     SELECT country, province, district, obs_date,
         CAST(row_number() OVER versions AS INTEGER) AS version_no, report_date AS valid_from,
         lead(report_date) OVER versions AS valid_to, infections, deaths, recovered

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A cycle runs several hundred generated classes; the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which a long list of name rules would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -84,9 +84,8 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._has_table(spec):
             return reader.schema(spec.schema).parquet(table_path(self.folder, spec))
-        downloads = reader.load(
-            self._files(spec), "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=_FILE_PATTERNS[spec]
-        )
+        reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        downloads = reader.load(self._files(spec), pathGlobFilter=_FILE_PATTERNS[spec])
         if spec == DAILY_REPORTS:
             return downloads.selectExpr("_metadata.file_path AS file")
         return _as_landed(downloads, spec)

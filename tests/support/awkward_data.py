@@ -108,14 +108,16 @@ def _wide_files(rng):
         places |= {("", "US"), (LONG + "c", LONG + "a"), (LONG + "d", LONG + "b"), (",", '""')}
         lines = [named + [f"{day.month}/{day.day}/20" for day in days]]
         for place in sorted(places):
-            lines.append([*place, *rng.choices(COORDINATES, k=2), *rng.choices(COUNTS, k=len(days))])
+            degrees = rng.choices(COORDINATES, k=2)
+            lines.append([*place, *degrees, *rng.choices(COUNTS, k=len(days))])
         order = list(range(len(lines[0])))
         if rng.random() < 0.5:
             rng.shuffle(order)
         ending = rng.choice(["\n", "\r\n", "\n\n"])
         quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         text = csv_text([[line[at] for at in order] for line in lines], ending, quoting)
-        return rng.choice(["", BYTE_ORDER_MARK, "\r\n"]) + text.removesuffix(rng.choice(["", ending]))
+        start = rng.choice(["", BYTE_ORDER_MARK, "\r\n"])
+        return start + text.removesuffix(rng.choice(["", ending]))
 
     header = ",".join(named)
     special = [
@@ -150,7 +152,8 @@ def _count_workbooks(rng):
         rows.insert(3, [None, "", None, None, None])
         order = rng.sample(range(5), 5)
         shifted = [[None] * 24 + [row[at] for at in order] for row in [[*header, "Note"], *rows]]
-        return workbook({"Counts": shifted, "About": [[" text "], [], [None, 2.5]]}, rng.random() < 0.5)
+        about = [[" text "], [], [None, 2.5]]
+        return workbook({"Counts": shifted, "About": about}, rng.random() < 0.5)
 
     for day in (date(2020, 3, 26), date(2020, 3, 27), run_day, run_day, date(2020, 5, 1)):
         for header in (old, new, [*old[:3], "deaths"]):
@@ -242,7 +245,7 @@ def _feature_files(rng):
             feature_collection(one, None),
             feature_collection(one, make(None)),
             feature_collection(one, {k: "Bavaria" if v == "Bayern" else v for k, v in one.items()}),
-            *(feature_collection(one | {count: value}) for value in ("3", 3.0, True, [3], {"n": 3})),
+            *(feature_collection(one | {count: bad}) for bad in ("3", 3.0, True, [3], {"n": 3})),
         ]
         yield from ((feed, None, body) for body in special)
         yield from ((feed, "gzip", body) for body in (None, whole, gzip.compress(whole)[:-4]))
@@ -270,7 +273,7 @@ def _stored_tables(rng):
     def sometimes(value):
         return None if rng.random() < 0.05 else value
 
-    places = [("United States", None, None), ("United States", "", ""), ("United States", "North", "")]
+    places = [("United States", *below) for below in ((None, None), ("", ""), ("North", ""))]
     places += [(name, rng.choice(PROVINCES), rng.choice(DISTRICTS)) for name in [*COUNTRIES, None]]
     places += [("Vietnam", None, None), ("Itály", None, None), ("Itala", None, None)]
     reports = [
@@ -280,7 +283,8 @@ def _stored_tables(rng):
     ]
     reports += rng.sample(reports, 30)
     series = [(*row[:2], row[3], *row[5:]) for row in reports if rng.random() < 0.8]
-    workbook_names = ["Viet_Nam", "Vietnam", "Italy", "ukraine", "Ukrain", "Ukraaine", "Ukriane", "u"]
+    workbook_names = ["Viet_Nam", "Vietnam", "Italy"]
+    workbook_names += ["ukraine", "Ukrain", "Ukraaine", "Ukriane", "u"]
     counties = [(state, county) for state in STATES[1:] + ["Hesse"] for county in ("LK A", "LK B")]
     return {
         model.STORED_REPORTS: reports,
@@ -291,7 +295,9 @@ def _stored_tables(rng):
             for day, value in next(curves)
         ],
         model.STORED_STATES: [
-            (name, day, sometimes(value), sometimes(2)) for name in STATES for day, value in next(curves)
+            (name, day, sometimes(value), sometimes(2))
+            for name in STATES
+            for day, value in next(curves)
         ],
         model.STORED_COUNTIES: [
             (*county, day, 'Say "A", ß', "", rng.choice([None, 0, 1000, 3000]))

@@ -95,8 +95,9 @@ def workbook(sheets: dict[str, list], shared: bool = True) -> bytes:
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     def row(values, number: int) -> str:
-        filled = (cell(v, f"{_letters(at)}{number}") for at, v in enumerate(values) if v is not None)
-        return f'<row r="{number}">{"".join(filled)}</row>'
+        filled = ((at, value) for at, value in enumerate(values) if value is not None)
+        cells = "".join(cell(value, f"{_letters(at)}{number}") for at, value in filled)
+        return f'<row r="{number}">{cells}</row>'
 
     bodies = {
         name: "".join(row(values, number) for number, values in enumerate(rows, start=1))
@@ -120,7 +121,9 @@ def workbook_from_xml(sheets: dict[str, str], shared_strings: str = "") -> bytes
     members["workbook.xml"] = (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{listed}</sheets></workbook>'
     )
-    members["_rels/workbook.xml.rels"] = f'<Relationships xmlns="{_PACKAGE}">{links}</Relationships>'
+    members["_rels/workbook.xml.rels"] = (
+        f'<Relationships xmlns="{_PACKAGE}">{links}</Relationships>'
+    )
     body = io.BytesIO()
     with zipfile.ZipFile(body, "w", zipfile.ZIP_DEFLATED) as archive:
         for member, xml in sorted(members.items()):

@@ -33,8 +33,9 @@ def assert_same_rows(actual, expected, tolerance: float = 0.0) -> None:
         )
         return
     assert_same_rows(map(_without_floats, actual), map(_without_floats, expected))
-    in_order = (sorted(rows, key=lambda row: repr(_without_floats(row))) for rows in (actual, expected))
-    for left, right in zip(*in_order):
+    for rows in (actual, expected):
+        rows.sort(key=lambda row: repr(_without_floats(row)))
+    for left, right in zip(actual, expected):
         for one, other in zip(left, right):
             if isinstance(one, float):
                 assert math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance), (left, right)

@@ -38,7 +38,8 @@ def require(condition) -> None:
 
 @cache
 def table(data_dir: str, name: str) -> list[SimpleNamespace]:
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return [SimpleNamespace(**row) for row in rows]
 
 
 def rewritten(data_dir: str, rule_set: str, name: str | None) -> str | None:
@@ -130,7 +131,10 @@ def sheets(body: bytes | None) -> dict[str, dict[tuple[int, int], str | float]]
             letters, row = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
             column = sum((int(c, 36) - 9) * 26**at for at, c in enumerate(reversed(letters)))
             kind, stored = cell.getAttribute("t"), text(cell, "v")
-            value = strings[int(stored)] if kind == "s" else text(cell, "t") if kind else float(stored)
+            if kind == "s":
+                value = strings[int(stored)]
+            else:
+                value = text(cell, "t") if kind else float(stored)
             if value != "":
                 cells[int(row), column] = value
     return result
@@ -178,7 +182,8 @@ def _nowcast_rows(_, file):
     """Rows as (day, twelve values)."""
     cells = (sheets(file.body) or {}).get("Nowcast_R")
     require(cells and max(column for _, column in cells) == 13)
-    rows = [row[1:] for row in _data_rows(cells, dict(enumerate([date] + [int] * 6 + [float] * 6, 1)))]
+    kinds = dict(enumerate([date] + [int] * 6 + [float] * 6, start=1))
+    rows = [row[1:] for row in _data_rows(cells, kinds)]
     return rows, [row[:1] for row in rows]
 
 

@@ -66,12 +66,14 @@ def squared_error(values, level, rate):
 
 
 def assert_global_minima(spark, windows):
-    rows = spark.createDataFrame([(n, [*map(float, y)]) for n, y in enumerate(windows)], "n int, y array<double>")
+    numbered = [(n, [*map(float, y)]) for n, y in enumerate(windows)]
+    rows = spark.createDataFrame(numbered, "n int, y array<double>")
     for n, level, rate in fit_exponentials(rows, 21).collect():
         y, expected = windows[n], best_curve(windows[n])
         assert (rate is None) == (expected == FAILED), y
         if rate is not None:
-            assert squared_error(y, level, rate) <= squared_error(y, *expected) * (1 + 1e-9) + 1e-9, y
+            least = squared_error(y, *expected)
+            assert squared_error(y, level, rate) <= least * (1 + 1e-9) + 1e-9, y
 
 
 def test_the_global_minimum_is_found_among_several_local_ones(spark):

@@ -96,7 +96,7 @@ def test_the_monitor_counts_late_lines_once_even_in_a_skipped_clock_hour(deliver
     job, hour = reports.ArrivalMonitor(warehouse), datetime(2020, 3, 8, 2)
     deliver(job, [line(D9, D9, 1, arrived=hour), line(D9, D9, 1, arrived=datetime(2021, 1, 1))])
     late = hour + timedelta(minutes=59)
-    hours = deliver(job, [line(D2, D1, 1, arrived=late), line(D2, "x", 1, arrived=late)], crash=True)
+    hours = deliver(job, [line(D2, day, 1, arrived=late) for day in (D1, "never")], crash=True)
     assert min(hours) == (hour, 3, 2, 1, 1, D1, D9)
 
 
@@ -118,9 +118,10 @@ def test_a_wide_set_waits_for_its_last_file_across_restarts(deliver, warehouse):
 
 def test_area_tables_recover_from_a_stop_between_their_two_writes(deliver, warehouse, monkeypatch):
     def polls(first_id, fetched_at, cases):
+        features = {"state": state_feature("Hessen", cases), "county": county_feature("A", cases)}
         return [
-            (first_id, fetched_at, "state", None, feature_collection(state_feature("Hessen", cases))),
-            (first_id + 1, fetched_at, "county", None, feature_collection(county_feature("A", cases))),
+            (file_id, fetched_at, feed, None, feature_collection(feature))
+            for file_id, (feed, feature) in enumerate(features.items(), start=first_id)
         ]
 
     job, fold_into = downloads.AreaSnapshotStream(warehouse), downloads.fold_into
@@ -135,7 +136,10 @@ def test_area_tables_recover_from_a_stop_between_their_two_writes(deliver, wareh
         deliver(job, polls(1, EVENING, None))
     assert_same_rows(
         deliver(job, polls(3, NOON, 9)),
-        [("state", "Hesse", None, NOON.date(), None, 0, 1), ("county", "Hesse", "A", NOON.date(), None, 0, 2)],
+        [
+            ("state", "Hesse", None, NOON.date(), None, 0, 1),
+            ("county", "Hesse", "A", NOON.date(), None, 0, 2),
+        ],
     )
     assert job.table(COUNTY_FEED).read().first().population == 1000
 
