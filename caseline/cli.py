@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -83,8 +84,10 @@ def _places(spark: SparkSession, options: argparse.Namespace) -> tuple[Landing,
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run all loads, the forecast and the extracts, or one of these jobs."""
+    source, target = _places(spark, options)
     cycle = Cycle(
-        *_places(spark, options),
+        replace(source, fetched_since=options.fetched_since),
+        target,
         run_time=options.run_time or datetime.now().replace(microsecond=0),
         report_day=options.report_day,
         counts_day=options.counts_day,
@@ -104,7 +107,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Follow a feed with a streaming job."""
     source, target = _places(spark, options)
     job = STREAMS[options.job](target, source.rules)
-    job.start(source.stream(job.feed, options.files_per_batch), options.interval).awaitTermination()
+    job.start(source, options.interval, options.files_per_batch).awaitTermination()
     return job.result()
 
 
@@ -158,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--run-time", type=datetime.fromisoformat, help="repeat it to resume a run")
     sync.add_argument("--report-day", type=date.fromisoformat)
     sync.add_argument("--counts-day", type=date.fromisoformat)
+    sync.add_argument("--fetched-since", type=datetime.fromisoformat, help="skip older downloads")
     sync.add_argument("--strict", action="store_true", help="stop on repeated lines or stored keys")
 
     backfill = command("backfill", _backfill)

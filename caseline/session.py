@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A cycle runs several hundred generated classes; the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise a small cached batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM only interprets longer methods, which a long list of name rules would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -14,7 +14,7 @@ A file counts as fetched when it was last modified.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,19 +51,26 @@ _STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder, with the lookups that lie in it."""
+    """A landing folder, with the lookups that lie in it.
+
+    With ``fetched_since``, batch jobs skip the downloads before that time. Setting it to the start
+    of the last finished run gives the same tables as reading the whole archive again.
+    """
 
     spark: SparkSession
     folder: str
+    fetched_since: datetime | None = None
 
     def feed(self, spec: TableSpec) -> DataFrame:
-        """Everything that has landed for a feed."""
-        if self._has_table(spec):
-            return read_feed(self.spark, self.folder, spec)
-        if spec == DAILY_REPORTS:
-            return self.report_lines()
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return _as_landed(reader.load(self._files(spec), pathGlobFilter=_FILE_PATTERNS[spec]), spec)
+        """What has landed for a feed."""
+        landed = self._everything(spec)
+        if self.fetched_since is None or "fetched_at" not in spec.columns:
+            return landed
+        recent = landed.where(f"fetched_at >= {literal(self.fetched_since)}")
+        if spec == WIDE_FILES:
+            # A new file may complete a set whose other files are older.
+            return landed.join(recent, "set_id", "left_semi").select(*spec.columns)
+        return recent
 
     def report_lines(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The lines of the daily reports dated within the given days."""
@@ -82,7 +89,7 @@ class Landing:
         reader = self.spark.readStream.options(**_STREAM_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._has_table(spec):
+        if self._has_table(spec) or spec not in _FILE_PATTERNS:
             return reader.schema(spec.schema).parquet(table_path(self.folder, spec))
         reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         downloads = reader.load(self._files(spec), pathGlobFilter=_FILE_PATTERNS[spec])
@@ -101,6 +108,14 @@ class Landing:
             return read_table(self.spark, self.folder, REGION_CODES)
         return no_rows(self.spark, REGION_CODES.schema)
 
+    def _everything(self, spec: TableSpec) -> DataFrame:
+        if self._has_table(spec) or spec not in _FILE_PATTERNS:
+            return read_feed(self.spark, self.folder, spec)
+        if spec == DAILY_REPORTS:
+            return self.report_lines()
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return _as_landed(reader.load(self._files(spec), pathGlobFilter=_FILE_PATTERNS[spec]), spec)
+
     def _has_table(self, spec: TableSpec) -> bool:
         return has_table(self.spark, self.folder, spec)
 

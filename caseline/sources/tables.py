@@ -13,6 +13,11 @@ from caseline.model import NAME_RULES, TableSpec
 # The rules become one CASE expression per set, so there can only be a modest number of them.
 MAX_NAME_RULES = 1000
 
+# Scans with at most this many splits per core are spread before parsing. The limit is higher for
+# tables of whole files: their row groups are so large that most of their splits may be empty.
+_FEW_SPLITS_PER_CORE = 0.5
+_FEW_BODY_SPLITS_PER_CORE = 4
+
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
     """Where a table lies in a data folder: one Parquet file, or a folder of them."""
@@ -42,13 +47,18 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A scan that would leave most cores idle is spread over all of them. A large one is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return _spread(scan, _FEW_SPLITS_PER_CORE)
 
 
 def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Scan a landed feed that is about to be parsed."""
-    return spread(read_table(spark, data_dir, spec))
+    limit = _FEW_BODY_SPLITS_PER_CORE if "body" in spec.columns else _FEW_SPLITS_PER_CORE
+    return _spread(read_table(spark, data_dir, spec), limit)
+
+
+def _spread(scan: DataFrame, splits_per_core: float) -> DataFrame:
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(max(cores, splits)) if splits <= splits_per_core * cores else scan
 
 
 def read_name_rules(spark: SparkSession, data_dir: str) -> list[NameRule]:

@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from caseline.model import DAILY_REPORTS
 from caseline.sources.geojson import COUNTY_FEED
 from caseline.sources.landing import Landing
 from caseline.streaming import downloads, reports
@@ -34,7 +33,7 @@ def deliver(spark, tmp_path):
 
     def run(job, rows, crash=False):
         write_table(tmp_path / "inbox", job.feed, rows, part=f"{next(numbers)}")
-        stream = Landing(spark, str(tmp_path / "inbox")).stream(job.feed)
+        inbox = Landing(spark, str(tmp_path / "inbox"))
         if crash:
 
             class Crashing(type(job)):
@@ -43,8 +42,8 @@ def deliver(spark, tmp_path):
                     raise InterruptedError("stopped by the test")
 
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                Crashing(job.target).start(stream).awaitTermination()
-        job.start(stream).awaitTermination()
+                Crashing(job.target).start(inbox).awaitTermination()
+        job.start(inbox).awaitTermination()
         return rows_of(job.result())
 
     return run
@@ -82,10 +81,10 @@ def test_report_files_are_followed_and_stale_lines_leave_the_status(spark, wareh
     header = "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n"
     job, source = reports.LatestStatusStream(warehouse), Landing(spark, str(tmp_path))
     land(tmp_path / "daily_reports/03-02-2020.csv", header + ",Italy,3/2/20 1:00,5,0,0")
-    job.start(source.stream(DAILY_REPORTS)).awaitTermination()
+    job.start(source).awaitTermination()
     late = header + ",Italy,3/1/20 1:00,9,0,0\n,UK,3/1/20 1:00,1,0,0"
     land(tmp_path / "daily_reports/copied late/03-09-2020.csv", late, at=NOON)
-    job.start(source.stream(DAILY_REPORTS)).awaitTermination()
+    job.start(source).awaitTermination()
     assert_same_rows(
         rows_of(job.result()),
         [("Italy", None, None, D2, D2, 5, 0, 0), ("United Kingdom", None, None, D1, D9, 1, 0, 0)],
