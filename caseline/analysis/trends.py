@@ -48,19 +48,14 @@ def province_shares(stored_reports: DataFrame, country: str) -> DataFrame:
 
 
 def hierarchy_totals(stored_reports: DataFrame) -> DataFrame:
-    """Daily totals of the world, of each country and of each province, told apart by ``grain``.
-
-    Grouping sets triple their input, so they run on province totals rather than on the table.
-    """
-    provinces = stored_reports.groupBy(
-        "obs_date", "country", blank_as_null("province").alias("province")
-    ).agg(*_summed_counts(), F.count("*").alias("row_count"))
+    """Daily totals of the world, of each country and of each province, told apart by ``grain``."""
+    rows = stored_reports.withColumn("province", blank_as_null("province"))
     levels = ["obs_date", "country", "province"]
-    totals = provinces.groupingSets([levels[:1], levels[:2], levels], *levels).agg(
+    totals = rows.groupingSets([levels[:1], levels[:2], levels], *levels).agg(
         F.expr("""CASE WHEN grouping(country) = 1 THEN 'world'
                        WHEN grouping(province) = 1 THEN 'country' ELSE 'province' END AS grain"""),
         *_summed_counts(),
-        F.sum("row_count").alias("row_count"),
+        F.count("*").alias("row_count"),
     )
     return totals.select("grain", "country", "province", "obs_date", *COUNTS, "row_count")
 

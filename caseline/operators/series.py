@@ -69,8 +69,12 @@ def with_recency(daily: DataFrame, series: Sequence[str]) -> DataFrame:
 
 
 def latest_days(daily: DataFrame, series: Sequence[str], count: int) -> DataFrame:
-    """Each series' latest ``count`` rows. Spark trims every input partition before the shuffle."""
-    return with_recency(daily, series).where(f"recency <= {count}")
+    """Each series' latest ``count`` rows.
+
+    The shuffle is asked for up front. Spark would otherwise sort every input partition to trim it
+    first, in vain, since one partition holds only a few of a series' days.
+    """
+    return with_recency(daily.repartition(*series), series).where(f"recency <= {count}")
 
 
 def fill_gaps(daily: DataFrame, series: Sequence[str]) -> DataFrame:

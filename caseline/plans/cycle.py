@@ -68,6 +68,7 @@ class Cycle:
         if job is not None:
             self._job(job)()
             return self.manifest([job])
+        logger.info("Running the cycle for %s.", self.run_time.isoformat())
         for phase in (LOADS, (FORECAST, PUBLISH)):
             run_together(self.target.spark, *(partial(self._run_once, name) for name in phase))
         return self.manifest(JOBS)

@@ -16,6 +16,7 @@ from caseline import model
 from caseline.functions.names import STANDARD_RULES
 from tests.support.builders import csv_text, feature_collection, workbook, write_table
 
+PARTS = 3
 LONG = "Ä😀" * 49 + "x"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ERROR_PAGE = "<html><body>Try again later</body></html>"
@@ -47,9 +48,10 @@ STATES = ["Bavaria", "BAYERN", "Thuringia", "Bremen", "Bremen ", "Baden-Württem
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
+    """Write each table shuffled over several files, so that streams get it in no useful order."""
     rng = random.Random(seed)
     tables = {
-        model.NAME_RULES: rng.sample([*STANDARD_RULES, *EXTRA_RULES], len(STANDARD_RULES) + 2),
+        model.NAME_RULES: [*STANDARD_RULES, *EXTRA_RULES],
         model.DAILY_REPORTS: _report_lines(rng),
         model.WIDE_FILES: _with_ids(rng, _wide_files(rng)),
         model.COUNT_WORKBOOKS: _with_ids(rng, _count_workbooks(rng)),
@@ -58,7 +60,10 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         **_stored_tables(rng),
     }
     for spec, rows in tables.items():
-        write_table(folder, spec, rows)
+        shuffled = list(rows)
+        rng.shuffle(shuffled)
+        for part in range(PARTS):
+            write_table(folder, spec, shuffled[part::PARTS], f"{part}")
 
 
 def _days(first: date, count: int) -> list[date]:

@@ -17,7 +17,8 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for a statement on a folder's tables."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         relation = connection.sql(statement)
         return list(relation.columns), relation.fetchall()
 
