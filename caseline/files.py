@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -65,3 +71,9 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"Cannot move {source} to {destination}.")
+
+
+def move_all(spark: SparkSession, destinations: Mapping[str, str]) -> None:
+    """Rename many files, several at a time."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(partial(move, spark), destinations, destinations.values()))

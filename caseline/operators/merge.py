@@ -109,7 +109,8 @@ def fold(
     """The stored rows after folding in a micro-batch. Keys are unique on both sides, nulls equal.
 
     Each row remembers in ``batch_id`` the last micro-batch that reached it, and ignores that
-    batch when it is replayed. This keeps sums exact across restarts.
+    batch when it is replayed. This keeps sums exact across restarts. An even older batch means
+    that the stream has lost its progress, and fails the fold.
     """
     new = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).alias("new")
     old_key, new_key = ([f"{side}.{column}" for column in spec.key] for side in ("old", "new"))
@@ -118,7 +119,10 @@ def fold(
         if column in spec.key:
             return f"coalesce(old.{column}, new.{column})"
         if column == "batch_id":
-            return "greatest(old.batch_id, new.batch_id)"
+            return f"""
+                if(old.batch_id > new.batch_id,
+                   raise_error('{spec.name} is ahead of the progress that its stream recorded.'),
+                   greatest(old.batch_id, new.batch_id))"""
         return f"""
             CASE WHEN old.batch_id IS NULL THEN new.{column}
                  WHEN new.batch_id > old.batch_id THEN {rule.combined(column)}

@@ -99,12 +99,9 @@ def _reweighted_solution(examples: DataFrame, weights: np.ndarray) -> np.ndarray
     leverage = " + ".join(f"{name} * {name}" for name in names)
     weight = f"1 / greatest(abs(y - ({fitted})), {_SMALLEST_RESIDUAL}) / greatest({leverage}, 1)"
     rows, columns = np.triu_indices(size, m=size + 1)
-    # Whole numbers add up exactly, so the sums do not depend on the order of the rows.
-    sums = (
-        f"sum(decimal(bigint(rint(1e6 * weight * {names[i]} * {names[j]}))))"
-        for i, j in zip(rows, columns)
-    )
+    # Whole numbers add up exactly (below 2^53), so the order of the rows does not matter.
+    sums = (f"sum(rint(1e6 * weight * {names[i]} * {names[j]}))" for i, j in zip(rows, columns))
     totals = examples.selectExpr("*", f"{weight} AS weight").selectExpr(*sums).first()
     equations = np.zeros((size + 1, size + 1))
-    equations[rows, columns] = equations[columns, rows] = [float(s or 0) / 1e6 for s in totals]
+    equations[rows, columns] = equations[columns, rows] = [(s or 0) / 1e6 for s in totals]
     return np.linalg.solve(equations[:size, :size] + _RIDGE * np.eye(size), equations[:size, size])

@@ -56,7 +56,8 @@ def working_folder(spark: SparkSession, label: str) -> str:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(1).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").where("false")
+    columns = f"inline(CAST(NULL AS array<struct<{schema}>>))"
+    return spark.range(1).selectExpr(columns).where("false")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

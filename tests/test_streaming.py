@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from caseline.sources.geojson import COUNTY_FEED
 from caseline.sources.landing import Landing
@@ -15,6 +15,7 @@ from caseline.streaming.replay import replay
 from tests.support.builders import (
     county_feature,
     feature_collection,
+    frame,
     land,
     state_feature,
     workbook,
@@ -70,6 +71,15 @@ def test_parts_of_a_report_add_up_once_and_older_reports_never_win(deliver, ware
     assert warehouse.log(f"{job.name}_quarantine").read().count() == 1
 
 
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_input(spark, warehouse):
+    job = reports.ReportStream(warehouse)
+    batch = frame(spark, job.feed.schema, [line(D1, D1, 5)])
+    job.process(batch, 7)
+    with pytest.raises(SparkRuntimeException, match="live_reports is ahead"):
+        job.process(batch, 0)
+    assert job.result().first().infections == 5
+
+
 def test_a_revision_lowers_the_country_total(deliver, warehouse):
     job = reports.CountryTotalStream(warehouse)
     deliver(job, [line(D1, D1, 50, "North"), line(D1, D1, 7, "South"), line(D2, D2, 60, "North")])
