@@ -33,6 +33,11 @@ def _merge_key(spec: TableSpec, side: str) -> list[str]:
     ]
 
 
+def _structs(columns: Sequence[str]) -> list[str]:
+    """SQL for the columns as one comparable value, on the old and on the new side."""
+    return [f"struct({', '.join(f'{side}.{name}' for name in columns)})" for side in ("old", "new")]
+
+
 def _equal(left: Sequence[str], right: Sequence[str], operator: str = "=") -> Column:
     """A join condition on two lists of key parts.
 
@@ -70,11 +75,29 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     return updated.union(inserted.selectExpr(*spec.columns))
 
 
+def changed_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The batch rows that an upsert would insert, or that differ from a row they match."""
+    updatable = [column for column in spec.values if column not in spec.insert_only]
+    old_values, new_values = _structs(updatable)
+    old_key, new_key = _merge_key(spec, "old"), _merge_key(spec, "new")
+    taken_key = [f"taken_{column}" for column in spec.key]
+    new = batch.alias("new")
+    extremes = (
+        stored.alias("old")
+        .join(new, _equal(old_key, new_key), "left_semi")
+        .selectExpr(*old_key, old_values)
+        .toDF(*taken_key, "figures")
+        .groupBy(*taken_key)
+        .agg(F.min("figures").alias("lowest"), F.max("figures").alias("highest"))
+    )
+    all_agree = F.expr(f"lowest = {new_values} AND highest = {new_values}")
+    return new.join(extremes, _equal(new_key, taken_key) & all_agree, "left_anti")
+
+
 # Ways to combine a stored value with an incoming one, as SQL templates.
 ADD = "{old} + {new}"
 GREATEST = "greatest({old}, {new})"
 KEEP = "{old}"
-REPLACE = "{new}"
 
 
 @dataclass(frozen=True)
@@ -89,19 +112,6 @@ class FoldRule:
     # Columns that combine the same way whichever row wins.
     across_versions: Mapping[str, str] = field(default_factory=dict)
 
-    def combined(self, column: str) -> str:
-        """SQL for a column's value when a key is both stored and in the batch."""
-        sides = {"old": f"old.{column}", "new": f"new.{column}"}
-        if column in self.across_versions:
-            return self.across_versions[column].format(**sides)
-        old, new = (
-            f"struct({', '.join(f'{side}.{part}' for part in self.version)})" for side in sides
-        )
-        wins = f"{new} < {old}" if self.oldest_wins else f"{new} > {old}"
-        tie = self.within_version.get(column, REPLACE).format(**sides)
-        return f"""CASE WHEN {wins} THEN new.{column}
-                        WHEN {new} = {old} THEN {tie} ELSE old.{column} END"""
-
 
 def fold(
     stored: DataFrame, batch: DataFrame, batch_id: int, spec: TableSpec, rule: FoldRule
@@ -114,19 +124,29 @@ def fold(
     """
     new = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).alias("new")
     old_key, new_key = ([f"{side}.{column}" for column in spec.key] for side in ("old", "new"))
+    old_version, new_version = _structs(rule.version)
+    wins = f"{new_version} {'<' if rule.oldest_wins else '>'} {old_version}"
+    meets = "new.batch_id > old.batch_id"
+    outcomes = {
+        "replaces": F.expr(f"old.batch_id IS NULL OR ({meets} AND {wins})"),
+        "ties": F.expr(f"{meets} AND {new_version} = {old_version}"),
+    }
 
     def value(column: str) -> str:
-        if column in spec.key:
-            return f"coalesce(old.{column}, new.{column})"
+        sides = {"old": f"old.{column}", "new": f"new.{column}"}
+        winner = f"if(replaces, new.{column}, old.{column})"
+        if column in rule.across_versions:
+            return f"if({meets}, {rule.across_versions[column].format(**sides)}, {winner})"
+        if column in rule.within_version:
+            return f"if(ties, {rule.within_version[column].format(**sides)}, {winner})"
         if column == "batch_id":
             return f"""
                 if(old.batch_id > new.batch_id,
                    raise_error('{spec.name} is ahead of the progress that its stream recorded.'),
                    greatest(old.batch_id, new.batch_id))"""
-        return f"""
-            CASE WHEN old.batch_id IS NULL THEN new.{column}
-                 WHEN new.batch_id > old.batch_id THEN {rule.combined(column)}
-                 ELSE old.{column} END"""
+        return winner
 
     joined = stored.alias("old").join(new, _equal(old_key, new_key, "<=>"), "full")
-    return joined.selectExpr(*(f"{value(column)} AS {column}" for column in spec.columns))
+    return joined.withColumns(outcomes).selectExpr(
+        *(f"{value(column)} AS {column}" for column in spec.columns)
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -68,7 +68,7 @@ def load_batch(
     ]
     with cached(batch.select(*spec.columns)) as rows:
         require_sound_keys(rows, spec)
-        run_together(target.spark, lambda: table.upsert(table.stage(rows)), *records)
+        run_together(target.spark, lambda: table.upsert_changes(table.stage(rows)), *records)
     return table.read()
 
 
@@ -80,15 +80,16 @@ def load_daily_report(
     A line is dated by its own update time, so a stale line revises an earlier day. With
     ``strict``, repeated lines or repeated stored keys stop the load.
     """
-    recent = source.report_lines(snapshots.oldest_acceptable(run_day), run_day)
+    recent = source.report_days(snapshots.oldest_acceptable(run_day), run_day)
     day = snapshots.newest_report_day(recent)
     if day is None:
         logger.warning("There is no daily report recent enough for %s.", run_day)
-    lines = recent.where(F.col("report_date") == day)
+        day = run_day
+    lines = source.report_lines(day, day)
     screened = _screen(lines, source, target, strict)
     quarantine = {"quarantine": reports.quarantined_lines(screened)}
     batch = reports.report_editions(screened)
-    return load_batch(target, STORED_REPORTS, batch, f"{day or run_day}", quarantine)
+    return load_batch(target, STORED_REPORTS, batch, f"{day}", quarantine)
 
 
 def backfill_daily_reports(
@@ -99,10 +100,9 @@ def backfill_daily_reports(
     strict: bool = False,
 ) -> Backfill:
     """Load every report from ``start_day`` until the first day without one, in a single merge."""
-    history = source.report_lines(start_day)
-    missing = snapshots.first_missing_day(history, start_day)
+    missing = snapshots.first_missing_day(source.report_days(start_day), start_day)
     logger.info("The backfill from %s stops at %s, which has no report.", start_day, missing)
-    lines = spread(history.where(F.col("report_date") < missing))
+    lines = spread(source.report_lines(start_day, missing - timedelta(days=1)))
     screened = _screen(lines, source, target, strict)
     quarantine = {"quarantine": reports.quarantined_lines(screened)}
     batch = reports.current_figures(reports.report_editions(screened))

@@ -17,12 +17,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseline import files
 from caseline.model import TableSpec
-from caseline.operators.merge import upsert
-from caseline.session import no_rows
+from caseline.operators.merge import changed_rows, upsert
+from caseline.session import cached, no_rows
 
 _COPYING = "copying"
 _SETTLED = "settled"
@@ -59,11 +58,13 @@ class StoredTable:
             raise UnfinishedWrite(f"A write to {self.folder} is unfinished; run its job again.")
         if state is None:
             return no_rows(self.spark, self.spec.schema) if self.initial is None else self.initial
-        column = self.spec.partitioning.column
-        rows = self.spark.read.schema(f"{self.spec.schema}, {column} string").parquet(self.folder)
-        if partitions is not None:
-            rows = rows.where(F.col(column).isin(*partitions))
-        return rows.drop(column)
+        column, reader = self.spec.partitioning.column, self.spark.read.schema(self.spec.schema)
+        if partitions is None:
+            return reader.parquet(self.folder).drop(column)
+        # Naming the folders spares Spark from listing the files of all other partitions.
+        folders = (f"{self.folder}/{column}={name}" for name in partitions)
+        found = [folder for folder in folders if files.exists(self.spark, folder)]
+        return reader.parquet(*found) if found else no_rows(self.spark, self.spec.schema)
 
     def stage(self, batch: DataFrame) -> DataFrame:
         """Empty the staging table, refill it with a batch and return it as read back.
@@ -77,6 +78,18 @@ class StoredTable:
         """Merge a staged or cached batch with unique keys into the table."""
         self.rewrite(batch, lambda stored: upsert(stored, batch, self.spec))
 
+    def upsert_changes(self, batch: DataFrame) -> None:
+        """Like ``upsert``, but rewrite only the partitions in which the batch changes something.
+
+        Feeds restate their history with every publication, and most polls bring nothing new.
+        """
+        if self._state() is None:
+            self.upsert(batch)
+            return
+        self.recover()
+        with cached(changed_rows(self.read(self._partitions_of(batch)), batch, self.spec)) as news:
+            self.upsert(news)
+
     def rewrite(
         self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> list[str] | None:
@@ -89,8 +102,7 @@ class StoredTable:
             self.replace_partitions(change(self.read()))
             return None
         self.recover()
-        names = touched.selectExpr(f"collect_set(string({self.spec.partitioning.expression}))")
-        partitions = names.first()[0]
+        partitions = self._partitions_of(touched)
         if partitions:
             self._write_part("pending", change(self.read(partitions)))
             self._set_state(_COPYING)
@@ -109,6 +121,10 @@ class StoredTable:
         overwrite_partitions(placed, self.folder, column)
         self._set_state(_SETTLED)
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        expression = self.spec.partitioning.expression
+        return rows.selectExpr(f"collect_set(string({expression}))").first()[0]
+
     def _read_part(self, part: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(f"{self.work_folder}/{part}")
 

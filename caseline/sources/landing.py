@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseline.functions.dates import iso_day_in
+from caseline.functions.dates import iso_day_in, report_file_day
 from caseline.functions.literals import literal
 from caseline.functions.names import NameRule
 from caseline.model import (
@@ -72,13 +72,22 @@ class Landing:
             return landed.join(recent, "set_id", "left_semi").select(*spec.columns)
         return recent
 
+    def report_days(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """The ``report_date`` of each report within the given days, maybe many times over.
+
+        Report files are only listed, not opened.
+        """
+        if self._has_table(DAILY_REPORTS):
+            return self.report_lines(first_day, last_day).select("report_date")
+        day = report_file_day("_metadata.file_name").alias("report_date")
+        return self._downloads(DAILY_REPORTS).select(day).where(_dated(first_day, last_day))
+
     def report_lines(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The lines of the daily reports dated within the given days."""
         if not self._has_table(DAILY_REPORTS):
             folder = self._files(DAILY_REPORTS)
             return dated_csv.read_report_files(self.spark, folder, first_day, last_day)
-        lines = read_table(self.spark, self.folder, DAILY_REPORTS)
-        return lines.where(f"report_date BETWEEN {literal(first_day)} AND {literal(last_day)}")
+        return read_table(self.spark, self.folder, DAILY_REPORTS).where(_dated(first_day, last_day))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of whatever lands.
@@ -113,8 +122,11 @@ class Landing:
             return read_feed(self.spark, self.folder, spec)
         if spec == DAILY_REPORTS:
             return self.report_lines()
+        return _as_landed(self._downloads(spec), spec)
+
+    def _downloads(self, spec: TableSpec) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return _as_landed(reader.load(self._files(spec), pathGlobFilter=_FILE_PATTERNS[spec]), spec)
+        return reader.load(self._files(spec), pathGlobFilter=_FILE_PATTERNS[spec])
 
     def _has_table(self, spec: TableSpec) -> bool:
         return has_table(self.spark, self.folder, spec)
@@ -123,6 +135,10 @@ class Landing:
         return f"{self.folder}/{spec.name}"
 
 
+def _dated(first_day: date, last_day: date) -> str:
+    return f"report_date BETWEEN {literal(first_day)} AND {literal(last_day)}"
+
+
 def _as_landed(downloads: DataFrame, spec: TableSpec) -> DataFrame:
     """Give binary files the columns of a landed table, taking the attributes from their paths."""
     name = F.substring_index("path", "/", -1)

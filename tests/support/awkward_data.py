@@ -131,6 +131,7 @@ def _wide_files(rng):
         *(f"{header},1/22/20\n,US,1,2,{cell}\n" for cell in ("many", "3.5", '"1,2"', " 3", '"3"x')),
         *(f"{header},{days}\n,US,1,2,3,4\n" for days in ("1/2/20,01/02/20", "1/2/20,2/30/20")),
         f"{header},1/22/2020\n,US,1,2,3\n",
+        f"{header},1/22/20\r\n,US,1,2,3\r",
         f"{header},Lat\n,US,1,2,3\n",
         f"{header},1/22/20\n,US,north,2,3\n",
         f"{header},1/22/20\n,US,1,2,3\nNA,US,1,2,4\n",

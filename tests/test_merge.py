@@ -82,6 +82,22 @@ def test_a_load_rewrites_only_the_weeks_it_touches_and_refills_staging(spark, wa
     assert_same_rows(rows_of(spark.read.parquet(f"{table.work_folder}/staging")), batch)
 
 
+def test_restated_figures_leave_their_week_untouched(spark, warehouse, tmp_path):
+    restated, disputed = ("Italy", None, MARCH, None, 1), ("Italy", None, APRIL, None, 2)
+    write_table(tmp_path, SPEC, [restated, restated, disputed, ("Italy", "", APRIL, 9.0, 2)])
+    load_batch(warehouse, SPEC, figures(spark, []), "1", {})
+    folder = warehouse.table(SPEC).folder
+    march = file_versions(f"{folder}/week={MARCH}")
+
+    merged = load_batch(warehouse, SPEC, figures(spark, [restated, disputed]), "2", {})
+    assert_same_rows(rows_of(merged), [restated, restated, disputed, ("Italy", "", APRIL, None, 2)])
+    assert march and file_versions(f"{folder}/week={MARCH}") == march
+
+    settled = file_versions(folder)
+    load_batch(warehouse, SPEC, figures(spark, [restated, disputed]), "3", {})
+    assert file_versions(folder) == settled
+
+
 def test_a_stop_while_partitions_are_replaced_loses_no_rows(spark, warehouse, monkeypatch):
     table = warehouse.table(SPEC)
     bystander, revised = ("Spain", None, MARCH, None, 1), ("Italy", None, MARCH, None, 2)
