@@ -20,7 +20,6 @@ from caseline.model import (
 from caseline.operators.columns import stack, stack_labelled
 from caseline.operators.gates import with_merge_keys
 from caseline.operators.harmonize import consolidate
-from caseline.operators.series import latest_days
 from caseline.session import run_together
 from caseline.sinks.warehouse import Warehouse
 
@@ -52,7 +51,7 @@ def build_dashboards(tables: Mapping[TableSpec, DataFrame], target: Warehouse) -
         lambda: target.rebuild("dashboard_trend", trend_lines(tables)),
         lambda: target.rebuild("dashboard_map", map_points(tables[STORED_REPORTS])),
     )
-    headline = target.rebuild("dashboard_headline", latest_days(trend, _PLACE, 1).drop("recency"))
+    headline = target.rebuild("dashboard_headline", trend.where("is_latest"))
     board = Window.partitionBy("source_table", "level")
     ranking = board.orderBy(F.desc("new_infections_7d"), "place")
     ranked = headline.withColumn("rank_no", F.row_number().over(ranking))
@@ -77,6 +76,7 @@ def trend_lines(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
             **{measure: F.sum(f"new_{measure}").over(days) for measure in _MEASURES},
             "new_infections_7d": F.sum("new_infections").over(days.rangeBetween(-6, 0)),
             "week_before": F.sum("new_infections").over(days.rangeBetween(-13, -7)),
+            "is_latest": F.isnull(F.lead("obs_date").over(days)),
         }
     )
     return totals.selectExpr(

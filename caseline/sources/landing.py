@@ -19,6 +19,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from caseline.functions.dates import iso_day_in, report_file_day
 from caseline.functions.literals import literal
@@ -46,7 +47,7 @@ _FILE_PATTERNS = {
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # By default a file stream overlooks files that look a week older than the newest it has seen.
-_STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -95,13 +96,13 @@ class Landing:
         Report files arrive as a single column ``file``, since their layouts can only be told
         apart in a batch; the streaming jobs read them with the batch reader.
         """
-        reader = self.spark.readStream.options(**_STREAM_OPTIONS)
+        reader = self.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._has_table(spec) or spec not in _FILE_PATTERNS:
-            return reader.schema(spec.schema).parquet(table_path(self.folder, spec))
-        reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        downloads = reader.load(self._files(spec), pathGlobFilter=_FILE_PATTERNS[spec])
+            rows = reader.schema(spec.schema).parquet(table_path(self.folder, spec))
+            return rows.selectExpr(*spec.columns)
+        downloads = self._downloads(spec, reader.schema(_BINARY_FILE_SCHEMA))
         if spec == DAILY_REPORTS:
             return downloads.selectExpr("_metadata.file_path AS file")
         return _as_landed(downloads, spec)
@@ -124,8 +125,9 @@ class Landing:
             return self.report_lines()
         return _as_landed(self._downloads(spec), spec)
 
-    def _downloads(self, spec: TableSpec) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    def _downloads(self, spec: TableSpec, stream: DataStreamReader | None = None) -> DataFrame:
+        reader = (stream or self.spark.read).format("binaryFile")
+        reader = reader.option("recursiveFileLookup", True)
         return reader.load(self._files(spec), pathGlobFilter=_FILE_PATTERNS[spec])
 
     def _has_table(self, spec: TableSpec) -> bool:
