@@ -54,8 +54,8 @@ _MAX_FILE_AGE = "36500d"
 class Landing:
     """A landing folder, with the lookups that lie in it.
 
-    With ``fetched_since``, batch jobs skip the downloads before that time. Setting it to the start
-    of the last finished run gives the same tables as reading the whole archive again.
+    With ``fetched_since``, batch jobs skip the downloads before that time. If files land as they
+    are fetched, the start of the last finished run gives the same tables as the whole archive.
     """
 
     spark: SparkSession
