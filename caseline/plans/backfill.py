@@ -68,17 +68,18 @@ def resume_backfill(
         )
         quarantine = {"quarantine": reports.quarantined_lines(screened)}
         table = load_batch(target, BACKFILLED_REPORTS, batch, f"{run_no}", quarantine)
-        ledger.write(f"{run_no}", _ledger_entries(sizes.where(due), editions, table, run_no))
+        new_keys = table.where(F.col("first_report") >= next_day)
+        ledger.write(f"{run_no}", _ledger_entries(sizes.where(due), editions, new_keys, run_no))
     return ledger.read(LEDGER_SCHEMA)
 
 
 def _ledger_entries(
-    sizes: DataFrame, editions: DataFrame, table: DataFrame, run_no: int
+    sizes: DataFrame, editions: DataFrame, new_keys: DataFrame, run_no: int
 ) -> DataFrame:
     kept = editions.groupBy("report_date").agg(
         F.sum("line_count").alias("kept"), F.count("*").alias("keys")
     )
-    inserted = table.groupBy(F.col("first_report").alias("report_date")).agg(
+    inserted = new_keys.groupBy(F.col("first_report").alias("report_date")).agg(
         F.count("*").alias("inserted")
     )
     days = sizes.join(kept, "report_date", "left").join(inserted, "report_date", "left")

@@ -42,9 +42,6 @@ from caseline.sources.workbooks import judge_count_workbooks, judge_nowcast_work
 
 logger = logging.getLogger(__name__)
 
-# The label under which loads that look at every landed file record what they set aside.
-ALL_FILES = "all"
-
 
 class Backfill(NamedTuple):
     """The table after a backfill, and the day at which the history broke off."""
@@ -137,7 +134,7 @@ def load_wide_series(source: Landing, target: Warehouse, *, strict: bool = False
             "quarantine": wide_sets.lines_without_country(lines),
         }
         batch = wide_sets.series_batch(lines)
-        return load_batch(target, STORED_SERIES, batch, ALL_FILES, set_aside)
+        return load_batch(target, STORED_SERIES, batch, source.scope, set_aside)
 
 
 def load_cumulative_counts(source: Landing, target: Warehouse, run_day: date) -> DataFrame:
@@ -151,13 +148,13 @@ def load_cumulative_counts(source: Landing, target: Warehouse, run_day: date) ->
 def load_area_snapshots(source: Landing, target: Warehouse, feed: AreaFeed) -> DataFrame:
     """Load the state or county totals; per area and day, the last fetch that lists it wins."""
     with cached(judge_area_files(source.feed(FEATURE_FILES), feed, source.rules)) as judged:
-        return _load_editions(target, feed.table, accepted_rows(judged), judged, ALL_FILES)
+        return _load_editions(target, feed.table, accepted_rows(judged), judged, source.scope)
 
 
 def load_nowcasts(source: Landing, target: Warehouse) -> DataFrame:
     """Load published nowcast estimates; each edition replaces the days it has."""
     with cached(judge_nowcast_workbooks(source.feed(NOWCAST_WORKBOOKS))) as judged:
-        return _load_editions(target, STORED_NOWCASTS, accepted_rows(judged), judged, ALL_FILES)
+        return _load_editions(target, STORED_NOWCASTS, accepted_rows(judged), judged, source.scope)
 
 
 def _load_editions(

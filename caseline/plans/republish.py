@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseline import files
 from caseline.model import FEATURE_FILES, FETCH_ORDER, STORED_COUNTIES
 from caseline.operators.merge import newest_per_key, upsert
-from caseline.plans.loads import ALL_FILES, load_batch
+from caseline.plans.loads import load_batch
 from caseline.session import cached, materialize, run_together
 from caseline.sinks.csv_files import write_daily_extracts
 from caseline.sinks.warehouse import Warehouse
@@ -48,7 +48,7 @@ def republish_changed_days(source: Landing, target: Warehouse) -> DataFrame:
             merged = upsert(stored.where(changed), batch.where(changed), spec)
             write_daily_extracts(merged, _ORDER, folder)
         news = batch.where(F.col("obs_date").isin(days))
-        load_batch(target, spec, news, ALL_FILES, {"refused": refused_files(judged)})
+        load_batch(target, spec, news, source.scope, {"refused": refused_files(judged)})
     return changes
 
 

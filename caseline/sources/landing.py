@@ -107,6 +107,11 @@ class Landing:
             return downloads.selectExpr("_metadata.file_path AS file")
         return _as_landed(downloads, spec)
 
+    @property
+    def scope(self) -> str:
+        """A label for the downloads that are read, under which loads list those they refuse."""
+        return f"since-{self.fetched_since:%Y-%m-%dT%H%M%S}" if self.fetched_since else "all"
+
     @cached_property
     def rules(self) -> list[NameRule]:
         """The folder's table of name rules, or the standard rules if it has none."""
