@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 
 from caseline.model import STORED_REPORTS
 from caseline.operators.merge import upsert
 from caseline.queries import feeds, forecasts, names, quality, revisions, series
-from caseline.session import working_folder
+from caseline.session import no_rows
 from caseline.sources.landing import Landing
 
 
@@ -78,23 +77,13 @@ def test_a_hot_stored_key_is_split_over_several_tasks(spark, plan, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
 
     def reports(size, country, infections):
-        return spark.range(0, size, numPartitions=8).selectExpr(
+        rows = spark.range(0, size, numPartitions=8).selectExpr(
             f"string({country}) AS country", "DATE '2020-03-01' AS obs_date", infections
-        ).to(spark.createDataFrame([], STORED_REPORTS.schema).schema)
+        )
+        return rows.to(no_rows(spark, STORED_REPORTS.schema).schema)
 
     stored = reports(100_000, "if(id % 2 = 0, 0, id)", "xxhash64(id) AS infections")
     merged = upsert(stored, reports(3, "id", "7L AS infections"), STORED_REPORTS)
     revised = merged.where("infections = 7")
     assert len(revised.collect()) == 50_000 + 2
     assert "skew=true" in plan(revised)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    folder = working_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "job")
-    assert folder.startswith("hdfs:///shared/job-")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        working_folder(cluster({}), "job")

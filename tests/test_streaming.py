@@ -153,6 +153,26 @@ def test_area_tables_recover_from_a_stop_between_their_two_writes(deliver, wareh
     assert job.table(COUNTY_FEED).read().first().population == 1000
 
 
+def test_a_polling_stream_prefers_the_later_workbook_edition(spark, warehouse, tmp_path):
+    def publish(day, cases):
+        header = ["DateRep", "Cases", "Deaths", "Countries and territories"]
+        rows = [header, [D1, cases, 0, "Italy"]]
+        # Written beside the feed and then moved in, so that no poll sees half a file.
+        land(tmp_path / "download", workbook({"Counts": rows}))
+        (tmp_path / "download").rename(tmp_path / f"count_workbooks/counts-{day}.xlsx")
+
+    (tmp_path / "count_workbooks").mkdir()
+    job = downloads.CumulativeCountStream(warehouse)
+    running = job.start(Landing(spark, str(tmp_path)), interval="200 milliseconds")
+    try:
+        for day, cases in ((D9, 7), (D2, 5)):
+            publish(day, cases)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.result()) == [("Italy", D1, 7, 0, D9)]
+
+
 def test_a_replayed_batch_does_not_count_an_edition_twice(deliver, warehouse):
     def edition(file_id, fetched_at, value):
         return file_id, fetched_at, "North", workbook({"Nowcast_R": [["Day"], [D1, *[value] * 12]]})
