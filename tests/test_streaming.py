@@ -101,7 +101,8 @@ def test_report_files_are_followed_and_stale_lines_leave_the_status(spark, wareh
     )
 
 
-def test_the_monitor_counts_late_lines_once_even_in_a_skipped_clock_hour(deliver, warehouse):
+def test_the_monitor_counts_late_lines_once_even_in_a_skipped_hour(deliver, warehouse, setting):
+    setting("spark.sql.shuffle.partitions", "2000")
     job, hour = reports.ArrivalMonitor(warehouse), datetime(2020, 3, 8, 2)
     deliver(job, [line(D9, D9, 1, arrived=hour), line(D9, D9, 1, arrived=datetime(2021, 1, 1))])
     late = hour + timedelta(minutes=59)
