@@ -83,6 +83,11 @@ def test_the_global_minimum_is_found_among_several_local_ones(spark):
     assert_global_minima(spark, noise + spikes)
 
 
+def test_a_constant_series_has_exactly_no_growth(spark):
+    rows = spark.range(10, 3000).selectExpr("id", "array_repeat(double(id), 21) AS y")
+    assert fit_exponentials(rows, 21).where("rate = 0 AND start_level = id").count() == rows.count()
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(st.floats(1, 1e9), st.floats(-1.999, 1.999)), min_size=20, max_size=40))
 def test_exact_exponentials_are_recovered(spark, curves):
