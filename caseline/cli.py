@@ -21,6 +21,7 @@ from caseline.plans.cycle import JOBS, Cycle
 from caseline.plans.database_sync import mirror_table, sync_area_totals
 from caseline.plans.extracts import publish_wide_series
 from caseline.plans.loads import backfill_daily_reports
+from caseline.plans.report_tables import repair_in_place
 from caseline.plans.republish import republish_changed_days
 from caseline.queries import (
     feeds,
@@ -125,6 +126,12 @@ def _republish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return republish_changed_days(*_places(spark, options))
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite the stored reports with one row per key under the current name rules."""
+    source, target = _places(spark, options)
+    return repair_in_place(target, source.rules)
+
+
 def _export_wide(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the stored time series with one column per day."""
     _, target = _places(spark, options)
@@ -179,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         "--connection", type=Path, required=True, help="a JSON file with 'url' and 'properties'"
     )
 
+    command("repair", _repair)
     command("republish", _republish)
     command("export-wide", _export_wide)
     command("dashboards", _dashboards)

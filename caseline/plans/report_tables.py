@@ -46,8 +46,8 @@ def split_lines(lines: DataFrame, rules: Sequence[NameRule], target: Warehouse)
 def repair_reports(stored: DataFrame, rules: Sequence[NameRule], target: Warehouse) -> DataFrame:
     """Write ``repaired_reports``: one row per key under the current name rules; return it.
 
-    Rows without a country go, unchanged, to ``reports_without_country``. The stored table is only
-    read, so a stop midway loses nothing.
+    Rows without a country go, unchanged, to a new run of the log ``reports_without_country``. The
+    stored table is only read, so a stop midway loses nothing.
     """
     blanks = {column: blank_as_null(column) for column in LOCATION}
     original = stored.withColumn("original", F.struct(*stored.columns))
@@ -55,9 +55,22 @@ def repair_reports(stored: DataFrame, rules: Sequence[NameRule], target: Warehou
     cleaned = compute_once(cleaned, has_country="country IS NOT NULL")
     repaired = consolidate(cleaned.where("has_country"), STORED_REPORTS.key, count_as="merged_rows")
     set_aside = cleaned.where("NOT has_country").selectExpr("original.*", "'no_country' AS reason")
+    quarantine = target.log("reports_without_country")
     written, _ = run_together(
         target.spark,
         lambda: target.rebuild("repaired_reports", repaired),
-        lambda: target.rebuild("reports_without_country", set_aside),
+        lambda: quarantine.write(f"{len(quarantine.runs()) + 1}", set_aside),
     )
     return written
+
+
+def repair_in_place(target: Warehouse, rules: Sequence[NameRule]) -> DataFrame:
+    """Replace the warehouse's report table by its repaired copy, as after a change of rules.
+
+    A week in which no row has a country is quarantined like the others, but stays in the table.
+    """
+    table = target.table(STORED_REPORTS)
+    table.recover()
+    repaired = repair_reports(table.read(), rules, target)
+    table.rewrite(repaired, lambda _: repaired)
+    return table.read()
