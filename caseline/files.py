@@ -23,6 +23,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and from the root, so that it means the same in every process."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a wildcard pattern, in name order."""
     system, path = _resolve(spark, pattern)
@@ -43,10 +49,15 @@ def read_text(spark: SparkSession, location: str) -> str | None:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Set the content of a small text file."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Set the content of a small file."""
     system, path = _resolve(spark, location)
     stream = system.create(path)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
