@@ -62,15 +62,18 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window has at least one word.")
     doc_id, version, spans = (unused_name(docs, stem) for stem in ("place", "version", "spans"))
-    place = {doc_id: F.coalesce("doc_id", F.lit(_LAST_ID)), version: F.hash(text_bytes())}
-    placed = docs.withColumns(place)
-    corpus = placed.select(doc_id, version, "text").toDF("doc_id", "version", "text")
+    own_id, own_version = F.coalesce("doc_id", F.lit(_LAST_ID)), F.hash(text_bytes())
+    placed = (own_id.alias("doc_id"), own_version.alias("version"), "text")
+    corpus = docs.select(*placed)
+    # Both joins take the documents as they are, so that Spark shuffles them once for the two.
+    same_place = (own_id == F.col(doc_id)) & (own_version == F.col(version))
 
     shared = _shared_fragments(corpus, window, group_size)
     crowded = _crowded_prefixes(corpus, shared, window, group_size, max_prefixes)
-    wanted = shared.groupBy("doc_id", "version").agg(F.collect_set("fragment").alias("wanted"))
+    wanted = shared.groupBy("doc_id", "version").agg(F.collect_set("fragment"))
+    sources = docs.join(wanted.toDF(doc_id, version, spans), same_place)
     fragments = map_texts(
-        corpus.join(wanted, ["doc_id", "version"]),
+        sources.select(*placed, F.col(spans).alias("wanted")),
         partial(_cut_fragments, window, docs.sparkSession.sparkContext.broadcast(crowded)),
         f"prefix long, {_PLACE}, start long, suffixes int, text binary",
     )
@@ -81,7 +84,7 @@ def remove_repeats(
         f"{_PLACE}, start long, end long",
     )
     removals = leaves.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")))
-    joined = placed.join(removals.toDF(doc_id, version, spans), [doc_id, version], "left")
+    joined = docs.join(removals.toDF(doc_id, version, spans), same_place, "left")
     cleaned = add_columns(joined, _cut_spans, _RESULT, spans=F.col(spans))
     return cleaned.withColumn("text", F.col("text").cast("string")).drop(doc_id, version, spans)
 
