@@ -114,12 +114,10 @@ def _disclosing_pairs(docs: DataFrame, pairs: DataFrame, disclosure: Disclosure)
     words = docs.select(text_bytes().alias("text"))
     occurrences = (
         map_texts(words, partial(_count_terms, disclosure), "term string, n long")
-        .withColumn("term", F.xxhash64("term"))
-        .join(lookup_table(together.select("term").distinct(), "paired-terms"), "term", "left_semi")
-        .groupBy("term")
+        .groupBy(F.xxhash64("term").alias("term"))
         .agg(F.sum("n").alias("occurrences"))
     )
-    occurrences = lookup_table(occurrences, "term-counts")
+    occurrences = materialize(occurrences, "term-counts")
     total = occurrences.where(any_word).agg(F.sum("occurrences")).first()[0] or 1
 
     information = -F.log(F.col("near") / total)
