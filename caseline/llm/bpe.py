@@ -1,32 +1,31 @@
 """Byte-level byte-pair encoding and decoding, from a file of ranks in the tiktoken format.
 
-A text is split by a pattern, and in each piece the leftmost pair of lowest rank is merged until no
-pair has a rank. A segment tree over the piece's byte positions finds that pair, so a piece of n
-bytes takes O(n log n) where rescanning it would take O(n^2). Both directions are one pass over the
-documents, without a shuffle.
+A text is split by a pattern, and the bytes of each piece are merged by a segment tree over their
+positions (see ``merging``). Both directions are one pass over the documents, without a shuffle.
 """
 
 from __future__ import annotations
 
 import base64
-import struct
-from collections.abc import Mapping
+from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseline.llm.arrays import offsets_of
 from caseline.llm.batches import add_columns
-from caseline.llm.vocabulary import TOKEN_ID, EncodedPieces
+from caseline.llm.merging import Merger
+from caseline.llm.vocabulary import TOKEN_ID, EncodedPieces, spelled_out
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_PAIR = 1 << 62
-
 
 def encode_texts(
     docs: DataFrame, ranks_file: Path | str, pattern: str = SPLIT_PATTERN, *, decode: bool = False
@@ -50,71 +49,41 @@ def decode_ids(rows: DataFrame, ranks_file: Path | str) -> DataFrame:
     return add_columns(rows, step, "decoded binary", text=F.coalesce("token_ids", F.lit(b"")))
 
 
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one non-empty piece.
-
-    Leaf ``i`` of the tree holds ``rank * n + i`` for the pair whose left part starts at byte ``i``,
-    and every inner node the minimum of its children, so the root is the leftmost lowest rank. The
-    live parts form a linked list, and a merge changes only three leaves.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    following, preceding = list(range(1, n + 2)), list(range(-1, n))
-
-    def pair_at(start: int) -> int:
-        end = following[following[start]]
-        rank = ranks.get(piece[start:end]) if end <= n else None
-        return _NO_PAIR if rank is None else rank * n + start
-
-    def update(start: int, value: int) -> None:
-        node = n + start
-        while node and tree[node] != value:
-            tree[node] = value
-            if (sibling := tree[node ^ 1]) < value:
-                value = sibling
-            node >>= 1
-
-    tree = [_NO_PAIR] * n + [pair_at(start) for start in range(n)]
-    for node in range(n - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] != _NO_PAIR:
-        left = tree[1] % n
-        right = following[left]
-        following[left] = following[right]
-        preceding[following[right]] = left
-        update(right, _NO_PAIR)
-        if left:
-            update(preceding[left], pair_at(preceding[left]))
-        update(left, pair_at(left))
-
-    ids, start = [], 0
-    while start < n:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
 class _Codec:
     def __init__(self, ranks_file: bytes, pattern: str) -> None:
         lines = map(bytes.split, filter(None, ranks_file.splitlines()))
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._tokens = {rank: token for token, rank in self._ranks.items()}
-        self._pattern = regex.compile(pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
+        self._merger, self._pattern = Merger(ranks), regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("The split pattern may only have non-capturing groups.")
-        self._encoded = EncodedPieces(partial(map, self._packed))
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(self._encoded(self._pattern.findall(text.decode(errors="replace"))))
-
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, TOKEN_ID).tolist()))
-
-    def _packed(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self._ranks) if piece else []
-        return struct.pack(f"<{len(ids)}I", *ids)
+        self._encoded = EncodedPieces(self._packed)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Cut the texts where no piece can continue, and encode each distinct stretch once."""
+        joined, text_starts = b"".join(texts), offsets_of(list(map(len, texts)))
+        is_cut = np.zeros(len(joined) + 1, bool)
+        if self._pattern.pattern == SPLIT_PATTERN:
+            # Under this pattern, a space beside a visible ASCII character always starts a piece.
+            content = np.frombuffer(joined, np.uint8)
+            visible = (content > ord(" ")) & (content <= ord("~"))
+            is_cut[1:-2] = (content[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._encoded(parts.dictionary)
+        return spelled_out(ids, parts.indices, np.searchsorted(cuts, text_starts))
+
+    def decode(self, packed: list[bytes]) -> list[bytes]:
+        bounds = offsets_of(list(map(len, packed))) // TOKEN_ID.itemsize
+        return spelled_out(self._tokens, np.frombuffer(b"".join(packed), TOKEN_ID), bounds)
+
+    def _packed(self, stretches: list[str]) -> Iterator[bytes]:
+        split = [list(map(str.encode, self._pattern.findall(each))) for each in stretches]
+        merged = self._merger.merge_all(chain.from_iterable(split))
+        return (b"".join(map(merged.get, pieces)) for pieces in split)
 
 
 # One codec outlives the tasks of a worker process, and with it the pieces that it has merged.
@@ -123,10 +92,10 @@ _codec = lru_cache(maxsize=1)(_Codec)
 
 def _encode(ranks_file: bytes, pattern: str, decode: bool, texts: list[bytes]) -> list[list]:
     codec = _codec(ranks_file, pattern)
-    ids = list(map(codec.encode, texts))
+    ids = codec.encode(texts)
     columns = [[len(packed) // TOKEN_ID.itemsize for packed in ids], ids]
-    return [*columns, list(map(codec.decode, ids))] if decode else columns
+    return [*columns, codec.decode(ids)] if decode else columns
 
 
 def _decode(ranks_file: bytes, ids: list[bytes]) -> list[list]:
-    return [list(map(_codec(ranks_file, SPLIT_PATTERN).decode, ids))]
+    return [_codec(ranks_file, SPLIT_PATTERN).decode(ids)]

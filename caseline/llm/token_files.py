@@ -35,7 +35,7 @@ from caseline.llm.arrays import offsets_of, run_bounds, run_heads
 from caseline.llm.batches import ship_package, slices
 from caseline.llm.frames import text_bytes
 from caseline.llm.sharding import partition_offsets
-from caseline.llm.vocabulary import TOKEN_ID, EncodedPieces
+from caseline.llm.vocabulary import TOKEN_ID, EncodedPieces, decoded, spelled_out
 from caseline.llm.words import VERBATIM, split_words
 from caseline.session import materialize
 
@@ -121,12 +121,10 @@ class _Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if self._words is None:
-            return [ids + self._end for ids in self._packed(_decoded(texts))]
+            return [ids + self._end for ids in self._packed(decoded(texts))]
         words = split_words(texts, VERBATIM)
-        distinct = self._words(_decoded(words.vocabulary.to_numpy(zero_copy_only=False)))
-        _, offsets, stream = pa.array(distinct, pa.large_binary()).take(words.codes).buffers()
-        bounds, ids = np.frombuffer(offsets, np.int64)[words.offsets], stream.to_pybytes()
-        return [ids[start:stop] + self._end for start, stop in pairwise(bounds.tolist())]
+        encoded = spelled_out(self._words(words.vocabulary), words.codes, words.offsets)
+        return [ids + self._end for ids in encoded]
 
     def _packed(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
@@ -138,10 +136,6 @@ class _Encoder:
 _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
-def _decoded(texts: Iterable[bytes]) -> list[str]:
-    return [text.decode(errors="replace") for text in texts]
-
-
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest")
 

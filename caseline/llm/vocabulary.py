@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 # Token ids are packed as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -28,16 +30,32 @@ class EncodedPieces:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
-    def __call__(self, pieces: Sequence[str]) -> list[bytes]:
-        """The packed ids of each piece."""
+    def __call__(self, distinct: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The packed ids of each piece of UTF-8."""
         if len(self._known) > _MAX_REMEMBERED:
             self._known.clear()
+        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, pieces))
-        if None not in found:
-            return found
-        missing = list({piece for piece, ids in zip(pieces, found) if ids is None})
-        fresh = dict(zip(missing, self._encode(missing)))
+        missing = [piece for piece, ids in zip(pieces, found) if ids is None]
+        fresh = dict(zip(missing, self._encode(decoded(missing))))
         self._known.update(each for each in fresh.items() if len(each[0]) <= _MAX_REMEMBERED_LENGTH)
-        return list(map(fresh.get, pieces, found))
+        return pa.array(list(map(fresh.get, pieces, found)), pa.large_binary())
+
+
+def decoded(texts: Iterable[bytes]) -> list[str]:
+    """UTF-8 as strings, with the replacement character for bytes that are not valid."""
+    return [text.decode(errors="replace") for text in texts]
+
+
+def spelled_out(
+    spellings: pa.LargeBinaryArray, codes: pa.Array | np.ndarray, offsets: np.ndarray
+) -> list[bytes]:
+    """For each row of ragged ``codes``, their spellings one after the other."""
+    spelled = spellings.take(codes)
+    if spelled.null_count:
+        raise IndexError("An id is not in the vocabulary.")
+    _, starts, content = spelled.buffers()
+    bounds, joined = np.frombuffer(starts, np.int64)[offsets].tolist(), content.to_pybytes()
+    return [joined[start:stop] for start, stop in pairwise(bounds)]

@@ -9,10 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseline.llm import bpe
+from caseline.llm.merging import Merger
 from caseline.llm.queries import BYTE_RANKS
 from caseline.llm.vocabulary import vocabulary_file
 from tests.llm.corpus import assert_keeps_own_columns, odd_documents, table, with_clashes
 
+TRICKY = st.text("aest' \n\t\x1c\x85\u00a0\u2028é1=-", max_size=60)
+
 
 @pytest.fixture(scope="module")
 def ranks_file():
@@ -37,19 +40,22 @@ def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
 
-def test_of_equal_ranks_the_leftmost_pair_merges_first():
-    ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4}
-    assert bpe.merge_piece(b"aaa", ranks) == [2, 0]
-    assert bpe.merge_piece(b"aaab", ranks) == [2, 3]
-    assert bpe.merge_piece(b"baab", ranks) == [1, 4]
+@pytest.mark.parametrize(
+    "piece, ids", [(b"aaa", [256, 97]), (b"aaab", [256, 257]), (b"baab", [98, 258])]
+)
+def test_of_equal_ranks_the_leftmost_pair_merges_first(piece, ids):
+    merger = Merger({bytes([n]): n for n in range(256)} | {b"aa": 256, b"ab": 257, b"aab": 258})
+    assert merger.merge_alone(piece) == ids
+    assert list(map(unpacked, merger.merge_together([piece, b"ba"], 4))) == [ids, [98, 97]]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text() | st.text("aest' \n\t\x1c\x85\u00a0\u2028é1=-", max_size=60))
-def test_any_text_encodes_like_tiktoken_and_decodes_to_itself(codec, library, text):
-    ids = codec.encode(text.encode())
-    assert unpacked(ids) == library.encode_ordinary(text)
-    assert codec.decode(ids) == text.encode()
+@given(st.lists(st.text() | TRICKY | st.text("aesté", min_size=14, max_size=40), max_size=4))
+def test_any_texts_encode_like_tiktoken_and_decode_to_themselves(codec, library, texts):
+    raw = [text.encode() for text in texts]
+    encoded = codec.encode(raw)
+    assert list(map(unpacked, encoded)) == list(map(library.encode_ordinary, texts))
+    assert codec.decode(encoded) == raw
 
 
 def test_odd_rows_encode_like_tiktoken_and_decode_in_a_later_job(spark, ranks_file, library):
