@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseline.functions.cells import as_text
-from caseline.model import COUNT_WORKBOOKS, FEATURE_FILES, NOWCAST_WORKBOOKS, WIDE_FILES
+from caseline.model import (
+    COUNT_WORKBOOKS,
+    DAILY_REPORTS,
+    FEATURE_FILES,
+    NOWCAST_WORKBOOKS,
+    WIDE_FILES,
+)
 from caseline.operators.columns import stack
-from caseline.operators.reports import CELLS, NAME_CELLS
+from caseline.operators.reports import CELLS, NAME_CELLS, screen_lines
 from caseline.session import materialize
 from caseline.sources import geojson, wide_csv, workbooks
 from caseline.sources.landing import Landing
 from caseline.sources.unpack import open_workbooks
-from caseline.sources.verdicts import OK
+from caseline.sources.verdicts import OK, UNREADABLE
 
 # Sketches of 2^14 registers estimate within 0.8 % on average and take 8 kB each.
 _SKETCH_BITS = 14
 
+_FEEDS = (DAILY_REPORTS, WIDE_FILES, COUNT_WORKBOOKS, NOWCAST_WORKBOOKS, *geojson.AREA_FEEDS)
+
 
 def fill_profile(lines: DataFrame) -> DataFrame:
     """Per report and text column: its good, missing and bad cells, and its longest value.
@@ -138,37 +147,77 @@ def audit_files(source: Landing) -> DataFrame:
     ``feed`` is the name of the file's table, or for feature files ``state`` or ``county``.
     """
     judges = [
-        (WIDE_FILES, WIDE_FILES.name, wide_csv.judge_wide_files),
         (COUNT_WORKBOOKS, COUNT_WORKBOOKS.name, workbooks.judge_count_workbooks),
         (NOWCAST_WORKBOOKS, NOWCAST_WORKBOOKS.name, workbooks.judge_nowcast_workbooks),
     ]
     for feed in geojson.AREA_FEEDS:
         judge = partial(geojson.judge_area_files, feed=feed, rules=source.rules)
         judges.append((FEATURE_FILES, feed.name, judge))
+    wide = wide_csv.judge_wide_files(wide_csv.wide_lines(source.feed(WIDE_FILES)))
+    verdicts = [(WIDE_FILES, WIDE_FILES.name, wide)] + [
+        (spec, name, judge(source.feed(spec)).withColumn("data_rows", F.size("rows")))
+        for spec, name, judge in judges
+    ]
     return stack(
-        judge(source.feed(spec)).selectExpr(
+        judged.selectExpr(
             f"'{spec.name}' AS source_table",
             f"'{name}' AS feed",
             "file_id",
             "fetched_at",
             "verdict",
-            "if(problem IS NULL, bigint(size(rows)), NULL) AS data_rows",
+            "if(problem IS NULL, bigint(data_rows), NULL) AS data_rows",
         )
-        for spec, name, judge in judges
+        for spec, name, judged in verdicts
     )
 
 
-def freshness(audit: DataFrame) -> DataFrame:
-    """Per feed and day with fetches: how many were refused, and how old the last good one is.
+def all_fetches(source: Landing) -> DataFrame:
+    """The ``feed``, ``fetched_at`` and ``verdict`` of every landed file and daily report.
 
-    ``days_stale`` is 0 on a day with an accepted file, and null before the feed's first.
+    The lines of a report that arrive on one day are one fetch, refused if none of them is usable.
     """
-    days = audit.groupBy("feed", F.to_date("fetched_at").alias("fetch_day")).agg(
-        F.expr("count(*) AS fetches"),
-        F.expr(f"count_if(verdict <> '{OK}') AS refused"),
-        F.expr(f"max(fetched_at) FILTER (WHERE verdict = '{OK}') AS last_accepted_at"),
-    )
-    so_far = F.max("last_accepted_at").over(Window.partitionBy("feed").orderBy("fetch_day"))
-    return days.withColumn("last_accepted_at", so_far).selectExpr(
-        "*", "datediff(fetch_day, date(last_accepted_at)) AS days_stale"
+    reports = (
+        screen_lines(source.feed(DAILY_REPORTS), source.rules)
+        .groupBy("report_date", F.to_date("arrived_at"))
+        .agg(
+            F.expr("max(arrived_at) AS fetched_at"),
+            F.expr(f"if(bool_or(reason IS NULL), '{OK}', '{UNREADABLE}') AS verdict"),
+        )
+        .withColumn("feed", F.lit(DAILY_REPORTS.name))
+    )
+    return stack([audit_files(source), reports]).select("feed", "fetched_at", "verdict")
+
+
+def freshness(fetches: DataFrame, run_day: date) -> DataFrame:
+    """Per feed and calendar day from its first fetch to the run day: the fetches, how many were
+    refused, and how old the last good one is.
+
+    ``days_stale`` is 0 on a day with an accepted fetch, rises on every other day, and is null
+    before the feed's first. A feed that has never delivered has a row for the run day alone.
+    """
+    names = F.explode(F.lit([feed.name for feed in _FEEDS])).alias("feed")
+    last_days = fetches.sparkSession.range(1).select(names, F.lit(run_day).alias("day"))
+    known = fetches.withColumn("day", F.to_date("fetched_at")).where(F.col("day") <= run_day)
+    days = (
+        stack([known, last_days])
+        .groupBy("feed", "day")
+        .agg(
+            F.expr("count(verdict) AS fetches"),
+            F.expr(f"count_if(verdict <> '{OK}') AS refused"),
+            F.expr(f"max(fetched_at) FILTER (WHERE verdict = '{OK}') AS accepted_at"),
+        )
+    )
+    in_order = Window.partitionBy("feed").orderBy("day")
+    spans = days.withColumns(
+        {
+            "last_accepted_at": F.max("accepted_at").over(in_order),
+            "until": F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), "day"),
+        }
+    )
+    return spans.withColumn("fetch_day", F.explode(F.sequence("day", "until"))).selectExpr(
+        "feed",
+        "fetch_day",
+        *(f"if(fetch_day = day, {count}, 0) AS {count}" for count in ("fetches", "refused")),
+        "last_accepted_at",
+        "datediff(fetch_day, date(last_accepted_at)) AS days_stale",
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import batched
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_PARALLEL_MOVES = 16
+_PARALLEL_CALLS = 16
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -47,6 +48,22 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def read_starts(spark: SparkSession, locations: Sequence[str], size: int) -> Iterator[bytes]:
+    """The first ``size`` bytes of each file, fetched several at a time."""
+
+    def start_of(location: str) -> bytes:
+        system, path = _resolve(spark, location)
+        stream = system.open(path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        for some in batched(locations, 16 * _PARALLEL_CALLS):
+            yield from pool.map(start_of, some)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Set the content of a small text file."""
     write_bytes(spark, location, text.encode())
@@ -85,6 +102,18 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def move_all(spark: SparkSession, destinations: Mapping[str, str]) -> None:
-    """Rename many files, several at a time."""
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(partial(move, spark), destinations, destinations.values()))
+    """Move many files or folders, several at a time. Repeating the call completes a stopped one."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        list(pool.map(partial(_finish_move, spark), destinations, destinations.values()))
+
+
+def _finish_move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move what is left of the source. Object stores move a folder file by file, and can stop."""
+    system, old = _resolve(spark, source)
+    if not system.exists(old):
+        return
+    if not exists(spark, destination):
+        move(spark, source, destination)
+    elif system.isDirectory(old):
+        for name in [status.getPath().getName() for status in system.listStatus(old)]:
+            _finish_move(spark, f"{source}/{name}", f"{destination}/{name}")

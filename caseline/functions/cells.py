@@ -20,12 +20,29 @@ _ISO_TIME = rf"{ISO_DAY}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _SLASHED_DAY = r"\d\d?/\d\d?/\d\d"
 _SLASHED_TIME = r"\d\d?/\d\d?/(?!0000)(?:\d{4}|\d\d) (?:[01]?\d|2[0-3]):[0-5]\d"
 
+# RFC 4180 for one line with a comma appended: the whole line, and the content of the next field.
+_LINE = r'(?:(?:"(?:[^"]|"")*+"|[^",\r]*+),)++'
+_FIELD = r'\G"?+((?<=")(?:[^"]|"")*+|[^,]*+)"?,'
+
 
 def fits(cell: str, pattern: str) -> str:
     """Whether the whole cell matches a pattern; padding or a trailing line break fails it."""
     return rf"{cell} RLIKE r'\A(?:{pattern})\z'"
 
 
+def csv_fields(line: str) -> str:
+    """A line's fields, inner quotes still doubled; null if the quoting is broken."""
+    closed = f"concat({line}, ',')"
+    return rf"""
+        CASE WHEN NOT contains({line}, '"') AND NOT contains({line}, '\r') THEN split({line}, ',')
+             WHEN {fits(closed, _LINE)} THEN regexp_extract_all({closed}, r'{_FIELD}', 1) END"""
+
+
+def unquoted(field: str) -> str:
+    """A field with each doubled quote single again."""
+    return f"""replace({field}, '""', '"')"""
+
+
 def as_text(cell: str) -> str:
     """The cell as written, untrimmed."""
     return f"if({cell} IN ({literals(MISSING_TOKENS)}), NULL, {cell})"

@@ -31,9 +31,14 @@ def by_week(day_column: str) -> Partitioning:
     return Partitioning("week", f"trunc(CAST({day_column} AS DATE), 'week')")
 
 
-def by_hash(*columns: str, buckets: int = 8) -> Partitioning:
-    """A fixed number of folders, for tables whose key holds no day."""
-    return Partitioning("bucket", f"pmod(xxhash64({', '.join(columns)}), {buckets})")
+def by_date(day_column: str) -> Partitioning:
+    """One folder per day, for the largest tables, in which a revision then rewrites the least."""
+    return Partitioning("day", day_column)
+
+
+def by_hash(*columns: str) -> Partitioning:
+    """As many folders as the table has ``buckets``, for tables whose key holds no day."""
+    return Partitioning("bucket", f"pmod(xxhash64({', '.join(columns)}), {{buckets}})")
 
 
 @dataclass(frozen=True)
@@ -104,6 +109,7 @@ STORED_REPORTS = TableSpec(
     "lon double, infections bigint, deaths bigint, recovered bigint",
     key=(*LOCATION, "obs_date"),
     optional_key=("province", "district"),
+    partitioning=by_date("obs_date"),
 )
 STORED_SERIES = TableSpec(
     "stored_series",
@@ -138,6 +144,13 @@ STORED_NOWCASTS = TableSpec(
     key=("area", "obs_date"),
 )
 
+# What forecast runs have appended. It has no key, since runs may repeat or contradict themselves.
+STORED_FORECASTS = TableSpec(
+    "stored_forecasts",
+    "source_table string, series string, obs_date date, forecast_infections double, "
+    "forecasting_date timestamp_ntz",
+)
+
 STORED_TABLES = (
     STORED_REPORTS,
     STORED_SERIES,

@@ -54,13 +54,45 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
 
     Every matching stored row takes the batch's values, null or smaller ones too, but keeps the
     spelling of its key and its insert-only columns. Other batch rows are inserted.
+    """
+    inserted = _unmatched(stored, batch, _merge_key(spec, "old"), _merge_key(spec, "new"))
+    return _updated(stored, batch, spec).union(inserted.selectExpr(*spec.columns))
+
+
+def changed_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The batch rows that differ from a row they match, or match none and so are ``is_new``."""
+    updatable = [column for column in spec.values if column not in spec.insert_only]
+    old_values, new_values = _structs(updatable)
+    old_key, new_key = _merge_key(spec, "old"), _merge_key(spec, "new")
+    taken_key = [f"taken_{column}" for column in spec.key]
+    new = batch.alias("new")
+    matches = (
+        stored.alias("old")
+        .join(new, _equal(old_key, new_key))
+        .selectExpr(*old_key, f"{old_values} = {new_values}")
+        .toDF(*taken_key, "agrees")
+        .groupBy(*taken_key)
+        .agg(F.bool_and("agrees").alias("all_agree"))
+    )
+    compared = new.join(matches, _equal(new_key, taken_key), "left")
+    return compared.where("all_agree IS NOT TRUE").selectExpr("new.*", "all_agree IS NULL is_new")
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """``upsert`` for the outcome of ``changed_rows``, which reads the stored rows only once."""
+    inserted = changes.where("is_new").selectExpr(*spec.columns)
+    return _updated(stored, changes.where("NOT is_new"), spec).union(inserted)
+
+
+def _updated(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """All stored rows, with the values of the batch row that they match.
 
     Stored keys may repeat without bound. Unlike a full outer join, the left join used here can
     be split when one key is hot, or broadcast when Spark finds the batch small enough.
     """
     old, old_key = stored.alias("old"), _merge_key(spec, "old")
     new, new_key = batch.withColumn("matched", F.lit(True)).alias("new"), _merge_key(spec, "new")
-    updated = old.join(new, _equal(old_key, new_key), "left").selectExpr(
+    return old.join(new, _equal(old_key, new_key), "left").selectExpr(
         *(
             f"old.{column}"
             if column in spec.key + spec.insert_only
@@ -68,30 +100,20 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
             for column in spec.columns
         )
     )
-    taken_key = [f"taken_{column}" for column in spec.key]
-    is_taken = _equal(new_key, taken_key)
-    taken = old.selectExpr(*old_key).toDF(*taken_key).distinct().join(new, is_taken, "left_semi")
-    inserted = new.join(taken, is_taken, "left_anti")
-    return updated.union(inserted.selectExpr(*spec.columns))
 
 
-def changed_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The batch rows that an upsert would insert, or that differ from a row they match."""
-    updatable = [column for column in spec.values if column not in spec.insert_only]
-    old_values, new_values = _structs(updatable)
-    old_key, new_key = _merge_key(spec, "old"), _merge_key(spec, "new")
-    taken_key = [f"taken_{column}" for column in spec.key]
-    new = batch.alias("new")
-    extremes = (
-        stored.alias("old")
-        .join(new, _equal(old_key, new_key), "left_semi")
-        .selectExpr(*old_key, old_values)
-        .toDF(*taken_key, "figures")
-        .groupBy(*taken_key)
-        .agg(F.min("figures").alias("lowest"), F.max("figures").alias("highest"))
-    )
-    all_agree = F.expr(f"lowest = {new_values} AND highest = {new_values}")
-    return new.join(extremes, _equal(new_key, taken_key) & all_agree, "left_anti")
+def _unmatched(
+    stored: DataFrame,
+    batch: DataFrame,
+    old_key: Sequence[str],
+    new_key: Sequence[str],
+    operator: str = "=",
+) -> DataFrame:
+    """The batch rows with a new key. The stored keys are first narrowed to those of the batch."""
+    new, taken_key = batch.alias("new"), [f"taken_{at}" for at in range(len(old_key))]
+    is_taken = _equal(new_key, taken_key, operator)
+    keys = stored.alias("old").selectExpr(*old_key).toDF(*taken_key)
+    return new.join(keys.join(new, is_taken, "left_semi").distinct(), is_taken, "left_anti")
 
 
 # Ways to combine a stored value with an incoming one, as SQL templates.
@@ -128,7 +150,7 @@ def fold(
     wins = f"{new_version} {'<' if rule.oldest_wins else '>'} {old_version}"
     meets = "new.batch_id > old.batch_id"
     outcomes = {
-        "replaces": F.expr(f"old.batch_id IS NULL OR ({meets} AND {wins})"),
+        "replaces": F.expr(f"{meets} AND {wins}"),
         "ties": F.expr(f"{meets} AND {new_version} = {old_version}"),
     }
 
@@ -146,7 +168,9 @@ def fold(
                    greatest(old.batch_id, new.batch_id))"""
         return winner
 
-    joined = stored.alias("old").join(new, _equal(old_key, new_key, "<=>"), "full")
-    return joined.withColumns(outcomes).selectExpr(
+    # A left join and the inserts, since a full outer join could not broadcast a small batch.
+    joined = stored.alias("old").join(new, _equal(old_key, new_key, "<=>"), "left")
+    folded = joined.withColumns(outcomes).selectExpr(
         *(f"{value(column)} AS {column}" for column in spec.columns)
     )
+    return folded.union(_unmatched(stored, new, old_key, new_key, "<=>").selectExpr(*spec.columns))

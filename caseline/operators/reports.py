@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from caseline.operators.columns import compute_once
 from caseline.operators.gates import require_distinct_rows
 from caseline.operators.harmonize import consolidate, harmonize_names
 from caseline.operators.merge import newest_per_key
+from caseline.session import cached
 
 # Each cell that a load reads, with the column it fills and the function that types it.
 CELLS = {
@@ -57,8 +59,11 @@ def conform_lines(lines: DataFrame) -> DataFrame:
 
 def screen_lines(lines: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
     """Type and harmonise every line, and give the ``reason`` why a load cannot use it, if any."""
+    if "malformed_line" not in lines.columns:
+        lines = lines.selectExpr("*", "string(NULL) AS malformed_line")
     reason = f"""
-        CASE WHEN bad_last_update THEN 'bad_date'
+        CASE WHEN malformed_line IS NOT NULL THEN 'malformed_line'
+             WHEN bad_last_update THEN 'bad_date'
              WHEN obs_date IS NULL THEN 'no_date'
              WHEN {" OR ".join(f"bad_{cell}" for cell in _NUMBER_CELLS)} THEN 'bad_number'
              WHEN country IS NULL THEN 'no_country' END"""
@@ -66,14 +71,22 @@ def screen_lines(lines: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
     return screened.drop(*(f"bad_{cell}" for cell in CELLS))
 
 
+def screened_once(lines: DataFrame, rules: Sequence[NameRule]) -> AbstractContextManager[DataFrame]:
+    """Cache the screened lines for a load's batch and its quarantine, which alone needs cells."""
+    original = "if(reason IS NOT NULL, original, NULL) AS original"
+    needed = ("report_date", *STORED_REPORTS.columns, "reason", "malformed_line", original)
+    return cached(screen_lines(lines, rules).selectExpr(*needed))
+
+
 def usable_lines(screened: DataFrame) -> DataFrame:
     """The lines that a load keeps, typed and harmonised."""
-    return screened.where("reason IS NULL").drop("reason", "original")
+    return screened.where("reason IS NULL").drop("reason", "original", "malformed_line")
 
 
 def quarantined_lines(screened: DataFrame) -> DataFrame:
     """The lines that a load drops, with their cells as they landed and the reason."""
-    return screened.where("reason IS NOT NULL").select("report_date", "original.*", "reason")
+    dropped = screened.where("reason IS NOT NULL")
+    return dropped.select("report_date", "original.*", "malformed_line", "reason")
 
 
 def report_editions(screened: DataFrame) -> DataFrame:
@@ -92,4 +105,5 @@ def current_figures(editions: DataFrame) -> DataFrame:
 
 def require_distinct_lines(lines: DataFrame) -> None:
     """Stop if a report repeats a line, which a load would silently count twice."""
-    require_distinct_rows(lines.select("report_date", *CELLS))
+    content = [name for name in lines.columns if name in CELLS or name == "malformed_line"]
+    require_distinct_rows(lines.select("report_date", *content))

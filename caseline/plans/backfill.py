@@ -60,8 +60,10 @@ def resume_backfill(
     logger.info("The backfill resumes at %s and stops at %s.", next_day, missing)
 
     due = F.col("report_date") < missing
-    screened = reports.screen_lines(spread(lines.where(due)), source.rules)
-    with cached(reports.report_editions(screened)) as editions:
+    with (
+        reports.screened_once(spread(lines.where(due)), source.rules) as screened,
+        cached(reports.report_editions(screened)) as editions,
+    ):
         batch = editions.groupBy(*STORED_REPORTS.key).agg(
             *(F.max_by(column, "report_date").alias(column) for column in STORED_REPORTS.values),
             F.min("report_date").alias("first_report"),

@@ -65,7 +65,7 @@ def load_batch(
     ]
     with cached(batch.select(*spec.columns)) as rows:
         require_sound_keys(rows, spec)
-        run_together(target.spark, lambda: table.upsert_changes(table.stage(rows)), *records)
+        run_together(target.spark, lambda: table.upsert(table.stage(rows)), *records)
     return table.read()
 
 
@@ -83,10 +83,12 @@ def load_daily_report(
         logger.warning("There is no daily report recent enough for %s.", run_day)
         day = run_day
     lines = source.report_lines(day, day)
-    screened = _screen(lines, source, target, strict)
-    quarantine = {"quarantine": reports.quarantined_lines(screened)}
-    batch = reports.report_editions(screened)
-    return load_batch(target, STORED_REPORTS, batch, f"{day}", quarantine)
+    if strict:
+        _require_sound_input(lines, target)
+    with reports.screened_once(lines, source.rules) as screened:
+        quarantine = {"quarantine": reports.quarantined_lines(screened)}
+        batch = reports.report_editions(screened)
+        return load_batch(target, STORED_REPORTS, batch, f"{day}", quarantine)
 
 
 def backfill_daily_reports(
@@ -100,18 +102,18 @@ def backfill_daily_reports(
     missing = snapshots.first_missing_day(source.report_days(start_day), start_day)
     logger.info("The backfill from %s stops at %s, which has no report.", start_day, missing)
     lines = spread(source.report_lines(start_day, missing - timedelta(days=1)))
-    screened = _screen(lines, source, target, strict)
-    quarantine = {"quarantine": reports.quarantined_lines(screened)}
-    batch = reports.current_figures(reports.report_editions(screened))
-    table = load_batch(target, STORED_REPORTS, batch, f"backfill-{start_day}", quarantine)
+    if strict:
+        _require_sound_input(lines, target)
+    with reports.screened_once(lines, source.rules) as screened:
+        quarantine = {"quarantine": reports.quarantined_lines(screened)}
+        batch = reports.current_figures(reports.report_editions(screened))
+        table = load_batch(target, STORED_REPORTS, batch, f"backfill-{start_day}", quarantine)
     return Backfill(table, missing)
 
 
-def _screen(lines: DataFrame, source: Landing, target: Warehouse, strict: bool) -> DataFrame:
-    if strict:
-        reports.require_distinct_lines(lines)
-        _require_sound_table(target, STORED_REPORTS)
-    return reports.screen_lines(lines, source.rules)
+def _require_sound_input(lines: DataFrame, target: Warehouse) -> None:
+    reports.require_distinct_lines(lines)
+    _require_sound_table(target, STORED_REPORTS)
 
 
 def _require_sound_table(target: Warehouse, spec: TableSpec) -> None:
@@ -127,7 +129,7 @@ def load_wide_series(source: Landing, target: Warehouse, *, strict: bool = False
     """
     if strict:
         _require_sound_table(target, STORED_SERIES)
-    with cached(wide_sets.judge_sets(source.feed(WIDE_FILES))) as judged:
+    with wide_sets.judged_once(source.feed(WIDE_FILES)) as judged:
         lines = wide_sets.harmonized_lines(judged, source.rules)
         set_aside = {
             "refused": wide_sets.refused_sets(judged),

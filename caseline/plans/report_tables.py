@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseline import files
 from caseline.functions.names import NameRule, blank_as_null
 from caseline.model import LOCATION, STORED_REPORTS
 from caseline.operators import reports
@@ -31,7 +32,8 @@ def write_editions(lines: DataFrame, rules: Sequence[NameRule], target: Warehous
 def split_lines(lines: DataFrame, rules: Sequence[NameRule], target: Warehouse) -> DataFrame:
     """Write every line to either the usable or the quarantined table; return the quarantined.
 
-    The two are the partitions of ``report_lines``, so one pass without a shuffle writes both.
+    The tables are ``report_lines/status=usable`` and ``report_lines/status=quarantined``, so one
+    pass without a shuffle writes both. One that gets no line is an empty table.
     """
     sorted_out = reports.screen_lines(lines, rules).selectExpr(
         "report_date",
@@ -40,14 +42,19 @@ def split_lines(lines: DataFrame, rules: Sequence[NameRule], target: Warehouse)
         "if(reason IS NULL, 'usable', 'quarantined') AS status",
     )
     written = target.rebuild("report_lines", sorted_out, partition_by="status")
-    return written.where("status = 'quarantined'").drop("status")
+    spark, folder = target.spark, target.path("derived", "report_lines")
+    for table in (f"{folder}/status=usable", f"{folder}/status=quarantined"):
+        if not files.exists(spark, table):
+            written.drop("status").limit(0).write.parquet(table)
+    return spark.read.parquet(f"{folder}/status=quarantined")
 
 
 def repair_reports(stored: DataFrame, rules: Sequence[NameRule], target: Warehouse) -> DataFrame:
     """Write ``repaired_reports``: one row per key under the current name rules; return it.
 
-    Rows without a country go, unchanged, to a new run of the log ``reports_without_country``. The
-    stored table is only read, so a stop midway loses nothing.
+    Rows without a country go, unchanged, to the log ``reports_without_country``. Their run is named
+    after their content, so that a retry does not list them again. The stored table is only read,
+    so a stop midway loses nothing.
     """
     blanks = {column: blank_as_null(column) for column in LOCATION}
     original = stored.withColumn("original", F.struct(*stored.columns))
@@ -59,18 +66,21 @@ def repair_reports(stored: DataFrame, rules: Sequence[NameRule], target: Warehou
     written, _ = run_together(
         target.spark,
         lambda: target.rebuild("repaired_reports", repaired),
-        lambda: quarantine.write(f"{len(quarantine.runs()) + 1}", set_aside),
+        lambda: quarantine.write(_fingerprint(set_aside), set_aside),
     )
     return written
 
 
 def repair_in_place(target: Warehouse, rules: Sequence[NameRule]) -> DataFrame:
-    """Replace the warehouse's report table by its repaired copy, as after a change of rules.
-
-    A week in which no row has a country is quarantined like the others, but stays in the table.
-    """
+    """Replace the warehouse's report table by its repaired copy, as after a change of rules."""
     table = target.table(STORED_REPORTS)
     table.recover()
-    repaired = repair_reports(table.read(), rules, target)
-    table.rewrite(repaired, lambda _: repaired)
+    table.replace_all(repair_reports(table.read(), rules, target))
     return table.read()
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """A label that is the same for the same rows in any order."""
+    hashes = "CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28))"
+    count, total = rows.selectExpr("count(*)", f"coalesce(sum({hashes}), 0)").first()
+    return f"{count}-{int(total) % 2**64:016x}"

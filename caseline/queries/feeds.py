@@ -35,7 +35,8 @@ def scan_dated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = working_folder(spark, "report-files")
     write_report_files(read_table(spark, data_dir, DAILY_REPORTS), folder)
     texts = (f"{as_text(cell)} AS {name}" for cell, name in _CELL_NAMES.items())
-    return read_report_files(spark, folder).selectExpr("report_date", *texts)
+    # Landed cells may hold line breaks, and the files just written are whole and of bounded size.
+    return read_report_files(spark, folder, multiline=True).selectExpr("report_date", *texts)
 
 
 REPORT_FILE_LINES_SQL = f"""
@@ -100,7 +101,7 @@ REPORT_CALENDAR_SQL = """
 
 def unpivot_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable wide file as a long row."""
-    lines = readable_rows(wide_csv.parse_wide_files(read_feed(spark, data_dir, WIDE_FILES)))
+    lines = wide_csv.readable_lines(wide_csv.wide_lines(read_feed(spark, data_dir, WIDE_FILES)))
     location = ("country", "province", "lat", "lon")
     long = wide_csv.unpivot_days(lines)
     return long.select("file_id", "line_no", "obs_date", "measure_name", *location, "total")
@@ -109,7 +110,7 @@ def unpivot_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_wide_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three measures of each accepted set side by side, null where a file lacks the cell."""
     judged = wide_sets.judge_sets(read_feed(spark, data_dir, WIDE_FILES))
-    return wide_sets.align_measures(accepted_rows(judged)).drop("fetched_at")
+    return wide_sets.align_measures(wide_sets.accepted_lines(judged)).drop("fetched_at")
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select("source_table", "file_id", "verdict", "data_rows")
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file feed and day, the fetches that were refused and the age of the last good one."""
-    return feed_quality.freshness(feed_quality.audit_files(Landing(spark, data_dir)))
+def feed_freshness(spark: SparkSession, data_dir: str, run_day: date = REPORT_DAY) -> DataFrame:
+    """Per feed and day until the run day, the refused fetches and the age of the last good one."""
+    return feed_quality.freshness(feed_quality.all_fetches(Landing(spark, data_dir)), run_day)
 
 
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """A partitioned Parquet table that batches are merged into.
 
-The table is plain Parquet that any engine can read. Its work folder holds:
+The table is plain Parquet that any engine can read, and it needs nothing outside its own folder:
+one that was restored without its work folder is simply taken up. The work folder holds:
 
-    staging/    the latest batch
-    pending/    the new content of the partitions that the latest batch touched
-    _state      whether ``pending`` is still being copied into the table
+    staging/            the latest batch
+    writes/<id>/new     a write's partitions, until they have moved into the table
+    writes/<id>/old     the partitions that they replaced; nothing reads or removes these
+    _state              the write whose partitions are being moved, if any
 
-Overwriting partitions is not atomic. The new content is therefore written in full first, and a
-writer that finds the copy unfinished repeats it before it does anything else. A table has one
-writer at a time.
+Replacing several partitions is not atomic. They are therefore written in full first, and a writer
+that finds their move unfinished completes it before it does anything else. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseline import files
 from caseline.model import TableSpec
-from caseline.operators.merge import changed_rows, upsert
+from caseline.operators.merge import apply_changes, changed_rows, upsert
 from caseline.session import cached, no_rows
 
-_COPYING = "copying"
 _SETTLED = "settled"
 
 
@@ -43,97 +46,129 @@ def overwrite_partitions(rows: DataFrame, folder: str, column: str) -> None:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in ``folder``. Until its first write it consists of the ``initial`` rows, if any."""
+    """A table in ``folder``. Until its first write it consists of the ``initial`` rows, if any.
+
+    A table that is partitioned by hash gets ``buckets`` folders, by default one per shuffle
+    partition. It stores that number with its first write and keeps it.
+    """
 
     spark: SparkSession
     spec: TableSpec
     folder: str
     work_folder: str
     initial: DataFrame | None = None
+    buckets: int | None = None
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A half-written table is never returned."""
-        state = self._state()
-        if state == _COPYING:
+        if self._open_write():
             raise UnfinishedWrite(f"A write to {self.folder} is unfinished; run its job again.")
-        if state is None:
+        if not self._exists():
             return no_rows(self.spark, self.spec.schema) if self.initial is None else self.initial
         column, reader = self.spec.partitioning.column, self.spark.read.schema(self.spec.schema)
         if partitions is None:
-            return reader.parquet(self.folder).drop(column)
+            return reader.parquet(self.folder).select(*self.spec.columns)
         # Naming the folders spares Spark from listing the files of all other partitions.
-        folders = (f"{self.folder}/{column}={name}" for name in partitions)
-        found = [folder for folder in folders if files.exists(self.spark, folder)]
-        return reader.parquet(*found) if found else no_rows(self.spark, self.spec.schema)
+        found = sorted(set(partitions).intersection(self._partitions()))
+        folders = [f"{self.folder}/{column}={name}" for name in found]
+        return reader.parquet(*folders) if folders else no_rows(self.spark, self.spec.schema)
 
     def stage(self, batch: DataFrame) -> DataFrame:
         """Empty the staging table, refill it with a batch and return it as read back.
 
         Spark knows the size of the staged files, and broadcasts them only if they are small.
         """
-        self._write_part("staging", batch)
-        return self._read_part("staging")
+        staging = f"{self.work_folder}/staging"
+        batch.selectExpr(*self.spec.columns).write.mode("overwrite").parquet(staging)
+        return self.spark.read.schema(self.spec.schema).parquet(staging)
 
     def upsert(self, batch: DataFrame) -> None:
-        """Merge a staged or cached batch with unique keys into the table."""
-        self.rewrite(batch, lambda stored: upsert(stored, batch, self.spec))
+        """Merge a staged or cached batch with unique keys into the table.
 
-    def upsert_changes(self, batch: DataFrame) -> None:
-        """Like ``upsert``, but rewrite only the partitions in which the batch changes something.
-
-        Feeds restate their history with every publication, and most polls bring nothing new.
+        Feeds restate their history with every publication, and most polls bring nothing new. So
+        the batch is compared with the table once, and only partitions that change are rewritten.
         """
-        if self._state() is None:
-            self.upsert(batch)
-            return
         self.recover()
+        if not self._exists():
+            self.replace_partitions(upsert(self.read(), batch, self.spec))
+            return
         with cached(changed_rows(self.read(self._partitions_of(batch)), batch, self.spec)) as news:
-            self.upsert(news)
+            self.rewrite(news, lambda stored: apply_changes(stored, news, self.spec))
 
     def rewrite(
         self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> list[str] | None:
         """Replace the partitions that the ``touched`` rows fall in by ``change(their rows)``.
 
-        The change must leave a row in each of them. Returns their names, or None after the first
-        write, which covers the whole table.
+        Returns their names, or None after the first write, which covers the whole table.
         """
-        if self._state() is None:
-            self.replace_partitions(change(self.read()))
-            return None
         self.recover()
-        partitions = self._partitions_of(touched)
-        if partitions:
-            self._write_part("pending", change(self.read(partitions)))
-            self._set_state(_COPYING)
-            self.recover()
+        partitions = self._partitions_of(touched) if self._exists() else None
+        if partitions != []:
+            self.replace_partitions(change(self.read(partitions)), partitions or ())
         return partitions
 
-    def recover(self) -> None:
-        """Finish copying the pending partitions into the table, if that is outstanding."""
-        if self._state() == _COPYING:
-            self.replace_partitions(self._read_part("pending"))
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite partitions directly, with rows that a rerun can compute without this table."""
-        column, expression = self.spec.partitioning
-        placed = rows.selectExpr(*self.spec.columns, f"{expression} AS {column}")
-        overwrite_partitions(placed, self.folder, column)
-        self._set_state(_SETTLED)
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self.recover()
+        self.replace_partitions(rows, self._partitions())
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        expression = self.spec.partitioning.expression
-        return rows.selectExpr(f"collect_set(string({expression}))").first()[0]
+    def replace_partitions(self, rows: DataFrame, cleared: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty any other ``cleared`` ones."""
+        self.recover()
+        files.claim(self.spark, self.folder)
+        write, column = uuid.uuid4().hex, self.spec.partitioning.column
+        new = f"{self.work_folder}/writes/{write}/new"
+        placed = rows.selectExpr(*self.spec.columns, f"{self._placement()} AS {column}")
+        placed.hint("rebalance", column).write.partitionBy(column).parquet(new)
+        for name in set(cleared).difference(self._partitions(new)):
+            files.write_text(self.spark, f"{new}/{column}={name}/_empty", "")
+        files.write_text(self.spark, f"{new}/_buckets", f"{self._bucket_count()}")
+        files.write_text(self.spark, f"{self.work_folder}/_state", write)
+        self.recover()
 
-    def _read_part(self, part: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(f"{self.work_folder}/{part}")
+    def recover(self) -> None:
+        """Finish moving a write's partitions into the table, if that is outstanding."""
+        write = self._open_write()
+        if not write:
+            return
+        spark, folder = self.spark, self.folder
+        if not files.exists(spark, write):
+            raise UnfinishedWrite(f"{folder} is half written, and {write} is lost.")
+        waiting = files.glob(spark, f"{write}/new/{{*=*,_buckets}}")
+        names = list(map(posixpath.basename, waiting))
+        # All old files leave before a new one arrives, so that a repeat cannot mix them up.
+        if not files.exists(spark, f"{write}/_vacated"):
+            files.move_all(spark, {f"{folder}/{name}": f"{write}/old/{name}" for name in names})
+            files.write_text(spark, f"{write}/_vacated", "")
+        files.move_all(spark, {f"{write}/new/{name}": f"{folder}/{name}" for name in names})
+        files.write_text(spark, f"{self.work_folder}/_state", _SETTLED)
+
+    def _exists(self) -> bool:
+        return files.exists(self.spark, self.folder)
+
+    def _open_write(self) -> str | None:
+        state = files.read_text(self.spark, f"{self.work_folder}/_state")
+        return f"{self.work_folder}/writes/{state}" if state and state != _SETTLED else None
+
+    def _partitions(self, folder: str | None = None) -> list[str]:
+        """The names of the partitions. Data in any other layout would be missed, and is refused."""
+        prefix = f"{self.spec.partitioning.column}="
+        entries = files.glob(self.spark, f"{folder or self.folder}/[^_.]*")
+        names = list(map(posixpath.basename, entries))
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(
+                f"{self.folder} is not laid out as {prefix}...; "
+                "use its parent folder as the snapshot of a new warehouse."
+            )
+        return [name.removeprefix(prefix) for name in names]
 
-    def _write_part(self, part: str, rows: DataFrame) -> None:
-        writer = rows.selectExpr(*self.spec.columns).write.mode("overwrite")
-        writer.parquet(f"{self.work_folder}/{part}")
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return rows.selectExpr(f"collect_set(string({self._placement()}))").first()[0]
 
-    def _state(self) -> str | None:
-        return files.read_text(self.spark, f"{self.work_folder}/_state")
+    def _placement(self) -> str:
+        return self.spec.partitioning.expression.format(buckets=self._bucket_count())
 
-    def _set_state(self, state: str) -> None:
-        files.write_text(self.spark, f"{self.work_folder}/_state", state)
+    def _bucket_count(self) -> int:
+        stored = files.read_text(self.spark, f"{self.folder}/_buckets")
+        return int(stored or self.buckets or self.spark.conf.get("spark.sql.shuffle.partitions"))

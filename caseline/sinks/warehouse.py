@@ -1,7 +1,7 @@
 """The target of every job: one folder with all that the jobs write.
 
     tables/<table>.parquet  merged tables
-    work/<table>            each table's staging area
+    work/<table>            each table's staging area, and the partitions that merges replaced
     logs/<log>/run=...      refused files, quarantined lines, ledgers, forecast histories
     derived/<name>          tables that are rebuilt from others
     extracts/<name>         published CSV
@@ -29,12 +29,14 @@ class Warehouse:
     """A warehouse folder.
 
     Its tables start from the ``<table>.parquet`` found in ``snapshot_dir``, which is only read.
-    Tables that have no snapshot start empty.
+    Tables that have no snapshot start empty. New tables that are partitioned by hash get
+    ``buckets`` folders.
     """
 
     spark: SparkSession
     folder: str
     snapshot_dir: str | None = None
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.snapshot_dir and not files.exists(self.spark, self.snapshot_dir):
@@ -50,8 +52,8 @@ class Warehouse:
         initial = None
         if self.snapshot_dir and has_table(self.spark, self.snapshot_dir, spec):
             initial = read_table(self.spark, self.snapshot_dir, spec)
-        folder = table_path(self.path("tables"), spec)
-        return StoredTable(self.spark, spec, folder, self.path("work", spec.name), initial)
+        folder, work_folder = table_path(self.path("tables"), spec), self.path("work", spec.name)
+        return StoredTable(self.spark, spec, folder, work_folder, initial, self.buckets)
 
     def read_tables(self, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
         """The current rows of several tables."""

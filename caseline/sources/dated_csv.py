@@ -8,15 +8,19 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseline import files
+from caseline.functions import cells
 from caseline.functions.dates import report_file_day
-from caseline.operators.columns import stack
+from caseline.operators.columns import compute_once, stack
 from caseline.session import no_rows
 
 # The two known layouts: each header, in file order, and the column it fills.
@@ -52,29 +56,70 @@ FILE_PATTERN = "[0-9][0-9]-[0-9][0-9]-[0-9][0-9][0-9][0-9].csv"
 # RFC 4180: quotes are doubled and a quoted cell may span lines.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 
+# How much of a file is read to find its header and whether a line follows it.
+_START_BYTES = 8192
+
 
 class LayoutError(ValueError):
     """A report file's header lacks a required column or names one twice."""
 
 
+class ReportFile(NamedTuple):
+    """A file, the day that it is named after, its first line, and whether others follow."""
+
+    uri: str
+    day: date
+    header: str
+    has_lines: bool
+
+
+def report_files(
+    spark: SparkSession, paths: str | Sequence[str], first_day: date, last_day: date
+) -> list[ReportFile]:
+    """The non-blank report files at or below ``paths`` that are named after the given days.
+
+    Only the first few kilobytes of each are read, and files for other days are not opened.
+    """
+    listing = spark.read.format("binaryFile").load(
+        paths, recursiveFileLookup=True, pathGlobFilter=FILE_PATTERN
+    )
+    day = report_file_day("_metadata.file_name")
+    due = listing.where(day.between(first_day.isoformat(), last_day.isoformat()))
+    # Only file names are collected, which Spark's own listing holds in the same place anyway.
+    named = due.select("_metadata.file_path", day).collect()
+    starts = files.read_starts(spark, [unquote(uri) for uri, _ in named], _START_BYTES)
+    found = []
+    for (uri, named_day), start in zip(named, starts):
+        if lines := re.findall(r"[^\r\n]+", start.decode("utf-8-sig", "replace")):
+            has_lines = len(lines) > 1 or len(start) == _START_BYTES
+            found.append(ReportFile(uri, named_day, lines[0], has_lines))
+    return found
+
+
 def read_report_files(
     spark: SparkSession,
     paths: str | Sequence[str],
     first_day: date = date.min,
     last_day: date = date.max,
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
     """The lines of the report files at or below ``paths`` that are named after the given days.
 
     Cells stay text, under the column names of the landed report table. ``report_date`` comes
-    from the file's name and ``arrived_at`` from its modification time. Files for other days are
-    not opened.
+    from the file's name and ``arrived_at`` from its modification time.
+
+    Each line is one record, so a large file is read by many tasks and damage stays within its
+    line. A line with too many or too few cells, or with broken quoting, has no cells but its text
+    in ``malformed_line``. With ``multiline``, quoted cells may hold line breaks instead; each file
+    is then one task, and a record that does not fit the header fails the read.
     """
-    cells = ", ".join(f"{column} string" for column in _COLUMNS)
-    scans = [no_rows(spark, f"report_date date, arrived_at timestamp_ntz, {cells}")]
-    # Only file names are collected, which Spark's own listing holds in the same place anyway.
-    for header, files in _files_by_header(spark, paths, first_day, last_day).collect():
-        scans.append(_read_layout(spark, header, files))
-    return stack(scans)
+    by_header = defaultdict(list)
+    for file in report_files(spark, paths, first_day, last_day):
+        by_header[file.header].append(file.uri)
+    texts = ", ".join(f"{column} string" for column in (*_COLUMNS, "malformed_line"))
+    nothing = no_rows(spark, f"report_date date, arrived_at timestamp_ntz, {texts}")
+    return stack([nothing, *(_read_layout(spark, *each, multiline) for each in by_header.items())])
 
 
 def literal_path(uri: str) -> str:
@@ -82,43 +127,28 @@ def literal_path(uri: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(uri))
 
 
-def _files_by_header(
-    spark: SparkSession, paths: str | Sequence[str], first_day: date, last_day: date
-) -> DataFrame:
-    lines = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=FILE_PATTERN)
-    day = report_file_day("_metadata.file_name")
-    # Only lines that could be a header keep their text, so each file shrinks to two rows at once.
-    return (
-        lines.where(day.between(first_day.isoformat(), last_day.isoformat()))
-        .where("_metadata.file_block_start = 0 AND value <> ''")
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "if(contains(value, 'Confirmed') OR contains(value, 'Deaths'), value, '') AS header",
-            "monotonically_increasing_id() AS position",
-        )
-        .groupBy("file", "header")
-        .agg(F.min("position").alias("position"))
-        .groupBy("file")
-        .agg(F.min_by("header", "position").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file"))
-    )
-
-
-def _read_layout(spark: SparkSession, header: str, files: Sequence[str]) -> DataFrame:
+def _read_layout(spark: SparkSession, header: str, uris: list[str], multiline: bool) -> DataFrame:
     names = next(csv.reader([header]))
     columns = [_COLUMN_OF.get(name, f"unused_{at}") for at, name in enumerate(names)]
     if absent := _REQUIRED.difference(columns):
-        raise LayoutError(f"{files[0]} has no column for {', '.join(sorted(absent))}.")
+        raise LayoutError(f"{uris[0]} has no column for {', '.join(sorted(absent))}.")
     if len(set(columns)) < len(columns):
-        raise LayoutError(f"{files[0]} names a column twice: {header}")
-    reader = spark.read.schema(", ".join(f"{column} string" for column in columns))
-    return (
-        reader.options(**READ_OPTIONS)
-        .csv([literal_path(file) for file in files])
-        .select(
-            report_file_day("_metadata.file_name").alias("report_date"),
-            F.expr("CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS arrived_at"),
-            *(F.expr(name if name in columns else f"string(NULL) AS {name}") for name in _COLUMNS),
-        )
+        raise LayoutError(f"{uris[0]} names a column twice: {header}")
+    paths, known = list(map(literal_path, uris)), [name for name in columns if name in _COLUMNS]
+    origin = (
+        report_file_day("_metadata.file_name").alias("report_date"),
+        F.expr("CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS arrived_at"),
+    )
+    if multiline:
+        reader = spark.read.schema(", ".join(f"{column} string" for column in columns))
+        return reader.options(**READ_OPTIONS, mode="FAILFAST").csv(paths).select(*origin, *known)
+
+    lines = spark.read.text(paths).where(~F.col("value").isin("", header)).select(*origin, "value")
+    fits = f"array_size(fields) = {len(columns)}"
+    contents = {name: cells.unquoted(f"get(fields, {columns.index(name)})") for name in known}
+    return compute_once(lines, fields=cells.csv_fields("value")).selectExpr(
+        "report_date",
+        "arrived_at",
+        *(f"if({fits}, nullif({cell}, ''), NULL) AS {name}" for name, cell in contents.items()),
+        f"if({fits}, NULL, value) AS malformed_line",
     )

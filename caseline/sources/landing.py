@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from caseline.functions.dates import iso_day_in, report_file_day
+from caseline.functions.dates import iso_day_in
 from caseline.functions.literals import literal
 from caseline.functions.names import NameRule
 from caseline.model import (
@@ -35,7 +35,14 @@ from caseline.model import (
 )
 from caseline.session import no_rows
 from caseline.sources import dated_csv
-from caseline.sources.tables import has_table, read_feed, read_name_rules, read_table, table_path
+from caseline.sources.tables import (
+    MAX_NAME_RULES,
+    has_table,
+    read_feed,
+    read_name_rules,
+    read_table,
+    table_path,
+)
 
 _FILE_PATTERNS = {
     DAILY_REPORTS: dated_csv.FILE_PATTERN,
@@ -56,11 +63,16 @@ class Landing:
 
     With ``fetched_since``, batch jobs skip the downloads before that time. If files land as they
     are fetched, the start of the last finished run gives the same tables as the whole archive.
+
+    Set ``multiline_reports`` if cells of the daily report files hold line breaks, and
+    ``max_name_rules`` to accept a longer table of name rules.
     """
 
     spark: SparkSession
     folder: str
     fetched_since: datetime | None = None
+    multiline_reports: bool = False
+    max_name_rules: int = MAX_NAME_RULES
 
     def feed(self, spec: TableSpec) -> DataFrame:
         """What has landed for a feed."""
@@ -76,25 +88,28 @@ class Landing:
     def report_days(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The ``report_date`` of each report within the given days, maybe many times over.
 
-        Report files are only listed, not opened.
+        A file that has only its header is no report.
         """
         if self._has_table(DAILY_REPORTS):
             return self.report_lines(first_day, last_day).select("report_date")
-        day = report_file_day("_metadata.file_name").alias("report_date")
-        return self._downloads(DAILY_REPORTS).select(day).where(_dated(first_day, last_day))
+        found = dated_csv.report_files(self.spark, self._files(DAILY_REPORTS), first_day, last_day)
+        days = F.lit(sorted({file.day for file in found if file.has_lines})).cast("array<date>")
+        return self.spark.range(1).select(F.explode(days).alias("report_date"))
 
     def report_lines(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The lines of the daily reports dated within the given days."""
         if not self._has_table(DAILY_REPORTS):
             folder = self._files(DAILY_REPORTS)
-            return dated_csv.read_report_files(self.spark, folder, first_day, last_day)
+            return dated_csv.read_report_files(
+                self.spark, folder, first_day, last_day, multiline=self.multiline_reports
+            )
         return read_table(self.spark, self.folder, DAILY_REPORTS).where(_dated(first_day, last_day))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of whatever lands.
 
         Report files arrive as a single column ``file``, since their layouts can only be told
-        apart in a batch; the streaming jobs read them with the batch reader.
+        apart in a batch; ``opened`` reads them.
         """
         reader = self.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch:
@@ -107,6 +122,13 @@ class Landing:
             return downloads.selectExpr("_metadata.file_path AS file")
         return _as_landed(downloads, spec)
 
+    def opened(self, batch: DataFrame) -> DataFrame:
+        """A micro-batch itself, or the lines of the report files if it lists such files."""
+        if batch.columns != ["file"]:
+            return batch
+        paths = [dated_csv.literal_path(row.file) for row in batch.collect()]
+        return dated_csv.read_report_files(self.spark, paths, multiline=self.multiline_reports)
+
     @property
     def scope(self) -> str:
         """A label for the downloads that are read, under which loads list those they refuse."""
@@ -115,7 +137,7 @@ class Landing:
     @cached_property
     def rules(self) -> list[NameRule]:
         """The folder's table of name rules, or the standard rules if it has none."""
-        return read_name_rules(self.spark, self.folder)
+        return read_name_rules(self.spark, self.folder, self.max_name_rules)
 
     def region_codes(self) -> DataFrame:
         """The folder's table of county region codes; without one, no county has a code."""

@@ -10,7 +10,6 @@ from caseline import files
 from caseline.functions.names import STANDARD_RULES, NameRule
 from caseline.model import NAME_RULES, TableSpec
 
-# The rules become one CASE expression per set, so there can only be a modest number of them.
 MAX_NAME_RULES = 1000
 
 # Scans with at most this many splits per core are spread before parsing. The limit is higher for
@@ -61,11 +60,17 @@ def _spread(scan: DataFrame, splits_per_core: float) -> DataFrame:
     return scan.repartition(max(cores, splits)) if splits <= splits_per_core * cores else scan
 
 
-def read_name_rules(spark: SparkSession, data_dir: str) -> list[NameRule]:
-    """The folder's table of name rules, or the standard rules if it has none."""
+def read_name_rules(
+    spark: SparkSession, data_dir: str, max_rules: int = MAX_NAME_RULES
+) -> list[NameRule]:
+    """The folder's table of name rules, or the standard rules if it has none.
+
+    The rules become one CASE expression per set, which every name runs through. A table of more
+    than ``max_rules`` is therefore an error.
+    """
     if not has_table(spark, data_dir, NAME_RULES):
         return list(STANDARD_RULES)
-    rules = read_table(spark, data_dir, NAME_RULES).take(MAX_NAME_RULES + 1)
-    if len(rules) > MAX_NAME_RULES:
-        raise ValueError(f"{NAME_RULES.name} may hold at most {MAX_NAME_RULES} rules.")
+    rules = read_table(spark, data_dir, NAME_RULES).take(max_rules + 1)
+    if len(rules) > max_rules:
+        raise ValueError(f"{NAME_RULES.name} may hold at most {max_rules} rules.")
     return [NameRule(*rule) for rule in rules]

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from caseline.model import TableSpec
+from caseline import files
+from caseline.model import TableSpec, by_date, by_hash
 from caseline.operators.gates import GateError
 from caseline.operators.merge import upsert
 from caseline.plans.loads import load_batch
-from caseline.sinks import table as table_module
 from caseline.sinks.table import UnfinishedWrite
+from caseline.sinks.warehouse import Warehouse
 from tests.support.builders import frame, write_table
 from tests.support.compare import assert_same_rows, file_versions, rows_of
 
@@ -98,25 +100,55 @@ def test_restated_figures_leave_their_week_untouched(spark, warehouse, tmp_path)
     assert file_versions(folder) == settled
 
 
-def test_a_stop_while_partitions_are_replaced_loses_no_rows(spark, warehouse, monkeypatch):
-    table = warehouse.table(SPEC)
-    bystander, revised = ("Spain", None, MARCH, None, 1), ("Italy", None, MARCH, None, 2)
-    table.upsert(figures(spark, [bystander, ("Italy", None, MARCH, None, 1)]))
-    overwrite = table_module.overwrite_partitions
+@pytest.mark.parametrize("first_write", [True, False])
+@pytest.mark.parametrize("stop_at", [f"old/week={APRIL}", f"figures.parquet/week={APRIL}"])
+def test_a_stop_while_partitions_are_replaced_loses_no_rows(
+    spark, warehouse, tmp_path, monkeypatch, first_write, stop_at
+):
+    bystanders = [("Spain", None, day, None, 1) for day in (MARCH, APRIL)]
+    revised = [("Italy", None, day, None, 2) for day in (MARCH, APRIL)]
+    write_table(tmp_path, SPEC, [*bystanders, ("Italy", None, MARCH, None, 1)])
+    table, move = warehouse.table(SPEC), files.move
+    if not first_write:
+        table.upsert(figures(spark, []))
 
-    def lose_rows_and_stop(rows, *where):
-        overwrite(rows.where("country = 'Italy'"), *where)
-        raise InterruptedError
+    def stop_midway(session, source, destination):
+        if destination.endswith(f"{APRIL}" if first_write else stop_at):
+            raise InterruptedError
+        move(session, source, destination)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table_module, "overwrite_partitions", lose_rows_and_stop)
-        table.upsert(figures(spark, [revised]))
+        patch.setattr(files, "move", stop_midway)
+        table.upsert(figures(spark, revised))
     with pytest.raises(UnfinishedWrite):
         table.read()
 
     unrelated = ("Italy", None, MAY, None, 3)
     table.upsert(figures(spark, [unrelated]))
-    assert_same_rows(rows_of(table.read()), [bystander, revised, unrelated])
+    assert_same_rows(rows_of(table.read()), [*bystanders, *revised, unrelated])
+
+
+def test_a_table_restored_without_its_work_folder_keeps_its_history(spark, warehouse, tmp_path):
+    history, news = ("Chad", None, MARCH, None, 1), ("Italy", None, MARCH, None, 2)
+    load_batch(warehouse, SPEC, figures(spark, [history]), "1", {})
+    shutil.copytree(warehouse.path("tables"), tmp_path / "restored/tables")
+    restored = Warehouse(spark, str(tmp_path / "restored"))
+
+    assert rows_of(restored.table(SPEC).read()) == [history]
+    merged = load_batch(restored, SPEC, figures(spark, [news]), "2", {})
+    assert_same_rows(rows_of(merged), [history, news])
+    with pytest.raises(ValueError, match="not laid out"):
+        restored.table(replace(SPEC, partitioning=by_date("obs_date"))).upsert(merged)
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, warehouse):
+    spec = replace(SPEC, partitioning=by_hash("country"))
+    for buckets in (3, 5):
+        table = replace(warehouse, buckets=buckets).table(spec)
+        rows = [(f"Land {number}", None, MARCH, None, buckets) for number in range(30)]
+        table.upsert(figures(spark, rows))
+        assert_same_rows(rows_of(table.read()), rows)
+        assert len(list(Path(table.folder).glob("bucket=*"))) == 3
 
 
 def test_an_empty_batch_creates_an_empty_table_and_changes_no_other(spark, warehouse):

@@ -8,10 +8,13 @@ from datetime import date
 import pytest
 
 from caseline.model import STORED_REPORTS
-from caseline.operators.merge import upsert
+from caseline.operators.merge import FoldRule, apply_changes, fold, upsert
 from caseline.queries import feeds, forecasts, names, quality, revisions, series
 from caseline.session import no_rows
 from caseline.sources.landing import Landing
+from caseline.sources.tables import read_table
+from caseline.streaming.reports import ReportStream
+from tests.support.builders import frame
 
 
 @pytest.fixture
@@ -29,11 +32,11 @@ def plan(capsys, setting):
     ("query", "keyed_shuffles", "python_steps"),
     [
         (feeds.conform_daily_reports, 0, 0),
-        (feeds.unpivot_wide_files, 0, 0),
+        (feeds.unpivot_wide_files, 3, 0),
         (feeds.conform_count_workbooks, 0, 1),
-        (quality.landed_file_audit, 0, 4),
+        (quality.landed_file_audit, 3, 4),
         (feeds.running_totals, 1, 1),
-        (feeds.align_wide_measures, 2, 0),
+        (feeds.align_wide_measures, 6, 0),
         (names.location_name_map, 1, 0),
         (quality.cross_source_reconciliation, 1, 0),
         (revisions.reports_as_known_at, 2, 0),
@@ -71,6 +74,21 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan):
     assert "remark" not in plan(revisions.reporting_lag_profile(spark, sample_dir))
 
 
+def test_known_changes_are_applied_in_one_scan(spark, sample_dir, plan):
+    rows = [{"country": name, "obs_date": date(2020, 3, 1)} for name in ("Italy", "Utopia")]
+    changes = frame(spark, STORED_REPORTS.schema, rows).selectExpr("*", "country > 'J' AS is_new")
+    merged = apply_changes(read_table(spark, sample_dir, STORED_REPORTS), changes, STORED_REPORTS)
+    assert plan(merged).count("FileScan") == 1
+
+
+def test_a_small_micro_batch_is_folded_without_shuffling_the_table(spark, sample_dir, plan):
+    stored = read_table(spark, sample_dir, STORED_REPORTS)
+    live = stored.selectExpr("*", "obs_date AS report_date", "0L AS batch_id")
+    batch = frame(spark, ReportStream.table.schema, [{"country": "Italy"}])
+    text = plan(fold(live, batch, 1, ReportStream.table, FoldRule(["report_date"])))
+    assert re.search("BroadcastHashJoin .* LeftOuter", text) and "FullOuter" not in text
+
+
 def test_a_hot_stored_key_is_split_over_several_tasks(spark, plan, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
