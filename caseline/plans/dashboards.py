@@ -43,7 +43,7 @@ def build_dashboards(tables: Mapping[TableSpec, DataFrame], target: Warehouse) -
 
     trend     every place's daily totals, new cases, weekly growth and case fatality
     headline  every place's latest trend row
-    leaders   per table and level, the ten places with the most new infections in their last week
+    leaders   per table and level, the ten places with the most new infections in the last week
     map       the latest figures of every report location that has coordinates
     """
     trend, located = run_together(
@@ -52,14 +52,28 @@ def build_dashboards(tables: Mapping[TableSpec, DataFrame], target: Warehouse) -
         lambda: target.rebuild("dashboard_map", map_points(tables[STORED_REPORTS])),
     )
     headline = target.rebuild("dashboard_headline", trend.where("is_latest"))
-    board = Window.partitionBy("source_table", "level")
-    ranking = board.orderBy(F.desc("new_infections_7d"), "place")
-    ranked = headline.withColumn("rank_no", F.row_number().over(ranking))
-    leaders = target.rebuild("dashboard_leaders", ranked.where(f"rank_no <= {LEADERS}"))
+    leaders = target.rebuild("dashboard_leaders", leader_boards(trend))
     datasets = {"trend": trend, "headline": headline, "leaders": leaders, "map": located}
     return stack_labelled("dataset", datasets)
 
 
+def leader_boards(trend: DataFrame) -> DataFrame:
+    """The latest rows of the places with the most new infections in their table's last seven days.
+
+    ``new_infections_7d`` covers those days, and a place without a figure in them is not ranked.
+    """
+    last_days = trend.groupBy("source_table").agg(F.max("obs_date").alias("last_day"))
+    last_week = (
+        trend.join(F.broadcast(last_days), "source_table")
+        .where("datediff(last_day, obs_date) < 7")
+        .withColumn("new_infections_7d", F.sum("new_infections").over(Window.partitionBy(*_PLACE)))
+    )
+    board = Window.partitionBy("source_table", "level")
+    rank = F.row_number().over(board.orderBy(F.desc("new_infections_7d"), "place"))
+    ranked = last_week.where("is_latest").withColumn("rank_no", rank).drop("last_day")
+    return ranked.where(f"rank_no <= {LEADERS}")
+
+
 def trend_lines(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """One row per table, level, place and day.
 
