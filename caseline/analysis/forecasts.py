@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseline.functions.dates import by_day, value_days_later
-from caseline.model import COUNTY, LOCATION
+from caseline.functions.names import cut_name
+from caseline.model import COUNTY, LOCATION, STORED_FORECASTS, TableSpec
 from caseline.operators.forecast import (
     HORIZON,
     WINDOW,
@@ -18,7 +20,7 @@ from caseline.operators.forecast import (
     training_windows,
 )
 from caseline.operators.pooled import PooledModel, with_paces
-from caseline.operators.series import latest_days, location_days
+from caseline.operators.series import SERIES, daily_totals, latest_days, location_days, series_rows
 
 
 def location_curves(stored_reports: DataFrame) -> DataFrame:
@@ -119,3 +121,31 @@ def pooled_forecast(counties: DataFrame, last_training_day: date) -> DataFrame:
     return forecasts.join(held_out, [*COUNTY, "obs_date"], "left").select(
         *COUNTY, "obs_date", "last_infections", "actual_infections", "forecast_infections"
     )
+
+
+def run_errors(history: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Per stored run and horizon, how far its forecasts were from the figures reported later.
+
+    Horizon 1 is a series' first day in the run. Identical rows count once. A forecast is
+    ``scored`` if it is finite and its day has been reported; ``mape`` needs a positive figure.
+    """
+    reported = daily_totals(series_rows(tables).withColumn("series", cut_name("series")))
+    first_day = F.min("obs_date").over(Window.partitionBy(*SERIES, "forecasting_date"))
+    finite = "abs(forecast_infections) < double('infinity')"
+    return (
+        history.select(*STORED_FORECASTS.columns)
+        .where("series IS NOT NULL")
+        .distinct()
+        .withColumn("horizon", F.datediff("obs_date", first_day) + 1)
+        .join(reported, [*SERIES, "obs_date"], "left")
+        .withColumn("error", F.expr(f"if({finite}, forecast_infections - infections, NULL)"))
+        .groupBy("source_table", "forecasting_date", "horizon")
+        .agg(
+            F.expr("count(*) AS forecasts"),
+            F.expr("count(error) AS scored"),
+            F.expr("avg(abs(error)) AS mae"),
+            F.expr("sqrt(avg(error * error)) AS rmse"),
+            F.expr("avg(error) AS bias"),
+            F.expr("avg(if(infections > 0, 100 * abs(error) / infections, NULL)) AS mape"),
+        )
+    )

@@ -13,6 +13,7 @@ from caseline.model import (
     STORED_TOTALS,
 )
 from caseline.operators.regions import with_region_codes
+from caseline.plans.districts import link_districts
 from caseline.plans.report_tables import repair_reports
 from caseline.queries import common_sql as sql
 from caseline.sinks.warehouse import Warehouse
@@ -120,6 +121,28 @@ REPAIRED_REPORTS_SQL = f"""
 """
 
 
+def link_district_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's series, joined with the days on which it was reported as a province."""
+    return link_districts(read_table(spark, data_dir, STORED_REPORTS), Warehouse.fresh(spark))
+
+
+LINKED_DISTRICTS_SQL = f"""
+    WITH located AS (
+        SELECT * REPLACE (nullif(province, '') AS province, nullif(district, '') AS district)
+        FROM stored_reports WHERE country IS NOT NULL),
+    homes AS (
+        SELECT *, left(district || ', ' || province, 99) AS old_name
+        FROM (SELECT DISTINCT country, province, district FROM located)
+        QUALIFY count(*) OVER (PARTITION BY country, old_name) = 1)
+    SELECT r.country, coalesce(h.province, r.province) AS province,
+        coalesce(h.district, r.district) AS district, obs_date, {sql.SUMMED_COUNTS},
+        count(old_name) AS moved_rows
+    FROM located r LEFT JOIN homes h
+        ON r.country = h.country AND if(r.district IS NULL, r.province, NULL) = old_name
+    GROUP BY ALL
+"""
+
+
 def enrich_county_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county row with its region code and the number of codes that the lookup offers."""
     counties = read_table(spark, data_dir, STORED_COUNTIES)

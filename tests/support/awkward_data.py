@@ -59,6 +59,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         model.FEATURE_FILES: _with_ids(rng, _feature_files(rng)),
         **_stored_tables(rng),
     }
+    tables[model.STORED_FORECASTS] = _forecast_history(random.Random(seed), tables)
     for spec, rows in tables.items():
         shuffled = list(rows)
         rng.shuffle(shuffled)
@@ -66,6 +67,20 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
             write_table(folder, spec, shuffled[part::PARTS], f"{part}")
 
 
+def _forecast_history(rng, tables):
+    """Runs that repeat and contradict themselves, with names that are null or no longer stored."""
+    values = [None, float("nan"), float("inf"), -float("inf"), 0.0, -3.5, 12.25, 1e6]
+    runs = [datetime(2020, 4, day, 21) for day in (20, 21, 22)]
+    rows = []
+    for spec in model.SERIES_COLUMNS:
+        for stored in rng.sample(list(tables[spec]), 25):
+            day, names = stored[spec.columns.index("obs_date")], [stored[0]] * 4 + [None, "Gone"]
+            for _ in range(6):
+                row = (spec.name, rng.choice(names), day, rng.choice(values), rng.choice(runs))
+                rows += [row] * rng.choice([1, 1, 2])
+    return rows
+
+
 def _days(first: date, count: int) -> list[date]:
     return [first + timedelta(n) for n in range(count)]
 

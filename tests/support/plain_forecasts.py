@@ -56,19 +56,20 @@ def _county(row):
     return row.federal_state, row.county
 
 
-def forecast_infections(data_dir, run_time):
-    def cut_name(row):
-        name = next(iter(vars(row).values()))
-        return (name and name[:99],)
+def _cut_name(row):
+    name = next(iter(vars(row).values()))
+    return (name and name[:99],)
+
 
+def forecast_infections(data_dir, run_time):
     for source in ("stored_reports", "stored_series", "stored_totals", "stored_states"):
-        for key, series in _series(table(data_dir, source), cut_name).items():
+        for key, series in _series(table(data_dir, source), _cut_name).items():
             yield from ((source, *key, day, value, run_time) for _, day, value in _forecast(series))
 
 
 def forecast_history_append(data_dir, run_times):
     for run_time in set(run_times):
-        for key, series in _countries(data_dir, "stored_reports"):
+        for key, series in _series(table(data_dir, "stored_reports"), _cut_name).items():
             for _, day, value in _forecast(series, run_time.date()):
                 yield *key, run_time, day, value
 
