@@ -41,6 +41,7 @@ from caseline.sources.geojson import AREA_FEEDS
 from caseline.sources.landing import Landing
 from caseline.streaming import downloads, reports
 from caseline.streaming.forecasts import ForecastStream
+from caseline.streaming.publication import stream_and_publish
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -80,7 +81,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _places(spark: SparkSession, options: argparse.Namespace) -> tuple[Landing, Warehouse]:
-    return Landing(spark, options.landing), Warehouse(spark, options.warehouse, options.snapshot)
+    source = Landing(spark, options.landing, multiline_reports=options.multiline_reports)
+    return source, Warehouse(spark, options.warehouse, options.snapshot, options.buckets)
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,13 +107,19 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Follow a feed with a streaming job."""
+    """Follow a feed with a streaming job, which also keeps the feed's stored table current."""
     source, target = _places(spark, options)
-    job = STREAMS[options.job](target, source.rules)
+    job = STREAMS[options.job](target, source.rules, update_stored=True)
     job.start(source, options.interval, options.files_per_batch).awaitTermination()
     return job.result()
 
 
+def _stream_sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Stream all new polls into the stored tables, then run the forecast and the extracts."""
+    run_time = options.run_time or datetime.now().replace(microsecond=0)
+    return stream_and_publish(*_places(spark, options), run_time)
+
+
 def _database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the state or county feed, or any stored table, into a SQL database."""
     database = Database(spark, **json.loads(options.connection.read_text()))
@@ -161,6 +169,10 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--landing", required=True, help="the folder in which the feeds land")
             sub.add_argument("--warehouse", required=True, help="the folder that the jobs write to")
             sub.add_argument("--snapshot", help="a folder of stored tables to start from")
+            sub.add_argument("--buckets", type=int, help="folders of new hash-partitioned tables")
+            sub.add_argument(
+                "--multiline-reports", action="store_true", help="report cells hold line breaks"
+            )
         return sub
 
     sync = command("sync", _sync)
@@ -180,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep polling, for example every '30 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
+    command("stream-sync", _stream_sync).add_argument("--run-time", type=datetime.fromisoformat)
+
     database = command("database", _database)
     database.add_argument("name", choices=[*_AREA_FEEDS, *_TABLES])
     database.add_argument(

@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseline.model import STORED_TOTALS, TableSpec, by_hash
 from caseline.operators.forecast import WINDOW, fit_series, project
-from caseline.operators.merge import upsert
+from caseline.operators.merge import newest_per_key
 from caseline.operators.series import latest_days
 from caseline.session import cached
+from caseline.sources.landing import Landing
 from caseline.streaming.base import StreamJob
 
 _SERIES = ["country"]
+_REVISION_ORDER = ["landed_at", "file", "infections"]
 
 
 class ForecastStream(StreamJob):
-    """Keep each country's latest 21 totals, and the forecast that follows from them."""
+    """Keep each country's latest 21 totals, and the forecast that follows from them.
+
+    Of several totals for one day, that of the latest file counts, and within a file the greatest.
+    Batch boundaries therefore do not matter, and a downward revision is never lost.
+    """
 
     name = "stream_forecast_refresh"
     feed = STORED_TOTALS
     windows = TableSpec(
         "live_fit_windows",
-        "country string, obs_date date, infections bigint",
+        "country string, obs_date date, infections bigint, landed_at timestamp, file string",
         key=STORED_TOTALS.key,
         partitioning=by_hash(*_SERIES),
     )
@@ -34,14 +39,18 @@ class ForecastStream(StreamJob):
         partitioning=by_hash(*_SERIES),
     )
 
+    def stream(self, source: Landing, files_per_batch: int | None) -> DataFrame:
+        origin = ("_metadata.file_modification_time AS landed_at", "_metadata.file_path AS file")
+        return super().stream(source, files_per_batch).selectExpr("*", *origin)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        def revised(stored: DataFrame) -> DataFrame:
+            newest = newest_per_key(stored.unionByName(totals), self.windows.key, _REVISION_ORDER)
+            return latest_days(newest, _SERIES, WINDOW)
+
         windows = self.target.table(self.windows)
-        unique = batch.groupBy(*self.windows.key).agg(F.max("infections").alias("infections"))
-        with cached(unique) as totals:
-            buckets = windows.rewrite(
-                totals,
-                lambda stored: latest_days(upsert(stored, totals, self.windows), _SERIES, WINDOW),
-            )
+        with cached(batch.select(*self.windows.columns)) as totals:
+            buckets = windows.rewrite(totals, revised)
             touched = totals.select(*_SERIES).distinct()
             fits = fit_series(windows.read(buckets).join(touched, _SERIES, "left_semi"), _SERIES)
             fresh = touched.join(project(fits), _SERIES, "left").select(*self.forecasts.columns)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 
+from caseline import model
+from caseline.queries.common_sql import SCREENED_LINES
+from caseline.queries.streams import CURRENT_REPORTS_SQL
+from tests.support.compare import run_sql
 from tests.support.plain_files import accepted, features, judged, payload, rewritten, sheets, table
 
 FILE_TABLES = ("wide_files", "count_workbooks", "nowcast_workbooks", "feature_files")
@@ -26,17 +30,44 @@ def landed_file_audit(data_dir):
             yield name, file.file_id, file.verdict, None if file.rows is None else len(file.rows)
 
 
-def feed_freshness(data_dir):
-    feeds = defaultdict(list)
+def feed_freshness(data_dir, run_day):
+    deliveries = f"""
+        WITH {SCREENED_LINES} SELECT max(arrived_at), bool_or(reason IS NULL)
+        FROM screened GROUP BY report_date, CAST(arrived_at AS DATE)"""
+    feeds = defaultdict(list, daily_reports=run_sql(data_dir, deliveries)[1])
     for name in FILE_TABLES:
         for file in judged(data_dir, name):
-            feeds[getattr(file, "feed", name)].append(file)
-    for feed, files in feeds.items():
-        last = None
-        for day, fetched in itertools.groupby(files, key=lambda file: file.fetched_at.date()):
-            times = [file.fetched_at if file.verdict == "ok" else None for file in fetched]
+            feeds[getattr(file, "feed", name)].append((file.fetched_at, file.verdict == "ok"))
+    for feed, fetches in feeds.items():
+        day, last = min(min(fetches)[0].date(), run_day), None
+        while day <= run_day:
+            times = [at if good else None for at, good in fetches if at.date() == day]
             last = max(filter(None, times), default=last)
             yield feed, day, len(times), times.count(None), last, last and (day - last.date()).days
+            day += timedelta(1)
+
+
+def tables_after_streams(data_dir):
+    """The keys and counts of the stored tables once the streams' final rows are merged in."""
+    _, reports = run_sql(data_dir, CURRENT_REPORTS_SQL)
+    areas = list(stream_area_snapshots(data_dir))
+    streamed = {
+        model.STORED_REPORTS: [(*row[:4], *row[7:9]) for row in reports],
+        model.STORED_SERIES: [row[:5] for row in streamed_wide_counts(data_dir)],
+        model.STORED_TOTALS: [row[:4] for row in stream_cumulative_counts(data_dir)],
+        model.STORED_STATES: [(row[1], *row[3:6]) for row in areas if row[0] == "state"],
+        model.STORED_COUNTIES: [row[1:6] for row in areas if row[0] == "county"],
+    }
+    tables = {}
+    for spec, rows in streamed.items():
+        columns, news = (*spec.key, "infections", "deaths"), {row[:-2]: row[-2:] for row in rows}
+        merged, matched = [], set()
+        for row in map(vars, table(data_dir, spec.name)):
+            key = tuple(row[c] or None if c in spec.optional_key else row[c] for c in spec.key)
+            matched.add(key)
+            merged.append(row | dict(zip(columns[-2:], news.get(key, ()))))
+        tables[spec] = merged + [dict(zip(columns, row)) for row in rows if row[:-2] not in matched]
+    return tables
 
 
 def unpivot_wide_files(data_dir):

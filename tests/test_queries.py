@@ -9,6 +9,7 @@ from functools import partial
 
 import pytest
 
+from caseline.model import REGION_CODES
 from caseline.queries import (
     feeds,
     forecasts,
@@ -21,6 +22,7 @@ from caseline.queries import (
     streams,
 )
 from tests.support import plain_forecasts, plain_loads
+from tests.support.builders import write_table
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plain_files import table
 
@@ -41,6 +43,7 @@ SQL = {
     names.name_cut_collisions: names.NAME_CUT_COLLISIONS_SQL,
     names.unmatched_country_names: names.UNMATCHED_COUNTRY_NAMES_SQL,
     names.repair_stored_reports: names.REPAIRED_REPORTS_SQL,
+    names.link_district_histories: names.LINKED_DISTRICTS_SQL,
     names.enrich_county_regions: names.COUNTY_REGIONS_SQL,
     quality.duplicate_report_lines: quality.DUPLICATE_REPORT_LINES_SQL,
     quality.quarantine_report_lines: quality.QUARANTINED_LINES_SQL,
@@ -64,6 +67,8 @@ SQL = {
     series.weekly_country_counts: series.WEEKLY_COUNTRY_COUNTS_SQL,
     series.county_weekly_incidence: series.COUNTY_WEEKLY_INCIDENCE_SQL,
     series.region_daily_totals: series.REGION_DAILY_TOTALS_SQL,
+    forecasts.current_forecast_merge: forecasts.CURRENT_FORECASTS_SQL,
+    forecasts.forecast_run_errors: forecasts.RUN_ERRORS_SQL,
     forecasts.latest_fit_windows: forecasts.LATEST_FIT_WINDOWS_SQL,
     publishing.publish_extracts: publishing.PUBLISHED_LINES_SQL,
     publishing.wide_series_export: publishing.WIDE_SERIES_LINES_SQL,
@@ -88,7 +93,7 @@ PLAIN_LOADS = {
     feeds.running_totals: plain_loads.running_totals,
     feeds.flatten_feature_properties: plain_loads.flatten_feature_properties,
     quality.landed_file_audit: plain_loads.landed_file_audit,
-    quality.feed_freshness: plain_loads.feed_freshness,
+    quality.feed_freshness: partial(plain_loads.feed_freshness, run_day=loads.REPORT_DAY),
     quality.outdated_coordinates: plain_loads.outdated_coordinates,
     quality.feed_header_drift: plain_loads.feed_header_drift,
     revisions.daily_count_corrections: plain_loads.daily_count_corrections,
@@ -154,7 +159,8 @@ def test_result_equals_its_sql(running, query, data, data_dir):
     expected_columns, expected = run_sql(data_dir, SQL[query])
     assert expected
     assert columns == expected_columns
-    assert_same_rows(rows, expected)
+    # Means depend on the order of summing; all other results are exact.
+    assert_same_rows(rows, expected, 1e-9 if query is forecasts.forecast_run_errors else 0.0)
 
 
 @for_queries(*PLAIN_LOADS)
@@ -175,6 +181,20 @@ def test_streamed_wide_series_has_the_counts_of_the_newest_set(rows, data_dir):
     assert_same_rows(without_coordinates, plain_loads.streamed_wide_counts(data_dir))
 
 
+@for_queries(streams.stream_to_publication)
+def test_streamed_figures_reach_the_forecast_and_the_extracts(rows, data_dir, tmp_path):
+    for spec, merged in plain_loads.tables_after_streams(data_dir).items():
+        write_table(tmp_path, spec, merged)
+    write_table(tmp_path, REGION_CODES, map(vars, table(data_dir, "region_codes")))
+    totals = f"""
+        SELECT 'extract', extract_name, place, obs_date, count(*),
+            coalesce(sum(infections), 0), coalesce(sum(deaths), 0), NULL
+        FROM ({publishing.PUBLISHED_LINES_SQL}) GROUP BY ALL"""
+    forecast = plain_forecasts.forecast_infections(str(tmp_path), forecasts.FORECAST_TIME)
+    expected = [("forecast", *row[:3], None, None, None, row[3]) for row in forecast]
+    assert_same_rows(rows, expected + run_sql(str(tmp_path), totals)[1], tolerance=1e-5)
+
+
 @for_queries(quality.approx_location_counts)
 def test_location_estimates_are_within_five_percent(rows, data_dir):
     lines, seen = table(data_dir, "daily_reports"), set()
