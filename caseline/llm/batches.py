@@ -33,12 +33,14 @@ SLICE_BYTES = 2 << 20
 Step = Callable[..., Sequence]
 
 
-def add_columns(docs: DataFrame, step: Step, fields: str, **columns: Column) -> DataFrame:
+def add_columns(
+    docs: DataFrame, step: Step, fields: str, slice_bytes: int | None = None, /, **columns: Column
+) -> DataFrame:
     """Add the ``fields`` of a step that gives one row per text. Other columns stay in the JVM."""
     run = _runner(docs.sparkSession, step, fields)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(map(pa.RecordBatch.from_struct_array, batches)):
+        for part in slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             yield run(part).to_struct_array()
 
     # Spark would evaluate a deterministic function again for each filter on its result.
@@ -65,11 +67,11 @@ def map_groups(rows: DataFrame, order: Sequence[str], step: Step, fields: str) -
     return grouped.mapInArrow(lambda batches: map(run, _whole_groups(batches, key)), fields)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into non-empty runs of rows with about ``SLICE_BYTES`` of ``text``."""
+def slices(batches: Iterable[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches into non-empty runs of rows with about ``size`` or ``SLICE_BYTES`` of text."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        for first, after in zip(*run_bounds(run_heads(starts // SLICE_BYTES))):
+        for first, after in zip(*run_bounds(run_heads(starts // (size or SLICE_BYTES)))):
             yield batch[first:after]
 
 

@@ -26,6 +26,10 @@ from caseline.llm.vocabulary import TOKEN_ID, EncodedPieces, spelled_out
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Together, these keep a worker process below 200 MB.
+_SLICE_BYTES = 1 << 20
+_REMEMBERED = 300_000
+
 
 def encode_texts(
     docs: DataFrame, ranks_file: Path | str, pattern: str = SPLIT_PATTERN, *, decode: bool = False
@@ -37,7 +41,7 @@ def encode_texts(
     """
     fields = "n_tokens long, token_ids binary" + (", decoded binary" if decode else "")
     ranks = Path(ranks_file).read_bytes()
-    return add_columns(docs, partial(_encode, ranks, pattern, decode), fields)
+    return add_columns(docs, partial(_encode, ranks, pattern, decode), fields, _SLICE_BYTES)
 
 
 def decode_ids(rows: DataFrame, ranks_file: Path | str) -> DataFrame:
@@ -58,7 +62,7 @@ class _Codec:
         self._merger, self._pattern = Merger(ranks), regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("The split pattern may only have non-capturing groups.")
-        self._encoded = EncodedPieces(self._packed)
+        self._encoded = EncodedPieces(self._packed, _REMEMBERED)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Cut the texts where no piece can continue, and encode each distinct stretch once."""

@@ -41,6 +41,7 @@ from caseline.session import materialize
 
 FILE_TOKENS = 1 << 22
 
+_REMEMBERED = 700_000
 _WRITTEN = "part int, file string, start long, n_tokens long, n_docs long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 _TOKENS = "position long, token_id long"
@@ -117,7 +118,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = struct.pack("<I", encoding.end_id)
-        self._words = EncodedPieces(self._packed) if encoding.word_wise else None
+        self._words = EncodedPieces(self._packed, _REMEMBERED) if encoding.word_wise else None
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if self._words is None:

@@ -13,7 +13,6 @@ import pyarrow as pa
 # Token ids are packed as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_REMEMBERED = 700_000
 _MAX_REMEMBERED_LENGTH = 64
 
 
@@ -26,15 +25,15 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class EncodedPieces:
-    """Encode each distinct piece of text once, and remember a bounded number of short ones."""
+    """Encode each distinct piece of text once, and remember about ``capacity`` short ones."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int) -> None:
+        self._encode, self._capacity = encode, capacity
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, distinct: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The packed ids of each piece of UTF-8."""
-        if len(self._known) > _MAX_REMEMBERED:
+        if len(self._known) > self._capacity:
             self._known.clear()
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, pieces))
