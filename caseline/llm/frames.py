@@ -38,6 +38,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def spread_single_file(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is one file: as one row group, it would keep only one core busy."""
+    partitions = int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return scan.repartition(partitions) if len(scan.inputFiles()) == 1 else scan
+
+
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     """Store the narrow, fixed-width side of a join, and broadcast it if it has few rows.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caseline.llm import bpe, pii, quality, sharding, token_files, toxicity
 from caseline.llm.decontamination import mark_contamination
+from caseline.llm.frames import spread_single_file
 from caseline.llm.identifiers import KINDS
 from caseline.llm.near_dedup import Likeness, near_duplicate_groups
 from caseline.llm.substring_dedup import remove_repeats
@@ -72,7 +73,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and whether the base checks and the learned rules keep it."""
-    docs = _texts(spark, data_dir)
+    docs = spread_single_file(_texts(spark, data_dir))
     rules = quality.learn_quality_rules(docs, read_corpus_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality.judge_quality(docs, rules)
