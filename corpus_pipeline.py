@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caseline.llm.bpe import encode_texts
 from caseline.llm.decontamination import drop_contaminated
+from caseline.llm.frames import spread_single_file
 from caseline.llm.near_dedup import drop_near_duplicates
 from caseline.llm.pii import sanitise
 from caseline.llm.quality import judge_quality, learn_quality_rules
@@ -22,6 +23,7 @@ from caseline.sources.tables import spread
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base checks or the rules learned from the labels reject."""
+    docs = spread_single_file(docs)
     rules = learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels"))
     return judge_quality(_shielded(docs), rules).where("kept").select("row.*")
 
