@@ -42,7 +42,7 @@ from caseline.session import materialize
 
 FILE_TOKENS = 1 << 22
 
-_REMEMBERED = 700_000
+_REMEMBERED = 1_300_000
 _MARK_AFTER_LETTER = re.compile(rb"[,.](?<=[A-Za-z].)")
 _WRITTEN = "part int, file string, start long, n_tokens long, n_docs long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
