@@ -1,12 +1,18 @@
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
+from tokenizers import Tokenizer
 
-from caseline.llm import queries, query_sql
+from caseline.llm import quality, queries, query_sql
+from caseline.llm.bpe import SPLIT_PATTERN
+from caseline.llm.vocabulary import vocabulary_file
 from tests.support.compare import assert_same_rows, run_sql
 
 SQL = {
@@ -23,6 +29,10 @@ def column_by_id(data_dir: str, table: str, column: str) -> dict:
     return dict(zip(rows["doc_id"].to_pylist(), rows[column].to_pylist()))
 
 
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, sample_dir, query):
     columns, expected = run_sql(sample_dir, SQL[query])
@@ -45,6 +55,27 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
     assert sum(agreed) > 0.98 * len(agreed)
 
 
+def test_quality_rules_hold_for_labels_that_they_never_saw(spark, sample_dir):
+    docs = queries.read_corpus_table(spark, sample_dir, "documents")
+    labels = queries.read_corpus_table(spark, sample_dir, "labels")
+    rules = quality.learn_quality_rules(docs, labels.where("doc_id % 3 <> 0"))
+    judged = quality.judge_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), rules)
+    pairs = [(row.quality, row.kept) for row in judged.where("NOT base_failed").collect()]
+    assert pairs.count((0, False)) > 3 * pairs.count((0, True))
+    assert pairs.count((1, False)) < 0.02 * pairs.count((1, True))
+
+
+def test_byte_pair_ids_are_those_of_tiktoken(spark, sample_dir):
+    lines = map(bytes.split, vocabulary_file(queries.BYTE_RANKS).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = column_by_id(sample_dir, "documents", "text")
+    encoded = {n: plain.encode_ordinary(text or "") for n, text in texts.items()}
+    expected = [(n, len(i), hashlib.sha256(packed(i)).hexdigest()) for n, i in encoded.items()]
+    rows = queries.byte_pair_round_trip(spark, sample_dir).drop("decoded_sha256")
+    assert_same_rows(rows.collect(), expected)
+
+
 def test_decoded_ids_have_the_digest_of_the_text(spark, sample_dir):
     texts = column_by_id(sample_dir, "documents", "text")
     rows = queries.byte_pair_round_trip(spark, sample_dir).select("doc_id", "decoded_sha256")
@@ -56,6 +87,11 @@ def test_the_token_stream_has_every_document_without_gaps(spark, sample_dir):
     rows = sorted(queries.token_file_index(spark, sample_dir).collect())
     assert [row.doc_id for row in rows] == sorted(column_by_id(sample_dir, "documents", "text"))
     assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
+    encode = Tokenizer.from_file(str(vocabulary_file(queries.WORD_TOKENIZER))).encode
+    texts = column_by_id(sample_dir, "documents", "text")
+    for row in rows:
+        ids = [*encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 2]
+        assert (row.n_tokens, row.ids_crc32) == (len(ids), zlib.crc32(packed(ids)))
 
 
 def test_the_base_digest_covers_all_spans_but_the_terms(spark, sample_dir):
