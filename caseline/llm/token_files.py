@@ -9,15 +9,12 @@ The folder must be one that all executors reach through ``pyarrow.fs``.
 
 from __future__ import annotations
 
-import re
-import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -28,39 +25,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from caseline import files
 from caseline.llm.addressable import CodeReader, write_codes
 from caseline.llm.arrays import offsets_of, run_bounds, run_heads
 from caseline.llm.batches import ship_package, slices
+from caseline.llm.encoders import Encoder, Encoding
 from caseline.llm.frames import text_bytes
 from caseline.llm.sharding import partition_offsets
-from caseline.llm.vocabulary import TOKEN_ID, EncodedPieces, decoded, spelled_out
-from caseline.llm.words import VERBATIM, split_words
+from caseline.llm.vocabulary import TOKEN_ID
 from caseline.session import materialize
 
 FILE_TOKENS = 1 << 22
 
-_REMEMBERED = 1_300_000
-_MARK_AFTER_LETTER = re.compile(rb"[,.](?<=[A-Za-z].)")
 _WRITTEN = "part int, file string, start long, n_tokens long, n_docs long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 _TOKENS = "position long, token_id long"
 
 
-class Encoding(NamedTuple):
-    """How texts become ids: a file of the ``tokenizers`` library, and the id that ends a document.
-
-    ``word_wise`` encodes each distinct word once, which is many times faster. It is only right for
-    a tokenizer that drops white space, and ends a word both there and at a comma or full stop.
-    """
-
-    tokenizer_file: Path | str
-    end_id: int
-    word_wise: bool = False
-
-
 def write_token_files(
     docs: DataFrame, folder: str, encoding: Encoding, *, file_tokens: int = FILE_TOKENS
 ) -> None:
@@ -114,30 +96,8 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return _map_batches(located, partial(_read_tokens, files.qualified(spark, folder)), _TOKENS)
 
 
-class _Encoder:
-    def __init__(self, tokenizer: str, encoding: Encoding) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = struct.pack("<I", encoding.end_id)
-        self._words = EncodedPieces(self._packed, _REMEMBERED) if encoding.word_wise else None
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if self._words is None:
-            return [ids + self._end for ids in self._packed(decoded(texts))]
-        # Without their punctuation, a quarter fewer words are distinct.
-        words = split_words([_MARK_AFTER_LETTER.sub(rb" \g<0>", text) for text in texts], VERBATIM)
-        encoded = spelled_out(self._words(words.vocabulary), words.codes, words.offsets)
-        return [ids + self._end for ids in encoded]
-
-    def _packed(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            yield struct.pack(f"<{len(ids)}I", *ids)
-
-
 # One encoder outlives the tasks of a worker process, and with it the words that it has seen.
-_encoder = lru_cache(maxsize=1)(_Encoder)
+_encoder = lru_cache(maxsize=1)(Encoder)
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +128,7 @@ def _write_files(
 
 
 def _stretches(
-    batches: Iterable[pa.RecordBatch], encoder: _Encoder, file_tokens: int
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, file_tokens: int
 ) -> Iterator[tuple[list[int | None], list[bytes]]]:
     """The documents of each file: their ids and their packed tokens."""
     doc_ids, encoded, size = [], [], 0
