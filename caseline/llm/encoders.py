@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from caseline.llm.vocabulary import EncodedPieces, decoded, spelled_out
 from caseline.llm.words import VERBATIM, split_words
 
-_REMEMBERED = 1_300_000
+# About 100 MB in each worker process.
+_REMEMBERED = 650_000
 _MARK_AFTER_LETTER = re.compile(rb"[,.](?<=[A-Za-z].)")
 # Latin, Greek and Cyrillic letters, none of which Unicode normalisation joins with another.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
