@@ -98,7 +98,7 @@ def reporting_lags(usable: DataFrame) -> DataFrame:
 def header_drift(count_workbooks: DataFrame, feature_files: DataFrame) -> DataFrame:
     """Every column or property name that a feed has used, in how many files, and when."""
     headers = (
-        open_workbooks(count_workbooks.select("fetched_at", "body"))
+        open_workbooks(count_workbooks.select("fetched_at", "body"), only=0)
         .where("sheets IS NOT NULL")
         .selectExpr(
             "'counts' AS feed", "fetched_at", f"map_values({workbooks.HEADER_CELLS}).text AS names"

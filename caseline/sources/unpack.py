@@ -13,6 +13,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import IO, Any
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -84,16 +85,17 @@ def gunzip_bodies(files: DataFrame, output: str) -> DataFrame:
     return unpack_bodies(files, gzip.decompress, output, pa.binary())
 
 
-def open_workbooks(files: DataFrame) -> DataFrame:
+def open_workbooks(files: DataFrame, only: int | str | None = None) -> DataFrame:
     """Replace XLSX bodies by ``sheets``, in the workbook's own order.
 
     A sheet has a name and its non-empty rows; a row has its number and a map from column number
-    to the cell's text or number.
+    to the cell's text or number. With ``only``, a sheet's name or its position from 0, the other
+    sheets are left out without being parsed.
     """
-    return unpack_bodies(files, _read_sheets, "sheets", SHEETS)
+    return unpack_bodies(files, partial(_read_sheets, only=only), "sheets", SHEETS)
 
 
-def _read_sheets(body: bytes) -> list[tuple[str, list[SheetRow]]]:
+def _read_sheets(body: bytes, only: int | str | None) -> list[tuple[str, list[SheetRow]]]:
     with zipfile.ZipFile(io.BytesIO(body)) as archive:
         members, strings = {}, []
         for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
@@ -101,13 +103,12 @@ def _read_sheets(body: bytes) -> list[tuple[str, list[SheetRow]]]:
             members[link.attrib["Id"]] = member
             if link.attrib["Type"].endswith("/sharedStrings"):
                 strings = [_text(item) for item in ElementTree.fromstring(archive.read(member))]
-        sheets = []
-        for sheet in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind(
-            "{*}sheets/{*}sheet"
-        ):
+        sheets, workbook = [], ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        for position, sheet in enumerate(workbook.iterfind("{*}sheets/{*}sheet")):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            with archive.open(members[attributes["id"]]) as xml:
-                sheets.append((attributes["name"], list(_rows(xml, strings))))
+            if only in (None, position, attributes["name"]):
+                with archive.open(members[attributes["id"]]) as xml:
+                    sheets.append((attributes["name"], list(_rows(xml, strings))))
         return sheets
 
 
