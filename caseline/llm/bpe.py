@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Together, these keep a worker process below 200 MB.
 _SLICE_BYTES = 1 << 20
-_REMEMBERED = 300_000
+_REMEMBERED_BYTES = 32 << 20
 
 
 def encode_texts(
@@ -62,7 +62,7 @@ class _Codec:
         self._merger, self._pattern = Merger(ranks), regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("The split pattern may only have non-capturing groups.")
-        self._encoded = EncodedPieces(self._packed, _REMEMBERED)
+        self._encoded = EncodedPieces(self._packed, _REMEMBERED_BYTES)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Cut the texts where no piece can continue, and encode each distinct stretch once."""

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from caseline.llm.vocabulary import EncodedPieces, decoded, spelled_out
 from caseline.llm.words import VERBATIM, split_words
 
-# About 100 MB in each worker process.
-_REMEMBERED = 650_000
+# About 1.3 million words in each worker process.
+_REMEMBERED_BYTES = 80 << 20
 _MARK_AFTER_LETTER = re.compile(rb"[,.](?<=[A-Za-z].)")
 # Latin, Greek and Cyrillic letters, none of which Unicode normalisation joins with another.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
@@ -41,8 +41,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = struct.pack("<I", encoding.end_id)
-        self._words = EncodedPieces(self._packed_words, _REMEMBERED) if encoding.word_wise else None
-        self._spellings = _letter_spellings(self._tokenizer) if encoding.word_wise else {}
+        self._words, self._spellings = None, {}
+        if encoding.word_wise:
+            self._words = EncodedPieces(self._packed_words, _REMEMBERED_BYTES)
+            self._spellings = _letter_spellings(self._tokenizer)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text, followed by the end id."""

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from caseline.llm.arrays import offsets_of
 
 # Token ids are packed as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_REMEMBERED_LENGTH = 64
+# A third of a memory is its hash table, which ordinary words then fill to a fifth.
+_BYTES_PER_SLOT = 12
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -25,22 +30,58 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class EncodedPieces:
-    """Encode each distinct piece of text once, and remember about ``capacity`` short ones."""
+    """Encode each distinct piece of text once, and remember as many as fit in ``capacity`` bytes.
+
+    Pieces and ids lie in flat buffers, in a third of the room that a dictionary would take. A table
+    gives the latest entry for each hash. Its bytes are compared, so a collision costs only time.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int) -> None:
         self._encode, self._capacity = encode, capacity
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def __call__(self, distinct: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The packed ids of each piece of UTF-8."""
-        if len(self._known) > self._capacity:
-            self._known.clear()
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, pieces))
-        missing = [piece for piece, ids in zip(pieces, found) if ids is None]
-        fresh = dict(zip(missing, self._encode(decoded(missing))))
-        self._known.update(each for each in fresh.items() if len(each[0]) <= _MAX_REMEMBERED_LENGTH)
-        return pa.array(list(map(fresh.get, pieces, found)), pa.large_binary())
+        if self._latest.nbytes + self._pieces.nbytes + self._ids.nbytes > self._capacity:
+            self._forget()
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, pieces), np.int64, len(pieces)) % len(self._latest)
+        entries = self._latest[slots]
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), distinct))
+        unknown = pieces[missing].tolist()
+        encoded = list(self._encode(decoded(unknown)))
+        entries[missing] = len(self._pieces) + np.arange(len(missing))
+        self._pieces.extend(unknown)
+        self._ids.extend(encoded)
+        self._latest[slots[missing]] = entries[missing]
+        return self._ids.take(entries)
+
+    def _forget(self) -> None:
+        self._latest = np.zeros(self._capacity // _BYTES_PER_SLOT + 1, np.int32)
+        self._pieces, self._ids = _ByteStrings(), _ByteStrings()
+
+
+class _ByteStrings:
+    """A growing list of byte strings in Arrow's layout. Its first entry is the empty string."""
+
+    def __init__(self) -> None:
+        self._offsets, self._content = array("q", [0, 0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._offsets) * self._offsets.itemsize + len(self._content)
+
+    def extend(self, values: list[bytes]) -> None:
+        ends = len(self._content) + offsets_of(list(map(len, values)))[1:]
+        self._offsets.frombytes(ends.tobytes())
+        self._content += b"".join(values)
+
+    def take(self, entries: np.ndarray) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(entries)
 
 
 def decoded(texts: Iterable[bytes]) -> list[str]:
