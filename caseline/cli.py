@@ -95,6 +95,7 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         report_day=options.report_day,
         counts_day=options.counts_day,
         strict=options.strict,
+        only_new=options.fetched_since is None,
     )
     return cycle.run(options.job)
 
@@ -180,7 +181,11 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--run-time", type=datetime.fromisoformat, help="repeat it to resume a run")
     sync.add_argument("--report-day", type=date.fromisoformat)
     sync.add_argument("--counts-day", type=date.fromisoformat)
-    sync.add_argument("--fetched-since", type=datetime.fromisoformat, help="skip older downloads")
+    sync.add_argument(
+        "--fetched-since",
+        type=datetime.fromisoformat,
+        help="read the downloads from this time on, instead of the new ones",
+    )
     sync.add_argument("--strict", action="store_true", help="stop on repeated lines or stored keys")
 
     backfill = command("backfill", _backfill)

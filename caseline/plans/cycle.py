@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from caseline import files
 from caseline.model import (
+    FEATURE_FILES,
+    NOWCAST_WORKBOOKS,
     SERIES_COLUMNS,
     STORED_COUNTIES,
     STORED_NOWCASTS,
@@ -20,9 +22,11 @@ from caseline.model import (
     STORED_SERIES,
     STORED_STATES,
     STORED_TOTALS,
+    WIDE_FILES,
 )
 from caseline.operators.columns import stack, stack_labelled
 from caseline.plans import extracts, forecasts, loads
+from caseline.plans.new_downloads import load_new_downloads
 from caseline.session import run_together
 from caseline.sinks.warehouse import Warehouse
 from caseline.sources.geojson import COUNTY_FEED, STATE_FEED
@@ -39,6 +43,13 @@ LOADS = {
     "county_snapshot_load": STORED_COUNTIES,
     "nowcast_load": STORED_NOWCASTS,
 }
+# The loads that read a feed's whole archive of downloads rather than one day of it.
+_ARCHIVES = {
+    "wide_series_load": WIDE_FILES,
+    "state_snapshot_load": FEATURE_FILES,
+    "county_snapshot_load": FEATURE_FILES,
+    "nowcast_load": NOWCAST_WORKBOOKS,
+}
 FORECAST = "forecast_infections"
 PUBLISH = "publish_extracts"
 JOBS = (*LOADS, FORECAST, PUBLISH)
@@ -50,6 +61,7 @@ class Cycle:
 
     The daily report and the count workbooks are chosen by the day of ``run_time`` unless
     ``report_day`` or ``counts_day`` says otherwise. ``strict`` turns on the loads' optional gates.
+    With ``only_new``, loads skip the downloads that earlier such cycles have read.
     """
 
     source: Landing
@@ -58,6 +70,7 @@ class Cycle:
     report_day: date | None = None
     counts_day: date | None = None
     strict: bool = False
+    only_new: bool = False
 
     def run(self, job: str | None = None) -> DataFrame:
         """Run the whole cycle, or one named job, and return the manifest of what it wrote.
@@ -109,25 +122,27 @@ class Cycle:
         files.write_text(self.target.spark, marker, "")
 
     def _job(self, name: str) -> Callable[[], object]:
-        source, target, strict = self.source, self.target, self.strict
+        if name not in JOBS:
+            raise ValueError(f"There is no job {name!r}; choose one of {', '.join(JOBS)}.")
+        others = {FORECAST: self._forecast, PUBLISH: self._publish}
+        return partial(self._load, name) if name in LOADS else others[name]
+
+    def _load(self, name: str) -> None:
         report_day, counts_day = self._days
-        jobs = {
+        load = {
             "daily_report_load": partial(
-                loads.load_daily_report, source, target, report_day, strict=strict
+                loads.load_daily_report, run_day=report_day, strict=self.strict
             ),
-            "wide_series_load": partial(loads.load_wide_series, source, target, strict=strict),
-            "cumulative_counts_load": partial(
-                loads.load_cumulative_counts, source, target, counts_day
-            ),
-            "state_snapshot_load": partial(loads.load_area_snapshots, source, target, STATE_FEED),
-            "county_snapshot_load": partial(loads.load_area_snapshots, source, target, COUNTY_FEED),
-            "nowcast_load": partial(loads.load_nowcasts, source, target),
-            FORECAST: self._forecast,
-            PUBLISH: self._publish,
-        }
-        if name not in jobs:
-            raise ValueError(f"There is no job {name!r}; choose one of {', '.join(JOBS)}.")
-        return jobs[name]
+            "wide_series_load": partial(loads.load_wide_series, strict=self.strict),
+            "cumulative_counts_load": partial(loads.load_cumulative_counts, run_day=counts_day),
+            "state_snapshot_load": partial(loads.load_area_snapshots, feed=STATE_FEED),
+            "county_snapshot_load": partial(loads.load_area_snapshots, feed=COUNTY_FEED),
+            "nowcast_load": loads.load_nowcasts,
+        }[name]
+        if self.only_new and name in _ARCHIVES:
+            load_new_downloads(self.source, self.target, _ARCHIVES[name], LOADS[name], load)
+        else:
+            load(self.source, self.target)
 
     def _forecast(self) -> None:
         forecasts.run_forecasts(self.target.read_tables(SERIES_COLUMNS), self.target, self.run_time)

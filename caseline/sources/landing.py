@@ -132,7 +132,8 @@ class Landing:
     @property
     def scope(self) -> str:
         """A label for the downloads that are read, under which loads list those they refuse."""
-        return f"since-{self.fetched_since:%Y-%m-%dT%H%M%S}" if self.fetched_since else "all"
+        since = self.fetched_since
+        return f"since-{since.isoformat().replace(':', '')}" if since else "all"
 
     @cached_property
     def rules(self) -> list[NameRule]:
