@@ -40,8 +40,8 @@ def add_columns(
     run = _runner(docs.sparkSession, step, fields)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
-            yield run(part).to_struct_array()
+        parts = slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes)
+        return map(pa.RecordBatch.to_struct_array, run(parts))
 
     # Spark would evaluate a deterministic function again for each filter on its result.
     function = F.arrow_udf(evaluate, StructType.fromDDL(fields)).asNondeterministic()
@@ -53,7 +53,7 @@ def map_texts(rows: DataFrame, step: Step, fields: str) -> DataFrame:
     """Replace rows by however many rows a step makes of them."""
     run = _runner(rows.sparkSession, step, fields)
     encoded = rows.withColumn("text", text_bytes())
-    return encoded.mapInArrow(lambda batches: map(run, slices(batches)), fields)
+    return encoded.mapInArrow(lambda batches: run(slices(batches)), fields)
 
 
 def map_groups(rows: DataFrame, order: Sequence[str], step: Step, fields: str) -> DataFrame:
@@ -64,7 +64,7 @@ def map_groups(rows: DataFrame, order: Sequence[str], step: Step, fields: str) -
     """
     run, key = _runner(rows.sparkSession, step, fields), order[0]
     grouped = rows.withColumn("text", text_bytes()).repartition(key).sortWithinPartitions(*order)
-    return grouped.mapInArrow(lambda batches: map(run, _whole_groups(batches, key)), fields)
+    return grouped.mapInArrow(lambda batches: run(_whole_groups(batches, key)), fields)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
@@ -97,11 +97,11 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
 
 def _runner(
     spark: SparkSession, step: Step, fields: str
-) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     ship_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
         columns = dict(zip(batch.column_names, batch.columns))
         results = step(columns.pop("text").to_pylist(), **columns)
         arrays = [
@@ -110,6 +110,11 @@ def _runner(
         ]
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
+    def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(apply, parts)
+        # An idle worker would otherwise hold on to the most that its last task needed.
+        pa.default_memory_pool().release_unused()
+
     return run
 
 
