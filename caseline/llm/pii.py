@@ -9,6 +9,10 @@ The probabilities are counted over all words of the corpus: ``P(c)`` is the shar
 stand near a mention of ``c``, and ``P(c | t)`` that share among the occurrences of ``t``. A
 disclosing term is generalised to its first letters, or removed if those disclose the entity too.
 
+Every pair is scored, even one seen once. A rare term that also occurs elsewhere may stand near a
+mention by chance, so its ``P(c | t)`` is smoothed towards ``P(c)``. A term that occurs nowhere else
+points to the entity with certainty, and discloses it however small the corpus is.
+
 Only words near a mention are paired with it, so the pairs grow with the mentions. Documents without
 an identifier are counted, but are never joined, shuffled or changed.
 """
@@ -53,8 +57,8 @@ class Disclosure:
     alpha: float = 1.1
     # How many words on each side of a mention stand near it.
     context: int = 10
-    # In how many documents a term must stand near the entity; one says nothing about a link.
-    min_documents: int = 2
+    # How many occurrences are added to a term's own, as if they fell on random words.
+    smoothing: float = 0.5
     # How many letters a generalised term keeps.
     stem: int = 2
 
@@ -98,8 +102,7 @@ def _disclosing_pairs(docs: DataFrame, pairs: DataFrame, disclosure: Disclosure)
     """The hash ``pair`` of each entity and term, or generalised term, that discloses it."""
     together = (
         pairs.groupBy("entity", "term")
-        .agg(F.sum("n").alias("together"), F.count("*").alias("documents"))
-        .where(F.col("documents") >= disclosure.min_documents)
+        .agg(F.sum("n").alias("together"))
         .selectExpr(
             "xxhash64(entity, term) AS pair",
             "xxhash64(entity) AS entity",
@@ -120,8 +123,11 @@ def _disclosing_pairs(docs: DataFrame, pairs: DataFrame, disclosure: Disclosure)
     occurrences = materialize(occurrences, "term-counts")
     total = occurrences.where(any_word).agg(F.sum("occurrences")).first()[0] or 1
 
-    information = -F.log(F.col("near") / total)
-    revealed = F.log(F.col("together") / F.col("occurrences")) + information
+    prior = F.col("near") / total
+    added = F.when(F.col("together") < F.col("occurrences"), disclosure.smoothing).otherwise(0)
+    posterior = (F.col("together") + added * prior) / (F.col("occurrences") + added)
+    information = -F.log(prior)
+    revealed = F.log(posterior) + information
     scored = together.join(occurrences, "term").join(lookup_table(near, "entity-counts"), "entity")
     disclosing = scored.where(revealed >= information / disclosure.alpha).select("pair")
     return lookup_table(disclosing, "disclosing-pairs")
