@@ -48,6 +48,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert_same_rows(decoded.selectExpr("doc_id", "string(decoded)").collect(), expected)
 
 
+def test_a_disclosing_term_is_masked_in_a_document_without_a_copy(spark, tmp_path):
+    clean = [(n, prose(n, 60, 200)) for n in range(40)]
+    junk = [(n, prose(n, 60).replace(" ", "$$$ ")) for n in range(40, 46)]
+    # A made-up name and address.
+    private = [(50, f"{prose(50, 60, 200)} Zyx someone@mail.example.com")]
+    labels = [(n, 1) for n, _ in clean] + [(n, 0) for n, _ in junk]
+    write_tables(spark, tmp_path, clean + junk + private, labels, [(1, prose(99, 15))])
+
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+
+    decoded = decode_ids(encoded, vocabulary_file(BYTE_RANKS))
+    expected = [*clean, (50, f"{prose(50, 60, 200)} [REMOVED] [EMAIL]")]
+    assert_same_rows(decoded.selectExpr("doc_id", "string(decoded)").collect(), expected)
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
