@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from caseline.model import DAILY_REPORTS, STORED_REPORTS, STORED_STATES
 from caseline.operators.regions import with_region_codes
 from caseline.sinks.table import StoredTable
+from caseline.sources.landing import Landing
 from caseline.streaming import reports
-from tests.support.builders import frame
+from caseline.streaming.replay import replay
+from tests.support.builders import frame, write_table
 
 MANY = 60_000
 
@@ -83,3 +86,23 @@ def test_a_stream_passes_its_keys_on_without_a_join(spark, warehouse, monkeypatc
     assert staged == [(False, {"Italy": 5, "Peru": 6}), (False, {"Italy": 5, "Chad": 7})]
     stored = warehouse.table(STORED_REPORTS).read().select("country", "infections")
     assert dict(stored.collect()) == {"Italy": 5, "Peru": 6, "Chad": 7}
+
+
+@pytest.fixture
+def sorted_by(monkeypatch):
+    """The columns of all partitioned writes, by which their tasks have to sort."""
+    columns, partition = set(), DataFrameWriter.partitionBy
+
+    def record(writer, *names):
+        columns.update(names)
+        return partition(writer, *names)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    return columns
+
+
+def test_a_replay_does_not_sort_the_archive(spark, warehouse, tmp_path, sorted_by):
+    write_table(tmp_path, DAILY_REPORTS, [line("Italy", day, 1) for day in (3, 1, 2, 3)])
+    hours = replay(reports.ArrivalMonitor(warehouse), Landing(spark, str(tmp_path)))
+    assert {row.hour_start.day: row.line_count for row in hours.collect()} == {1: 1, 2: 1, 3: 2}
+    assert sorted_by == {"week"}
