@@ -106,3 +106,13 @@ def test_a_replay_does_not_sort_the_archive(spark, warehouse, tmp_path, sorted_b
     hours = replay(reports.ArrivalMonitor(warehouse), Landing(spark, str(tmp_path)))
     assert {row.hour_start.day: row.line_count for row in hours.collect()} == {1: 1, 2: 1, 3: 2}
     assert sorted_by == {"week"}
+
+
+def test_a_replayed_status_keeps_the_order_of_arrival(spark, warehouse, tmp_path, sorted_by):
+    lines = [line("Italy", 9, 4), line("Peru", 1, 2), line("Italy", 1, 8), line("Italy", 9, 1)]
+    write_table(tmp_path, DAILY_REPORTS, lines)
+    job = reports.LatestStatusStream(warehouse)
+    replay(job, Landing(spark, str(tmp_path)))
+    status = warehouse.table(job.table).read().select("country", "infections", "batch_id")
+    assert sorted(map(tuple, status.collect())) == [("Italy", 5, 1), ("Peru", 2, 0)]
+    assert sorted_by == {"bucket"}
