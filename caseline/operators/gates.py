@@ -11,6 +11,7 @@ from caseline.functions.names import blank_as_null
 from caseline.model import TableSpec
 
 _EXAMPLES_SHOWN = 3
+_ROWS_PER_TASK = 100_000
 
 
 class GateError(ValueError):
@@ -18,8 +19,15 @@ class GateError(ValueError):
 
 
 def repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations of ``columns`` that occur more than once, nulls equal, with ``copies``."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies")).where("copies > 1")
+    """The combinations of ``columns`` that occur more than once, nulls equal, with ``copies``.
+
+    The shuffle is asked for up front. Nearly all rows are distinct, so counting before it would
+    only make each task hold all that it reads, which is many times the size of its files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + rows.count() // _ROWS_PER_TASK)
+    groups = rows.repartition(tasks, *columns).groupBy(*columns)
+    return groups.agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def with_merge_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from caseline.model import DAILY_REPORTS, STORED_REPORTS, STORED_STATES
 from caseline.operators.regions import with_region_codes
+from caseline.queries.quality import duplicate_report_lines
 from caseline.sinks.table import StoredTable
 from caseline.sources.landing import Landing
 from caseline.streaming import reports
@@ -116,3 +117,11 @@ def test_a_replayed_status_keeps_the_order_of_arrival(spark, warehouse, tmp_path
     status = warehouse.table(job.table).read().select("country", "infections", "batch_id")
     assert sorted(map(tuple, status.collect())) == [("Italy", 5, 1), ("Peru", 2, 0)]
     assert sorted_by == {"bucket"}
+
+
+def test_repeated_lines_are_not_counted_in_the_reading_task(spark, tmp_path):
+    write_table(tmp_path, DAILY_REPORTS, [line("Italy", 1, count) for count in (28, "28.0", 28)])
+    copies = duplicate_report_lines(spark, str(tmp_path))
+    _, reading_task = plan_of(copies).split("Exchange")
+    assert "Aggregate" not in reading_task
+    assert [(row.confirmed, row.copies) for row in copies.collect()] == [("28", 2)]
