@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseline import files
 from caseline.functions.names import NameRule, blank_as_null
 from caseline.model import LOCATION, STORED_REPORTS
 from caseline.operators import reports
@@ -32,20 +31,19 @@ def write_editions(lines: DataFrame, rules: Sequence[NameRule], target: Warehous
 def split_lines(lines: DataFrame, rules: Sequence[NameRule], target: Warehouse) -> DataFrame:
     """Write every line to either the usable or the quarantined table; return the quarantined.
 
-    The tables are ``report_lines/status=usable`` and ``report_lines/status=quarantined``, so one
-    pass without a shuffle writes both. One that gets no line is an empty table.
+    The tables are ``report_lines/status=usable`` and ``report_lines/status=quarantined``. Each is
+    written by a pass of its own, since one partitioned write would have every task sort all the
+    lines that it reads. One that gets no line is an empty table.
     """
-    sorted_out = reports.screen_lines(lines, rules).selectExpr(
-        "report_date",
-        "original.*",
-        "reason",
-        "if(reason IS NULL, 'usable', 'quarantined') AS status",
-    )
-    written = target.rebuild("report_lines", sorted_out, partition_by="status")
+    screened = reports.screen_lines(lines, rules).select("report_date", "original.*", "reason")
+    # Emptying both first keeps a stopped run from leaving tables of two different inputs.
+    target.rebuild("report_lines", screened.limit(0).withColumn("status", F.lit("")), "status")
     spark, folder = target.spark, target.path("derived", "report_lines")
-    for table in (f"{folder}/status=usable", f"{folder}/status=quarantined"):
-        if not files.exists(spark, table):
-            written.drop("status").limit(0).write.parquet(table)
+    run_together(
+        spark,
+        lambda: screened.where("reason IS NULL").write.parquet(f"{folder}/status=usable"),
+        lambda: screened.where("reason IS NOT NULL").write.parquet(f"{folder}/status=quarantined"),
+    )
     return spark.read.parquet(f"{folder}/status=quarantined")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from caseline.model import DAILY_REPORTS, STORED_REPORTS, STORED_STATES
 from caseline.operators.regions import with_region_codes
+from caseline.plans.report_tables import split_lines
 from caseline.queries.quality import duplicate_report_lines
 from caseline.sinks.table import StoredTable
 from caseline.sources.landing import Landing
@@ -125,3 +126,20 @@ def test_repeated_lines_are_not_counted_in_the_reading_task(spark, tmp_path):
     _, reading_task = plan_of(copies).split("Exchange")
     assert "Aggregate" not in reading_task
     assert [(row.confirmed, row.copies) for row in copies.collect()] == [("28", 2)]
+
+
+def test_lines_are_split_without_sorting_them(spark, warehouse, monkeypatch):
+    sorted_rows, partition = [], DataFrameWriter.partitionBy
+
+    def record(writer, *names):
+        sorted_rows.append(writer._df.count())
+        return partition(writer, *names)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    for counts in ((7,), (1, 1, "many")):
+        lines = frame(spark, DAILY_REPORTS.schema, [line("Italy", 1, count) for count in counts])
+        quarantined = split_lines(lines, [], warehouse)
+    assert dict(quarantined.select("confirmed", "reason").collect()) == {"many": "bad_number"}
+    both = spark.read.parquet(warehouse.path("derived", "report_lines"))
+    assert dict(both.groupBy("status").count().collect()) == {"usable": 2, "quarantined": 1}
+    assert not any(sorted_rows)
