@@ -49,7 +49,13 @@ def require_distinct_rows(rows: DataFrame) -> None:
 
 def require_sound_keys(rows: DataFrame, spec: TableSpec) -> None:
     """Stop if a key repeats or lacks a required part. A repeated row is a repeated key too."""
-    keys = with_merge_keys(rows, spec).groupBy(*spec.key).agg(F.count("*").alias("copies"))
     incomplete = [f"{column} IS NULL" for column in spec.key if column not in spec.optional_key]
+    # Keys with different hashes differ, so the names themselves are shuffled only in case of doubt.
+    parts = (f"coalesce({name}, '')" if name in spec.optional_key else name for name in spec.key)
+    doubt = " OR ".join(["count(*) > 1", *(f"bool_or({test})" for test in incomplete)])
+    hashes = rows.groupBy(F.xxhash64(*map(F.expr, parts))).agg(F.expr(doubt).alias("doubtful"))
+    if not hashes.where("doubtful").count():
+        return
+    keys = with_merge_keys(rows, spec).groupBy(*spec.key).agg(F.count("*").alias("copies"))
     violations = keys.where(" OR ".join(["copies > 1", *incomplete]))
     require_none(violations, f"Keys for {spec.name} repeat or are incomplete")

@@ -59,7 +59,8 @@ def upsert(
     ``large`` batch, neither side is broadcast.
     """
     batch = batch.hint("merge") if large else batch
-    inserted = _unmatched(stored, batch, _merge_key(spec, "old"), _merge_key(spec, "new"))
+    unmatched = _unmatched_of_many if large else _unmatched
+    inserted = unmatched(stored, batch, _merge_key(spec, "old"), _merge_key(spec, "new"))
     return _updated(stored, batch, spec).union(inserted.selectExpr(*spec.columns))
 
 
@@ -123,6 +124,20 @@ def _unmatched(
     return new.join(keys.join(new, is_taken, "left_semi").distinct(), is_taken, "left_anti")
 
 
+def _unmatched_of_many(
+    stored: DataFrame, batch: DataFrame, old_key: Sequence[str], new_key: Sequence[str]
+) -> DataFrame:
+    """``_unmatched`` for a batch that is not broadcast, where narrowing would only add shuffles.
+
+    The stored keys are made distinct together with their hash, so the join finds them in place.
+    """
+    old_key, new_key = ([f"xxhash64({', '.join(key)})", *key] for key in (old_key, new_key))
+    taken_key = [f"taken_{at}" for at in range(len(old_key))]
+    keys = stored.alias("old").selectExpr(*old_key).toDF(*taken_key).distinct()
+    is_taken = " AND ".join(f"{part} = {taken}" for part, taken in zip(new_key, taken_key))
+    return batch.alias("new").join(keys, F.expr(is_taken), "left_anti")
+
+
 # Ways to combine a stored value with an incoming one, as SQL templates.
 ADD = "{old} + {new}"
 GREATEST = "greatest({old}, {new})"

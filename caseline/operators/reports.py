@@ -89,6 +89,11 @@ def quarantined_lines(screened: DataFrame) -> DataFrame:
     return dropped.select("report_date", "original.*", "malformed_line", "reason")
 
 
+def by_location_and_day(screened: DataFrame) -> DataFrame:
+    """Shuffle the lines so that neither ``report_editions`` nor ``current_figures`` has to."""
+    return screened.repartition(*STORED_REPORTS.key)
+
+
 def report_editions(screened: DataFrame) -> DataFrame:
     """One row per report, location and day, with the number of lines behind it.
 
