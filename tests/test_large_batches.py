@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from caseline.model import DAILY_REPORTS, STORED_REPORTS, STORED_STATES
-from caseline.operators.merge import upsert
+from caseline.operators.merge import ADD, FoldRule, fold, upsert
 from caseline.operators.regions import with_region_codes
 from caseline.plans import loads
 from caseline.plans.report_tables import split_lines
@@ -173,3 +173,33 @@ def test_a_large_upsert_gives_the_same_rows_in_four_shuffles(spark):
     merged = upsert(stored, batch, STORED_REPORTS, large=True)
     assert plan_of(merged).count("Exchange") == 4
     assert_same_rows(rows_of(merged), rows_of(upsert(stored, batch, STORED_REPORTS)))
+
+
+def test_a_large_micro_batch_is_folded_in_one_join(spark, warehouse, written_plans):
+    def lines(report_day, confirmed, first):
+        template = frame(spark, DAILY_REPORTS.schema, [line("Italy", report_day, confirmed)])
+        numbers = template.selectExpr("*", f"explode(sequence({first}, {first + MANY - 1})) AS n")
+        return numbers.withColumn("admin2", numbers.n.cast("string")).drop("n")
+
+    job = reports.CountryTotalStream(warehouse)
+    job.process(lines(1, 5, 0), 0)
+    written_plans.clear()
+    job.process(lines(2, 2, 10), 1)
+    assert written_plans[0].count("Join") == 1
+    assert rows_of(job.result()) == [("Italy", date(2020, 3, 1), MANY + 10, 2 * MANY + 50, 0, 0)]
+
+
+@pytest.mark.parametrize("batch_id", [3, 4])
+def test_large_and_small_folds_agree_also_on_a_replay(spark, batch_id):
+    spec = reports.CountryTotalStream.table
+    rule = FoldRule(["report_date"], within_version={"infections": ADD})
+
+    def rows(infections, days):
+        common = {"infections": infections, "batch_id": 3}
+        dated = [{"country": name, "report_date": date(2020, 3, day)} for name, day in days.items()]
+        return frame(spark, spec.schema, [row | common for row in dated])
+
+    stored = rows(1, {"older": 2, "same": 2, "newer": 2, "untouched": 2, None: 2})
+    batch = rows(10, {"older": 1, "same": 2, "newer": 3, "new": 1, None: 2})
+    small, large = (fold(stored, batch, batch_id, spec, rule, large=way) for way in (False, True))
+    assert_same_rows(rows_of(large), rows_of(small))
