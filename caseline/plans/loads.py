@@ -106,7 +106,7 @@ def backfill_daily_reports(
         _require_sound_input(lines, target)
     with reports.screened_once(lines, source.rules) as screened:
         quarantine = {"quarantine": reports.quarantined_lines(screened)}
-        editions = reports.report_editions(reports.by_location_and_day(screened))
+        editions = reports.report_editions(screened)
         batch = reports.current_figures(editions)
         table = load_batch(target, STORED_REPORTS, batch, f"backfill-{start_day}", quarantine)
     return Backfill(table, missing)

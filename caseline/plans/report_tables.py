@@ -22,7 +22,8 @@ def write_editions(lines: DataFrame, rules: Sequence[NameRule], target: Warehous
 
     Passing the lines of one report replaces that edition alone.
     """
-    editions = reports.report_editions(reports.screen_lines(lines, rules))
+    screened = reports.screen_lines(lines, rules)
+    editions = reports.report_editions(screened, total_lines=lines.count())
     folder = target.path("derived", "report_editions")
     overwrite_partitions(editions, folder, "report_date")
     return target.spark.read.schema(editions.schema).parquet(folder).select(*editions.columns)

@@ -22,9 +22,14 @@ def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_lines(read_feed(spark, data_dir, DAILY_REPORTS), read_name_rules(spark, data_dir))
 
 
+def _editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    total_lines = read_table(spark, data_dir, DAILY_REPORTS).count()
+    return report_editions(_screened(spark, data_dir), total_lines=total_lines)
+
+
 def report_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge of all daily reports: the keys it would insert, update or leave alone."""
-    editions = report_editions(_screened(spark, data_dir))
+    editions = _editions(spark, data_dir)
     return revisions.change_log(editions, read_table(spark, data_dir, STORED_REPORTS))
 
 
@@ -43,7 +48,7 @@ REPORT_CHANGE_LOG_SQL = f"""
 
 def report_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every version of each location's daily figures."""
-    history = revisions.revision_history(report_editions(_screened(spark, data_dir)))
+    history = revisions.revision_history(_editions(spark, data_dir))
     return Warehouse.fresh(spark).rebuild("report_revisions", history)
 
 

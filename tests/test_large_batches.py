@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from caseline.model import DAILY_REPORTS, STORED_REPORTS, STORED_STATES
 from caseline.operators.merge import ADD, FoldRule, fold, upsert
 from caseline.operators.regions import with_region_codes
+from caseline.operators.reports import report_editions, screen_lines
 from caseline.plans import loads
 from caseline.plans.report_tables import split_lines
 from caseline.queries.quality import duplicate_report_lines
@@ -123,6 +124,36 @@ def test_a_replayed_status_keeps_the_order_of_arrival(spark, warehouse, tmp_path
     assert sorted_by == {"bucket"}
 
 
+def test_a_status_is_summed_and_chosen_after_one_shuffle(spark, warehouse, monkeypatch):
+    plans, fold_into = [], reports.fold_into
+
+    def record(table, batch, *others):
+        plans.append(plan_of(batch))
+        return fold_into(table, batch, *others)
+
+    monkeypatch.setattr(reports, "fold_into", record)
+    current = line("Italy", 2, 3) | {"last_update": "2020-03-02 10:00:00"}
+    lines = [current, line("Italy", 3, 9), line("Peru", 2, 4), current, line("Peru", 1, 5)]
+    job = reports.LatestStatusStream(warehouse)
+    job.process(frame(spark, DAILY_REPORTS.schema, lines), 0)
+    assert dict(job.result().select("country", "infections").collect()) == {"Italy": 6, "Peru": 4}
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+    _, reading_task = plans[0].split("Exchange hashpartitioning")
+    assert "Aggregate" not in reading_task
+
+
+@pytest.mark.parametrize("districts", [600_000, 1_100_000])
+def test_more_lines_are_summed_by_more_tasks(spark, setting, districts):
+    setting("spark.sql.shuffle.partitions", "2")
+    template = screen_lines(frame(spark, DAILY_REPORTS.schema, [line("Italy", 1, 1)]), [])
+    names = spark.range(districts).selectExpr("string(id) AS district")
+    editions = report_editions(names.crossJoin(template.drop("district").hint("broadcast")))
+    tasks = editions.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == districts
+    assert max(sizes) < 250_000
+
+
 def test_repeated_lines_are_not_counted_in_the_reading_task(spark, tmp_path):
     write_table(tmp_path, DAILY_REPORTS, [line("Italy", 1, count) for count in (28, "28.0", 28)])
     copies = duplicate_report_lines(spark, str(tmp_path))
